@@ -29,6 +29,7 @@ def local_session(app_name: str = "chirpflow", cores: int = 8) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .getOrCreate()
     )
@@ -68,3 +69,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one named Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_for_cpu(df):
+    """Spread CPU-heavy row work over every core when input splits are few.
+
+    A small file of one row group scans as one task; regex-heavy text work
+    on it would use one core.  Large inputs already scan as many splits as
+    there are cores, and are returned unchanged with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
