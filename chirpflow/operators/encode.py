@@ -102,3 +102,30 @@ def featurize(
 def tokens_after_cleaning(text_col: str, stop_words: list[str]):
     """Column of tokens of the cleaned text: the corpus-wide token stream."""
     return T.tokenize(T.clean(F.col(text_col), stop_words))
+
+
+MAX_DICTIONARY_TOKENS = 5_000_000
+
+
+def vocabulary_dictionary(vocab: DataFrame) -> dict[str, int]:
+    """The vocabulary as a Python dict, for row-local encoding in streams.
+
+    Streams cannot regroup exploded tokens without a watermark, so their
+    encoding looks tokens up in a broadcast dict instead.  The vocabulary is
+    capped by its line count; the bound is checked before collecting.
+    """
+    n = vocab.count()
+    if n > MAX_DICTIONARY_TOKENS:
+        raise ValueError(f"vocabulary of {n} tokens is too large to broadcast")
+    return {r.token: r.token_id for r in vocab.select("token", "token_id").collect()}
+
+
+def encode_list(tokens, lookup: dict[str, int], unknown_id: int, pad_id: int | None, n: int | None):
+    """Ids of one token list; padded or cut to ``n`` when ``pad_id`` is given."""
+    if tokens is None:
+        return None
+    head = tokens if n is None else tokens[:n]
+    ids = [lookup.get(t, unknown_id) for t in head]
+    if pad_id is not None and n is not None and len(ids) < n:
+        ids.extend([pad_id] * (n - len(ids)))
+    return ids

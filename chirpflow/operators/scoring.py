@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from chirpflow.operators.vectors import embed_features
+from chirpflow.session import ship_package
 from chirpflow.training import networks as N
 
 VECTOR_BROADCAST_LIMIT = 1 << 30
@@ -78,6 +79,7 @@ def score_records(
     Rows with null or empty features get null.  With ``vectors_col`` the
     records carry their own vectors and ``params`` needs no embedding.
     """
+    ship_package(df.sparkSession)
     sc = df.sparkSession.sparkContext
     weights = sc.broadcast({k: np.asarray(v, np.float64) for k, v in params.items()})
     schema = StructType(df.schema.fields + [StructField(out_col, DoubleType())])

@@ -82,3 +82,31 @@ def spread_for_cpu(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+_SHIPPED_KEY = "chirpflow.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    Arrow-batched steps (scoring, training) run library code in executor
+    Python processes.  When the package is not installed there, a zip of
+    it is added with ``addPyFile``, which distributes it to every executor.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="chirpflow-py-")
+    archive = os.path.join(folder, "chirpflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")
