@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from chirpflow.operators.vectors import embed_features
 from chirpflow.session import ship_package
@@ -82,7 +82,9 @@ def score_records(
     ship_package(df.sparkSession)
     sc = df.sparkSession.sparkContext
     weights = sc.broadcast({k: np.asarray(v, np.float64) for k, v in params.items()})
-    schema = StructType(df.schema.fields + [StructField(out_col, DoubleType())])
+    schema = StructType(
+        df.schema.fields + [StructField(out_col, DoubleType()), StructField("_nan", BooleanType())]
+    )
 
     def run(batches):
         p = weights.value
@@ -99,9 +101,16 @@ def score_records(
                     probs[ok] = N.predict(kind, p, ids, widths)
             pdf[out_col] = pd.array(np.where(ok, probs, np.nan), dtype="Float64")
             pdf.loc[~ok, out_col] = pd.NA
+            pdf["_nan"] = ok & np.isnan(probs)
             yield pdf
 
-    return df.mapInPandas(run, schema)
+    return restore_nan(df.mapInPandas(run, schema), out_col)
+
+
+def restore_nan(df: DataFrame, col: str, flag: str = "_nan") -> DataFrame:
+    """Turn flagged rows back into NaN: Arrow hands NaN over as null."""
+    value = F.when(F.col(flag), F.lit(float("nan"))).otherwise(F.col(col))
+    return df.withColumn(col, value).drop(flag)
 
 
 def score_with_vectors(

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DoubleType,
     IntegerType,
     StructField,
@@ -28,7 +29,7 @@ from pyspark.sql.types import (
 )
 
 from chirpflow.operators.encode import encode_list, tokens_after_cleaning, vocabulary_dictionary
-from chirpflow.operators.scoring import embedding_matrix, label_of
+from chirpflow.operators.scoring import embedding_matrix, label_of, restore_nan
 from chirpflow.plans.corpus import stop_words, vocabulary
 from chirpflow.plans.features import DIM, vectors_by_id
 from chirpflow.session import new_output_dir, read_table, ship_package, table_path
@@ -115,6 +116,7 @@ def score_rows(accepted: DataFrame, model: ServingModel) -> DataFrame:
         StructField("probability", DoubleType()),
         StructField("preprocess_time", DoubleType()),
         StructField("model_inference_time", DoubleType()),
+        StructField("_nan", BooleanType()),
     ]
     schema = StructType([f for f in tokens.schema.fields if f.name != "_tokens"] + extra)
 
@@ -134,9 +136,10 @@ def score_rows(accepted: DataFrame, model: ServingModel) -> DataFrame:
             pdf["probability"] = pd.array(np.where(ok, probs, np.nan), dtype="Float64")
             pdf["preprocess_time"] = (t1 - t0) / max(rows, 1)
             pdf["model_inference_time"] = (t2 - t1) / max(rows, 1)
+            pdf["_nan"] = ok & np.isnan(probs)
             yield pdf
 
-    return tokens.mapInPandas(run, schema)
+    return restore_nan(tokens.mapInPandas(run, schema), "probability")
 
 
 def predictions(requests: DataFrame, model: ServingModel) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Scoring requests: parsing, quarantine and the per-batch scoring step.
+"""Scoring requests: parsing, quarantine and prediction records.
 
 A request body is a JSON object whose key ``tweet`` holds the text.  Bodies
 are parsed once into Spark's variant type, which keeps each value's JSON
@@ -8,18 +8,10 @@ apart without a Python parser.
 
 from __future__ import annotations
 
-import time
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from chirpflow.operators.encode import featurize
 from chirpflow.operators.scoring import label_of
-from chirpflow.session import ship_package
-from chirpflow.training import networks as N
 
 REQUEST_SCHEMA = "request_id long, sent_at timestamp, body string"
 
@@ -66,54 +58,6 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def featurize_requests(
-    requests: DataFrame, vocab: DataFrame, stop_words: list[str], n: int = 100
-) -> DataFrame:
-    """Accepted requests with ``tweet`` and ``features`` (``n`` ids)."""
-    return featurize(accepted_requests(requests), vocab, stop_words, "tweet", "features", n)
-
-
-def score_timed(df: DataFrame, kind: str, params: dict, features_col: str = "features") -> DataFrame:
-    """Add ``probability``, ``preprocess_time`` and ``model_inference_time``.
-
-    Times are seconds per request: the batch's array preparation and
-    forward pass, divided by its rows.
-    """
-    ship_package(df.sparkSession)
-    sc = df.sparkSession.sparkContext
-    weights = sc.broadcast({k: np.asarray(v, np.float64) for k, v in params.items()})
-    extra = [
-        StructField("probability", DoubleType()),
-        StructField("preprocess_time", DoubleType()),
-        StructField("model_inference_time", DoubleType()),
-    ]
-    schema = StructType(df.schema.fields + extra)
-
-    def run(batches):
-        p = weights.value
-        for pdf in batches:
-            if pdf.empty:
-                for f in extra:
-                    pdf[f.name] = pd.Series(dtype="float64")
-                yield pdf
-                continue
-            t0 = time.perf_counter()
-            feats = pdf[features_col]
-            ok = feats.map(lambda a: a is not None and len(a) > 0).to_numpy(bool)
-            ids = np.stack(feats[ok].to_numpy()).astype(np.int64) if ok.any() else None
-            t1 = time.perf_counter()
-            probs = np.full(len(pdf), np.nan)
-            if ids is not None:
-                probs[ok] = N.predict(kind, p, ids)
-            t2 = time.perf_counter()
-            pdf["probability"] = pd.array(probs, dtype="Float64")
-            pdf["preprocess_time"] = (t1 - t0) / len(pdf)
-            pdf["model_inference_time"] = (t2 - t1) / len(pdf)
-            yield pdf
-
-    return df.mapInPandas(run, schema)
-
-
 def prediction_records(scored: DataFrame) -> DataFrame:
     """The logged record of each scored request, stamped after inference."""
     return scored.select(

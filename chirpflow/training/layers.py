@@ -92,7 +92,8 @@ class Conv1D(Layer):
         self.win = self._windows(x)
         z = self.win @ params[f"{self.name}_kernel"] + params[f"{self.name}_bias"][0]
         self.active = z > 0
-        return np.where(self.active, z, 0.0).astype(x.dtype)
+        # np.maximum keeps NaN, so a non-finite input shows in the output.
+        return np.maximum(z, 0.0).astype(x.dtype)
 
     def backward(self, params, grads, dy):
         dz = dy * self.active
