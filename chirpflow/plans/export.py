@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chirpflow.operators.encode import featurize
 from chirpflow.plans.corpus import split_rows, stop_words, vocabulary
 from chirpflow.session import new_output_dir
+from chirpflow.sources.corpus import CORPUS_SCHEMA, corpus_csv_options
 from chirpflow.sources.lines import DEFAULT_CAP, special_ids
 
 EXPORT_SCHEMA = (
@@ -77,3 +78,51 @@ def feature_export(
     records = labelled_features(spark, data_dir, seed, n)
     write_feature_records(records, out_dir, single_train_file)
     return read_feature_records(spark, out_dir)
+
+
+INCREMENTAL_SCHEMA = "sentiment long, twitterid long, tweet string, features array<int>"
+
+
+def export_new_files(
+    spark: SparkSession,
+    data_dir: str,
+    input_dir: str,
+    out_dir: str,
+    n: int = 100,
+    cap: int = DEFAULT_CAP,
+    max_files_per_batch: int | None = None,
+) -> None:
+    """Featurize corpus CSV files not seen by an earlier run; append JSON.
+
+    The stream's checkpoint under ``out_dir`` remembers which files were
+    processed.  Each micro-batch is written to its own folder, replaced
+    whole if the batch is replayed after a stop, so no row is written
+    twice or skipped.
+    """
+    vocab = vocabulary(spark, data_dir, cap)
+    special_ids(vocab)
+    words = stop_words(spark, data_dir)
+    reader = spark.readStream.schema(CORPUS_SCHEMA).options(**corpus_csv_options())
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    stream = reader.csv(input_dir)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        out = featurize(batch, vocab, words, "tweet", "features", n)
+        out.select("sentiment", "twitterid", "tweet", "features").write.mode("overwrite").json(
+            f"{out_dir}/records/batch={batch_id:012d}"
+        )
+
+    query = (
+        stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def read_incremental_export(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(INCREMENTAL_SCHEMA).json(f"{out_dir}/records").select(
+        "sentiment", "twitterid", "tweet", "features"
+    )

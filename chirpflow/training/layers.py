@@ -90,7 +90,10 @@ class Conv1D(Layer):
     def forward(self, params, x, train, rng):
         self.in_shape = x.shape
         self.win = self._windows(x)
-        z = self.win @ params[f"{self.name}_kernel"] + params[f"{self.name}_bias"][0]
+        b, length, width = self.win.shape
+        # One 2-D product; a 3-D one would run a small product per record.
+        z = (self.win.reshape(b * length, width) @ params[f"{self.name}_kernel"]).reshape(b, length, -1)
+        z += params[f"{self.name}_bias"][0]
         self.active = z > 0
         # np.maximum keeps NaN, so a non-finite input shows in the output.
         return np.maximum(z, 0.0).astype(x.dtype)
@@ -102,7 +105,7 @@ class Conv1D(Layer):
             self.win.reshape(-1, self.win.shape[-1]).T @ dz.reshape(-1, dz.shape[-1])
         ).astype(np.float32)
         grads[f"{self.name}_bias"] = dz.sum(axis=(0, 1)).reshape(1, -1).astype(np.float32)
-        dwin = dz @ kernel.T
+        dwin = (dz.reshape(-1, dz.shape[-1]) @ kernel.T).reshape(dz.shape[0], dz.shape[1], -1)
         dx = np.zeros(self.in_shape, dtype=dy.dtype)
         dim = self.in_shape[2]
         out_len = dz.shape[1]
@@ -255,7 +258,7 @@ class Recurrent(Layer):
         self.rec_mask = self._mask(rng, (b, u), self.recurrent_dropout, train)
         xin = self.x * self.in_mask[:, None, :] if self.in_mask is not None else self.x
         self.xin = xin
-        xw = xin @ W + bias
+        xw = (xin.reshape(b * length, dim) @ W).reshape(b, length, -1) + bias
         h = np.zeros((b, u), x.dtype)
         c = np.zeros((b, u), x.dtype)
         self.cache = []
@@ -340,7 +343,7 @@ class Recurrent(Layer):
         ).astype(np.float32)
         grads[f"{self.name}_recurrent"] = dR.astype(np.float32)
         grads[f"{self.name}_bias"] = dxw.sum(axis=(0, 1)).reshape(1, -1).astype(np.float32)
-        dx = dxw @ W.T
+        dx = (dxw.reshape(b * length, -1) @ W.T).reshape(b, length, dim)
         if self.in_mask is not None:
             dx = dx * self.in_mask[:, None, :]
         return dx[:, ::-1, :] if self.reverse else dx
