@@ -36,9 +36,8 @@ def assign_batches(
     out = ranked.withColumn("batch_id", F.floor(F.col("_rank") / F.lit(batch_size)).cast("long"))
     out = out.withColumn("row_in_batch", F.pmod(F.col("_rank"), F.lit(batch_size)).cast("int"))
     if drop_remainder:
-        total = ranked.agg(F.count(F.lit(1)).alias("_n"))
-        full = total.select(F.floor(F.col("_n") / F.lit(batch_size)).alias("_full"))
-        out = out.join(F.broadcast(full), F.col("batch_id") < F.col("_full")).drop("_full")
+        full = (ranked.count()) // batch_size
+        out = out.where(F.col("batch_id") < F.lit(full))
     return out.drop("_rank")
 
 
@@ -57,9 +56,9 @@ def epoch_order(batch_ids: DataFrame, epochs: int = 10, seed: int = 12345, shuff
         )
     key = F.xxhash64(F.lit(seed), F.col("epoch"), F.col("batch_id"))
     ranked = with_global_rank(per_epoch.withColumn("_key", key), ["epoch", "_key", "batch_id"], "_rank")
-    count = batch_ids.agg(F.count(F.lit(1)).alias("_b"))
-    return ranked.join(F.broadcast(count), how="inner").select(
+    count = batch_ids.count()
+    return ranked.select(
         F.col("epoch").cast("int"),
-        (F.col("_rank") - (F.col("epoch") - 1) * F.col("_b")).cast("long").alias("step"),
+        (F.col("_rank") - (F.col("epoch") - 1) * F.lit(count)).cast("long").alias("step"),
         "batch_id",
     )

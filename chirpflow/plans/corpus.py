@@ -221,31 +221,29 @@ def token_count_quantiles(
     row = counts.agg(
         F.percentile_approx("n", probs, accuracy).alias("q"), F.max("n").alias("mx")
     )
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("q"))
-    return row.select(F.inline(pairs)).select(
-        F.col("p").alias("quantile"),
-        F.when(F.col("p") >= 1.0, F.lit(None)).otherwise(F.col("q")).alias("_q"),
-    ).crossJoin(row.select("mx")).select(
-        "quantile", F.coalesce(F.col("_q"), F.col("mx")).cast("long").alias("n_tokens")
+    # The maximum is exact; the other probabilities use the sketch.
+    exact = F.transform(
+        F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("q")),
+        lambda e: F.struct(
+            e["p"].alias("quantile"),
+            F.when(e["p"] >= 1.0, F.col("mx")).otherwise(e["q"]).cast("long").alias("n_tokens"),
+        ),
     )
+    return row.select(F.inline(exact))
 
 
 def approx_top_tokens(spark: SparkSession, data_dir: str, share: float = 0.004) -> DataFrame:
     """Tokens holding more than ``share`` of all occurrences, with counts.
 
     Counts are combined on the map side, so the shuffle carries at most one
-    row per token and task; the total comes from the same aggregate.
+    row per token and task; the total is one number read from the counts.
     """
     tokens = corpus_tokens(spark, data_dir)
     counts = tokens.select(F.explode("tokens").alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
-    total = counts.agg(F.sum("occurrences").alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("occurrences") > F.col("_total") * F.lit(share))
-        .select("token", "occurrences")
-    )
+    total = counts.agg(F.sum("occurrences")).first()[0] or 0
+    return counts.where(F.col("occurrences") > F.lit(total * share)).select("token", "occurrences")
 
 
 # --- corpus reports ---------------------------------------------------------
@@ -412,7 +410,7 @@ def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     occ = tokens.join(bounded_broadcast(marked), "token", "inner").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_if("_has").alias("covered")
     )
-    return vocab_stats.crossJoin(occ)
+    return vocab_stats.withColumn("_one", F.lit(1)).join(occ.withColumn("_one", F.lit(1)), "_one").drop("_one")
 
 
 # --- split and export -------------------------------------------------------
