@@ -78,6 +78,44 @@ def load_stop_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_stop_words(read_table(spark, data_dir, "stop_lines"))
 
 
+# Vector lines split on whitespace in SQL, for checking the vector jobs.
+_VECTOR_PIECES_SQL = """
+WITH pieces AS (
+  SELECT line_no, regexp_split_to_array(trim(line, ' \t\n\r\f\v'), '\\s+') AS p FROM vector_lines
+), parsed AS (
+  SELECT line_no, p[1] AS token, len(p) - 1 AS width,
+         list_transform(p[2:], lambda x: TRY_CAST(x AS FLOAT)) AS vec,
+         list_bool_and(list_transform(p[2:],
+           lambda x: regexp_full_match(x, '(?i)[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)'))) AS numeric
+  FROM pieces
+), accepted AS (
+  SELECT line_no, token, vec AS vector FROM parsed WHERE width = 25 AND coalesce(numeric, true)
+)
+"""
+
+# Accepted vector lines in SQL.
+LOAD_WORD_VECTORS_SQL = _VECTOR_PIECES_SQL + "SELECT line_no, token, vector FROM accepted"
+
+# Words numbered by first accepted line, with their last vector, in SQL.
+INDEX_WORD_VECTORS_SQL = _VECTOR_PIECES_SQL + """
+SELECT token, (rank() OVER (ORDER BY first_line) - 1)::INTEGER AS token_id, vector FROM (
+  SELECT token, min(line_no) AS first_line, arg_max(vector, line_no) AS vector
+  FROM accepted GROUP BY token
+)
+"""
+
+# The vector file summary in SQL.
+VECTOR_STATS_SQL = _VECTOR_PIECES_SQL + """
+SELECT count(*) AS lines,
+       count(*) FILTER (WHERE width = 25 AND coalesce(numeric, true)) AS accepted,
+       count(DISTINCT token) FILTER (WHERE width = 25 AND coalesce(numeric, true)) AS words,
+       arg_min(width, line_no) FILTER (WHERE token = 'the')::INTEGER AS width,
+       min(width)::INTEGER AS min_width,
+       max(width)::INTEGER AS max_width
+FROM parsed
+"""
+
+
 def load_word_vectors_job(spark: SparkSession, data_dir: str, dim: int = DIM) -> DataFrame:
     accepted, _ = load_word_vectors(read_table(spark, data_dir, "vector_lines"), dim)
     return accepted

@@ -347,14 +347,18 @@ def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rejected_requests(read_table(spark, data_dir, "score_requests"))
 
 
-# Late requests in SQL: arrival order is the file's row order.
+# Late requests in SQL: arrival order is the table's row order, which a
+# plain scan keeps.
 LATE_REQUEST_REPORT_SQL = """
+WITH arrived AS (
+  SELECT request_id, sent_at, row_number() OVER () AS arrival FROM score_requests
+)
 SELECT request_id, sent_at, lag_seconds FROM (
   SELECT request_id, sent_at,
-    coalesce((epoch_us(max(sent_at) OVER (ORDER BY file_row_number
+    coalesce((epoch_us(max(sent_at) OVER (ORDER BY arrival
              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(sent_at)) / 1e6, 0)
       AS lag_seconds
-  FROM score_requests
+  FROM arrived
 ) WHERE lag_seconds > 600
 """
 

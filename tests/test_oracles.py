@@ -14,6 +14,9 @@ CASES = [
     ("load_vocabulary", features.load_vocabulary_job, features.LOAD_VOCABULARY_SQL),
     ("load_stop_words", features.load_stop_words_job, features.LOAD_STOP_WORDS_SQL),
     ("request_quarantine", streams.request_quarantine, streams.REQUEST_QUARANTINE_SQL),
+    ("load_word_vectors", features.load_word_vectors_job, features.LOAD_WORD_VECTORS_SQL),
+    ("index_word_vectors", features.index_word_vectors_job, features.INDEX_WORD_VECTORS_SQL),
+    ("vector_stats", features.vector_stats_job, features.VECTOR_STATS_SQL),
     ("late_request_report", streams.late_request_report, streams.LATE_REQUEST_REPORT_SQL),
 ]
 
@@ -38,10 +41,10 @@ def test_job_matches_sql(spark, data_root, folder, name, job, sql):
     data_dir = os.path.join(data_root, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in ("tweet_corpus", "vocab_lines", "stop_lines", "score_requests"):
+    for table in ("tweet_corpus", "vocab_lines", "stop_lines", "score_requests", "vector_lines"):
         path = os.path.join(data_dir, f"{table}.parquet")
         con.execute(
-            f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}', file_row_number = true)"
+            f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')"
         )
     expected = con.execute(sql)
     columns = [d[0] for d in expected.description]
