@@ -46,8 +46,15 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_cpu(read_table(spark, data_dir, "tweet_corpus"))
 
 
+_STOP_WORDS: dict = {}
+
+
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return stop_word_list(load_stop_words(read_table(spark, data_dir, "stop_lines")))
+    """The folder's stop words, read once per session."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _STOP_WORDS:
+        _STOP_WORDS[key] = stop_word_list(load_stop_words(read_table(spark, data_dir, "stop_lines")))
+    return _STOP_WORDS[key]
 
 
 def vocabulary(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
