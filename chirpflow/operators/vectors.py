@@ -34,6 +34,12 @@ def index_word_vectors(vector_lines: DataFrame, dim: int = 25) -> DataFrame:
     return ranked.select("token", F.col("_rank").cast("int").alias("token_id"), "vector")
 
 
+def last_vectors(vector_lines: DataFrame, dim: int = 25) -> DataFrame:
+    """``(token, vector)``: each accepted word's vector from its last line."""
+    accepted, _ = load_word_vectors(vector_lines, dim)
+    return accepted.groupBy("token").agg(F.max_by("vector", "line_no").alias("vector"))
+
+
 def vector_stats(vector_lines: DataFrame, dim: int = 25) -> DataFrame:
     """Lines, accepted lines, distinct words and value counts of the file."""
     parsed = parse_vector_lines(vector_lines, dim)
@@ -55,7 +61,7 @@ def id_vectors(vocab_lines: DataFrame, vector_lines: DataFrame, dim: int = 25) -
     The vector is the line's trimmed token's vector in the index, or
     ``dim`` zeros when the token has none.
     """
-    vectors = index_word_vectors(vector_lines, dim).select("token", "vector")
+    vectors = last_vectors(vector_lines, dim)
     ids = vocab_lines.select(
         F.col("line_no").cast("int").alias("token_id"), trim_space("line").alias("token")
     )

@@ -21,6 +21,7 @@ from chirpflow.operators.encode import (
 )
 from chirpflow.operators.ranking import with_global_rank
 from chirpflow.operators.split import split_dataset
+from chirpflow.operators.vectors import last_vectors
 from chirpflow.session import new_output_dir, read_table, spread_for_cpu
 from chirpflow.sources.corpus import (
     read_split_csv,
@@ -338,16 +339,15 @@ def unknown_token_rate(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     vocab = vocabulary(spark, data_dir, DEFAULT_CAP)
     special_ids(vocab)
     rows = corpus_tokens(spark, data_dir, split_rows(spark, data_dir, seed))
-    tokens = rows.select("split", F.explode("tokens").alias("token"))
+    # explode_outer keeps a row for token-less tweets, so every split shows.
+    tokens = rows.select("split", F.explode_outer("tokens").alias("token"))
     joined = tokens.join(bounded_broadcast(vocab), "token", "left")
-    tid = F.col("token_id")
-    counts = joined.groupBy("split").agg(
-        F.count(F.lit(1)).alias("tokens"),
-        F.count_if(tid.isNull()).alias("unknown_full"),
-        F.count_if(tid.isNull() | (tid >= SERVING_CAP)).alias("unknown_serving"),
-    )
-    splits = rows.select("split").distinct()
-    out = splits.join(counts, "split", "left").fillna(0, ["tokens", "unknown_full", "unknown_serving"])
+    tid, tok = F.col("token_id"), F.col("token")
+    out = joined.groupBy("split").agg(
+        F.count(tok).alias("tokens"),
+        F.count_if(tok.isNotNull() & tid.isNull()).alias("unknown_full"),
+        F.count_if(tok.isNotNull() & (tid.isNull() | (tid >= SERVING_CAP))).alias("unknown_serving"),
+    )
     t = F.col("tokens")
     return out.select(
         "split", "tokens", "unknown_full", "unknown_serving",
@@ -401,10 +401,8 @@ def build_vocabulary(
 
 
 def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chirpflow.operators.vectors import index_word_vectors
-
     vocab = vocabulary(spark, data_dir, DEFAULT_CAP)
-    vectors = index_word_vectors(read_table(spark, data_dir, "vector_lines")).select(
+    vectors = last_vectors(read_table(spark, data_dir, "vector_lines")).select(
         "token", F.lit(True).alias("_has")
     )
     marked = vocab.join(vectors, "token", "left").select(
