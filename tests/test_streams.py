@@ -58,3 +58,27 @@ def test_merge_snapshot_replaces_by_key(spark, tmp_path):
     S.merge_snapshot(spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), 1, table, "k")
     got = sorted((r.k, r.v) for r in S.read_merged(spark, table, "k long, v string").collect())
     assert got == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_stream_results_equal_batch(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from chirpflow.session import read_table
+
+    model = S.ServingModel(spark, small_dir)
+    batch = S.predictions(read_table(spark, small_dir, "score_requests"), model)
+    hourly_batch = batch.groupBy(F.date_trunc("hour", "sent_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("sentiment") == "Positive!").alias("positive"),
+    )
+    hourly = S.hourly_request_sentiment(spark, small_dir, str(tmp_path / "hourly"))
+    assert hourly.select("window_start", "requests", "positive").exceptAll(hourly_batch).count() == 0
+    assert hourly_batch.exceptAll(hourly.select("window_start", "requests", "positive")).count() == 0
+
+    table = S.upsert_prediction_table(spark, small_dir, str(tmp_path / "table"))
+    ids = batch.select("request_id").distinct()
+    assert table.count() == ids.count() == table.select("request_id").distinct().count()
+    same = table.join(batch.dropDuplicates(["request_id"]), "request_id").where(
+        (table.sentiment != batch.sentiment) | (table.tweet != batch.tweet)
+    )
+    assert same.count() == 0
