@@ -44,7 +44,12 @@ _ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_for_cpu(read_table(spark, data_dir, "tweet_corpus"))
+    return read_table(spark, data_dir, "tweet_corpus")
+
+
+def text_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus for regex-heavy text work, spread over every core."""
+    return spread_for_cpu(corpus(spark, data_dir))
 
 
 _STOP_WORDS: dict = {}
@@ -64,7 +69,7 @@ def vocabulary(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP) -> Da
 
 def corpus_tokens(spark: SparkSession, data_dir: str, df: DataFrame | None = None) -> DataFrame:
     """Corpus rows with ``tokens``: the tokens of the cleaned tweet."""
-    df = corpus(spark, data_dir) if df is None else df
+    df = text_corpus(spark, data_dir) if df is None else spread_for_cpu(df)
     return df.withColumn("tokens", tokens_after_cleaning("tweet", stop_words(spark, data_dir)))
 
 
@@ -78,31 +83,31 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 
 def clean_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     words = stop_words(spark, data_dir)
-    return corpus(spark, data_dir).select(
+    return text_corpus(spark, data_dir).select(
         "twitterid", "tweet", T.clean(F.col("tweet"), words).alias("cleaned")
     )
 
 
 def decode_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus(spark, data_dir).select(
+    return text_corpus(spark, data_dir).select(
         "twitterid", "tweet", T.decode_entities("tweet").alias("decoded")
     )
 
 
 def cap_symbol_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus(spark, data_dir).select(
+    return text_corpus(spark, data_dir).select(
         "twitterid", "tweet", T.cap_symbol_runs("tweet").alias("capped")
     )
 
 
 def shorten_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus(spark, data_dir).select(
+    return text_corpus(spark, data_dir).select(
         "twitterid", "tweet", T.shorten_repeats("tweet").alias("shortened")
     )
 
 
 def strip_handles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus(spark, data_dir).select(
+    return text_corpus(spark, data_dir).select(
         "twitterid", "tweet", T.strip_handles("tweet").alias("stripped")
     )
 
@@ -113,7 +118,7 @@ def tokenize_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_token_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of the raw tweet, lower-cased unless they hold an emoticon."""
-    return corpus(spark, data_dir).select(
+    return text_corpus(spark, data_dir).select(
         "twitterid", T.tokenize("tweet", preserve_case=False).alias("folded")
     )
 
@@ -136,7 +141,7 @@ def featurize_tweets(
     spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP, n: int = 100
 ) -> DataFrame:
     vocab = vocabulary(spark, data_dir, cap)
-    rows = corpus(spark, data_dir).select("twitterid", "sentiment", "tweet")
+    rows = text_corpus(spark, data_dir).select("twitterid", "sentiment", "tweet")
     return featurize(rows, vocab, stop_words(spark, data_dir), "tweet", "features", n).select(
         "twitterid", "sentiment", "features"
     )

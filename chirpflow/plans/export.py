@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators.encode import featurize
 from chirpflow.plans.corpus import split_rows, stop_words, vocabulary
-from chirpflow.session import new_output_dir
+from chirpflow.session import new_output_dir, spread_for_cpu
 from chirpflow.sources.corpus import CORPUS_SCHEMA, corpus_csv_options
 from chirpflow.sources.lines import DEFAULT_CAP, special_ids
 
@@ -28,7 +28,7 @@ def labelled_features(
 ) -> DataFrame:
     """Labelled rows with their split and ``n`` vocabulary ids each."""
     vocab = vocabulary(spark, data_dir, cap)
-    rows = split_rows(spark, data_dir, seed)
+    rows = spread_for_cpu(split_rows(spark, data_dir, seed))
     out = featurize(rows, vocab, stop_words(spark, data_dir), "tweet", "features", n)
     return out.select(*EXPORT_COLUMNS)
 

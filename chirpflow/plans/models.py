@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators.encode import featurize
 from chirpflow.operators.scoring import label_of, score_with_vectors
-from chirpflow.plans.corpus import corpus, stop_words, vocabulary
+from chirpflow.plans.corpus import stop_words, text_corpus, vocabulary
 from chirpflow.plans.features import DIM, vectors_by_id
 from chirpflow.session import new_output_dir, read_table
 from chirpflow.sources.lines import SERVING_CAP
@@ -55,7 +55,7 @@ def score_tweets_batch(
     """
     out_dir = out_dir or new_output_dir(spark, "scored-tweets")
     vocab = vocabulary(spark, data_dir, SERVING_CAP)
-    rows = corpus(spark, data_dir).select("twitterid", "tweet")
+    rows = text_corpus(spark, data_dir).select("twitterid", "tweet")
     feats = featurize(rows, vocab, stop_words(spark, data_dir), "tweet", "features", 100)
     weights = load_weights(read_table(spark, data_dir, "model_weights"), "cnn", version)
     keyed = feats.withColumn("_row", F.monotonically_increasing_id())
