@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from chirpflow.operators.vectors import embed_features
-from chirpflow.session import ship_package
+from chirpflow.session import ship_package, spread_for_cpu
 from chirpflow.training import networks as N
 
 VECTOR_BROADCAST_LIMIT = 1 << 30
@@ -80,6 +80,7 @@ def score_records(
     records carry their own vectors and ``params`` needs no embedding.
     """
     ship_package(df.sparkSession)
+    df = df if df.isStreaming else spread_for_cpu(df)
     sc = df.sparkSession.sparkContext
     weights = sc.broadcast({k: np.asarray(v, np.float64) for k, v in params.items()})
     schema = StructType(

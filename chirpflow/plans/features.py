@@ -25,7 +25,7 @@ from chirpflow.operators.batches import assign_batches, epoch_order, split_count
 from chirpflow.operators.metrics import error_summary, log_loss_and_accuracy, misclassified
 from chirpflow.operators.ranking import with_global_rank
 from chirpflow.operators.scoring import embedding_matrix, score_with_vectors, vectors_fit_broadcast
-from chirpflow.session import read_table, ship_package
+from chirpflow.session import read_table, ship_package, spread_for_cpu
 from chirpflow.sources import features as FS
 from chirpflow.sources.lines import load_stop_words, load_vocabulary, load_word_vectors
 from chirpflow.sources.weights import load_weights
@@ -210,7 +210,7 @@ def conv_features(
     if not vectors_fit_broadcast(table, dim):
         raise ValueError("vector table too large to broadcast for this report")
     embedding = embedding_matrix(table, dim)
-    records = valid_feature_records(spark, data_dir).select("shard", "line_no", "features")
+    records = spread_for_cpu(valid_feature_records(spark, data_dir).select("shard", "line_no", "features"))
     ship_package(spark)
     bc = spark.sparkContext.broadcast(
         {

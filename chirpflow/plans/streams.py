@@ -32,7 +32,7 @@ from chirpflow.operators.encode import encode_list, tokens_after_cleaning, vocab
 from chirpflow.operators.scoring import embedding_matrix, label_of, restore_nan
 from chirpflow.plans.corpus import stop_words, vocabulary
 from chirpflow.plans.features import DIM, vectors_by_id
-from chirpflow.session import new_output_dir, read_table, ship_package, table_path
+from chirpflow.session import new_output_dir, read_table, ship_package, spread_for_cpu, table_path
 from chirpflow.sources.lines import SERVING_CAP, special_ids
 from chirpflow.sources.weights import load_weights
 from chirpflow.streaming import requests as R
@@ -81,6 +81,16 @@ def request_stream(spark: SparkSession, requests_path: str, max_files: int | Non
 
 
 def _with_tokens(accepted: DataFrame, model: ServingModel) -> DataFrame:
+    """Tokens of each accepted request, with the rows spread over every core.
+
+    Tokenizing and inference are CPU-heavy.  A stream's micro-batch may come
+    from a single file split, so it is always spread; a batch frame only
+    when it has fewer splits than cores.
+    """
+    if accepted.isStreaming:
+        accepted = accepted.repartition(accepted.sparkSession.sparkContext.defaultParallelism)
+    else:
+        accepted = spread_for_cpu(accepted)
     return accepted.withColumn("_tokens", tokens_after_cleaning("tweet", model.stop_words))
 
 
