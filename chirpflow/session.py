@@ -76,8 +76,14 @@ def spread_for_cpu(df):
 
     A small file of one row group scans as one task; regex-heavy text work
     on it would use one core.  Large inputs already scan as many splits as
-    there are cores, and are returned unchanged with no shuffle.
+    there are cores, and are returned unchanged with no shuffle; so are
+    frames that come out of a shuffle.
     """
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if "Exchange" in plan:
+        # Rows come out of a shuffle, whose partitions Spark already sizes;
+        # asking an adaptive plan for its RDD would run its shuffles twice.
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
