@@ -9,6 +9,7 @@ when the session has none, as in local runs and tests.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -80,7 +81,7 @@ def spread_for_cpu(df):
     frames that come out of a shuffle.
     """
     plan = df._jdf.queryExecution().executedPlan().toString()
-    if "Exchange" in plan:
+    if re.search(r"(?<!Broadcast)Exchange ", plan):
         # Rows come out of a shuffle, whose partitions Spark already sizes;
         # asking an adaptive plan for its RDD would run its shuffles twice.
         return df

@@ -24,7 +24,11 @@ def parse_feature_lines(lines: DataFrame) -> DataFrame:
         RECORD_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
     )
-    rec = lines.select("shard", "line_no", "line", parsed.alias("r"))
+    # A one-element inline keeps filters on the parsed fields above the
+    # parse, so each line is parsed once rather than once per use.
+    rec = lines.select(
+        "shard", "line_no", "line", F.inline(F.array(F.struct(parsed.alias("r"))))
+    )
     is_object = F.trim(F.col("line")).startswith("{")
     ok = F.col("r").isNotNull() & F.col("r._corrupt").isNull() & is_object
     return rec.select(
