@@ -16,40 +16,49 @@ from chirpflow.operators.scoring import label_of
 REQUEST_SCHEMA = "request_id long, sent_at timestamp, body string"
 
 
-def _tweet_value() -> Column:
-    return F.expr("variant_get(try_parse_json(body), '$.tweet')")
+def _with_parsed(requests: DataFrame) -> DataFrame:
+    """Add ``_v``, the body parsed once as a variant (null when not JSON).
+
+    A one-element inline keeps later filters above the parse, so each body
+    is parsed once however many columns read it.
+    """
+    parsed = F.struct(F.try_parse_json(F.col("body")).alias("_v"))
+    return requests.select("*", F.inline(F.array(parsed)))
 
 
-def reject_reason(body: str = "body") -> Column:
-    """Why a body cannot be scored, or null when it can.
+def reject_reason(v: str = "_v") -> Column:
+    """Why a parsed body cannot be scored, or null when it can.
 
     ``not_json`` (not a JSON object), ``missing_tweet``, ``null_tweet`` or
     ``not_string``; the first that applies wins.  An empty string is fine.
     """
-    parsed = F.try_parse_json(F.col(body))
-    kind = F.schema_of_variant(parsed)
-    value = _tweet_value()
-    value_kind = F.expr("schema_of_variant(variant_get(try_parse_json(body), '$.tweet'))")
+    parsed = F.col(v)
+    value = F.expr(f"variant_get({v}, '$.tweet')")
     return (
-        F.when(parsed.isNull() | ~kind.startswith("OBJECT"), F.lit("not_json"))
+        F.when(parsed.isNull() | ~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_json"))
         .when(value.isNull(), F.lit("missing_tweet"))
-        .when(F.expr("is_variant_null(variant_get(try_parse_json(body), '$.tweet'))"), F.lit("null_tweet"))
-        .when(value_kind != "STRING", F.lit("not_string"))
+        .when(F.expr(f"is_variant_null(variant_get({v}, '$.tweet'))"), F.lit("null_tweet"))
+        .when(F.expr(f"schema_of_variant(variant_get({v}, '$.tweet'))") != "STRING", F.lit("not_string"))
     )
 
 
-def tweet_of(body: str = "body") -> Column:
-    """The string value of the body's ``tweet`` key."""
-    return F.expr("variant_get(try_parse_json(body), '$.tweet', 'string')")
+def tweet_of(v: str = "_v") -> Column:
+    """The string value of the parsed body's ``tweet`` key."""
+    return F.expr(f"variant_get({v}, '$.tweet', 'string')")
 
 
 def with_reason(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("reason", reject_reason())
+    return _with_parsed(requests).withColumn("reason", reject_reason())
 
 
 def accepted_requests(requests: DataFrame) -> DataFrame:
     """Scorable requests with their ``tweet``; repeats stay."""
-    return with_reason(requests).where(F.col("reason").isNull()).withColumn("tweet", tweet_of()).drop("reason")
+    return (
+        with_reason(requests)
+        .where(F.col("reason").isNull())
+        .withColumn("tweet", tweet_of())
+        .drop("reason", "_v")
+    )
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
