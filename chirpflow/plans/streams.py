@@ -28,12 +28,17 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from chirpflow.operators.encode import encode_list, tokens_after_cleaning, vocabulary_dictionary
+from chirpflow.operators.encode import (
+    bounded_broadcast,
+    encode_list,
+    tokens_after_cleaning,
+    vocabulary_dictionary,
+)
 from chirpflow.operators.scoring import embedding_matrix, label_of, restore_nan
 from chirpflow.plans.corpus import stop_words, vocabulary
 from chirpflow.plans.features import DIM, vectors_by_id
 from chirpflow.session import new_output_dir, read_table, ship_package, spread_for_cpu, table_path
-from chirpflow.sources.lines import SERVING_CAP, special_ids
+from chirpflow.sources.lines import DEFAULT_CAP, SERVING_CAP, special_ids
 from chirpflow.sources.weights import load_weights
 from chirpflow.streaming import requests as R
 from chirpflow.training import networks as N
@@ -428,3 +433,22 @@ def scoring_latency_summary(spark: SparkSession, data_dir: str, out_dir: str | N
             )
         )
     return rows[0].unionByName(rows[1])
+
+
+def vocabulary_cap_loss(
+    spark: SparkSession, data_dir: str, serving_cap: int = SERVING_CAP
+) -> DataFrame:
+    """Request tokens the full vocabulary knows but serving maps to unknown.
+
+    Tokens of all accepted requests (repeats included) are counted first,
+    combining on the map side, and only then joined to the vocabulary
+    entries at or past the serving cap.
+    """
+    vocab = vocabulary(spark, data_dir, DEFAULT_CAP)
+    accepted = spread_for_cpu(R.accepted_requests(read_table(spark, data_dir, "score_requests")))
+    tokens = accepted.select(
+        F.explode(tokens_after_cleaning("tweet", stop_words(spark, data_dir))).alias("token")
+    )
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
+    tail = vocab.where(F.col("token_id") >= F.lit(serving_cap))
+    return counts.join(bounded_broadcast(tail), "token").select("token", "token_id", "occurrences")

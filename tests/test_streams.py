@@ -82,3 +82,20 @@ def test_stream_results_equal_batch(spark, small_dir, tmp_path):
         (table.sentiment != batch.sentiment) | (table.tweet != batch.tweet)
     )
     assert same.count() == 0
+
+
+def test_vocabulary_cap_loss_matches_a_direct_count(spark, small_dir):
+    from collections import Counter
+
+    from chirpflow.operators.encode import tokens_after_cleaning
+    from chirpflow.plans.corpus import stop_words, vocabulary
+    from chirpflow.session import read_table
+
+    got = {(r.token, r.token_id): r.occurrences
+           for r in S.vocabulary_cap_loss(spark, small_dir, serving_cap=100).collect()}
+    vocab = {r.token: r.token_id for r in vocabulary(spark, small_dir).collect()}
+    accepted = R.accepted_requests(read_table(spark, small_dir, "score_requests"))
+    lists = accepted.select(tokens_after_cleaning("tweet", stop_words(spark, small_dir)).alias("t")).collect()
+    counts = Counter(t for r in lists for t in (r.t or []))
+    want = {(t, vocab[t]): n for t, n in counts.items() if vocab.get(t, -1) >= 100}
+    assert got == want and want
