@@ -30,3 +30,13 @@ def test_feature_lines_parse_and_reject(spark):
     assert {(r.shard, r.line_no) for r in rejected.collect()} == {("train/a", 1), ("dev/b", 0), ("eval/c", 0)}
     problems = check_feature_length(accepted, n=100).collect()
     assert [(p.twitterid, p.n_features) for p in problems] == [(5, 2)]
+
+
+def test_strict_length_check_names_the_record(spark):
+    import pytest
+
+    rows = [("train/a", 0, 7, [1] * 100), ("train/a", 1, 8, [1] * 99)]
+    df = spark.createDataFrame(rows, "shard string, line_no long, twitterid long, features array<int>")
+    with pytest.raises(ValueError, match="record 8"):
+        check_feature_length(df, n=100, strict=True)
+    assert check_feature_length(df.where("line_no = 0"), n=100, strict=True).count() == 0
