@@ -380,43 +380,94 @@ SELECT request_id, sent_at, lag_seconds FROM (
 _CHUNK_ROWS = 1 << 16
 
 
-def late_request_report(spark: SparkSession, data_dir: str, threshold: float = 600.0) -> DataFrame:
-    """Requests sent well before the latest earlier arrival.
-
-    Arrival order is the file order (file, then row).  The running maximum
-    is a two-level scan: rows are cut into chunks of consecutive arrivals,
-    each chunk's maximum is prefixed over the (few) chunks, and the running
-    maximum inside a chunk is a window over that chunk alone.
+def _lateness(ordered: DataFrame, carried_micros: int | None = None) -> DataFrame:
+    """Lag of each row behind the latest send time of the rows before it.
+
+    ``ordered`` has ``request_id``, ``sent_at``, ``_file`` and ``_row``
+    (arrival order is file, then row).  The running maximum is a two-level
+    scan: rows are cut into chunks of consecutive arrivals, each chunk's
+    maximum is prefixed over the (few) chunks, and the running maximum
+    inside a chunk is a window over that chunk alone.  ``carried_micros``
+    is the latest send time of earlier arrivals outside ``ordered``.
     """
-    df = read_table(spark, data_dir, "score_requests").select(
-        "request_id", "sent_at",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-    files = df.select("_file").distinct()
+    files = ordered.select("_file").distinct()
     file_rank = files.select("_file", F.dense_rank().over(Window.orderBy("_file")).alias("_f"))
-    ordered = df.join(F.broadcast(file_rank), "_file").withColumn(
+    chunked = ordered.join(F.broadcast(file_rank), "_file").withColumn(
         "_chunk", F.col("_f") * F.lit(1 << 40) + F.floor(F.col("_row") / F.lit(_CHUNK_ROWS))
     )
-    chunk_max = ordered.groupBy("_chunk").agg(F.max("sent_at").alias("_cmax"))
+    chunk_max = chunked.groupBy("_chunk").agg(F.max(F.unix_micros("sent_at")).alias("_cmax"))
     before = chunk_max.select(
         "_chunk",
         F.max("_cmax").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"),
     )
     inside = Window.partitionBy("_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = ordered.withColumn("_in", F.max("sent_at").over(inside)).join(
+    scanned = chunked.withColumn("_in", F.max(F.unix_micros("sent_at")).over(inside)).join(
         F.broadcast(before), "_chunk"
     )
-    latest = F.greatest(F.col("_in"), F.col("_prev"))
-    lag = F.coalesce(
-        (F.unix_micros(latest) - F.unix_micros("sent_at")).cast("double") / F.lit(1e6),
-        F.lit(0.0),
-    )
-    return scanned.select("request_id", "sent_at", lag.alias("lag_seconds")).where(
-        F.col("lag_seconds") > threshold
+    carried = F.lit(carried_micros) if carried_micros is not None else F.lit(None).cast("long")
+    latest = F.greatest(F.col("_in"), F.col("_prev"), carried)
+    lag = F.coalesce((latest - F.unix_micros("sent_at")).cast("double") / F.lit(1e6), F.lit(0.0))
+    return scanned.select("request_id", "sent_at", lag.alias("lag_seconds"))
+
+
+def _arrival(df: DataFrame) -> DataFrame:
+    return df.select(
+        "request_id", "sent_at",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
     )
 
 
+def late_request_report(spark: SparkSession, data_dir: str, threshold: float = 600.0) -> DataFrame:
+    """Requests sent well before the latest earlier arrival, over the table.
+
+    Arrival order is the file order (file, then row).
+    """
+    rows = _arrival(read_table(spark, data_dir, "score_requests"))
+    return _lateness(rows).where(F.col("lag_seconds") > threshold)
+
+
+def late_requests_stream(
+    spark: SparkSession, requests_path: str, out_dir: str, threshold: float = 600.0,
+    max_files: int | None = None,
+) -> None:
+    """The lateness report as a stream, carrying the latest send time.
+
+    Each micro-batch is scanned with the latest send time of all earlier
+    batches, stored per batch id, so a replayed batch reads the same state
+    and rewrites the same output.
+    """
+    # File and row come from the source; a micro-batch no longer has them.
+    stream = _arrival(request_stream(spark, requests_path, max_files))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state_dir = f"{out_dir}/state"
+        previous = _latest_snapshot(state_dir, below=batch_id)
+        carried = spark.read.parquet(previous).first()["latest"] if previous else None
+        rows = batch.persist()
+        late = _lateness(rows, carried).where(F.col("lag_seconds") > threshold)
+        late.write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id:012d}")
+        latest = rows.agg(F.max(F.unix_micros("sent_at")).alias("m")).first()["m"]
+        values = [v for v in (carried, latest) if v is not None]
+        spark.createDataFrame([(max(values) if values else None,)], "latest long").write.mode(
+            "overwrite"
+        ).parquet(f"{state_dir}/snapshot={batch_id:012d}")
+        rows.unpersist()
+
+    _run(stream.writeStream.foreachBatch(handle), f"{out_dir}/_checkpoints/late")
+
+
+def late_request_report_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 600.0
+) -> DataFrame:
+    """Late requests found by the stream over the request table."""
+    out_dir = out_dir or new_output_dir(spark, "late")
+    late_requests_stream(spark, table_path(data_dir, "score_requests"), out_dir, threshold)
+    return spark.read.schema("request_id long, sent_at timestamp, lag_seconds double").parquet(
+        f"{out_dir}/late"
+    ).select("request_id", "sent_at", "lag_seconds")
+
+
 def scoring_latency_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Percentiles of preprocessing and inference time per request from the log."""
     log = score_request_stream(spark, data_dir, out_dir)

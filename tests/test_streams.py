@@ -99,3 +99,24 @@ def test_vocabulary_cap_loss_matches_a_direct_count(spark, small_dir):
     counts = Counter(t for r in lists for t in (r.t or []))
     want = {(t, vocab[t]): n for t, n in counts.items() if vocab.get(t, -1) >= 100}
     assert got == want and want
+
+
+def test_lateness_carries_across_micro_batches(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from chirpflow.session import read_table
+
+    rows = read_table(spark, small_dir, "score_requests").select(
+        "*", F.col("_metadata.row_index").alias("_i")
+    )
+    inbox = str(tmp_path / "inbox")
+    n = rows.count()
+    for k, name in enumerate("abc"):
+        part = rows.where((F.col("_i") >= k * n // 3) & (F.col("_i") < (k + 1) * n // 3))
+        part.orderBy("_i").drop("_i").coalesce(1).write.parquet(f"{inbox}/{name}")
+    batch = S._lateness(S._arrival(spark.read.parquet(f"{inbox}/*"))).where("lag_seconds > 600")
+    out = str(tmp_path / "late")
+    S.late_requests_stream(spark, f"{inbox}/*", out, max_files=1)
+    streamed = spark.read.parquet(f"{out}/late").select("request_id", "sent_at", "lag_seconds")
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
