@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from chirpflow.operators.encode import featurize
 from chirpflow.operators.scoring import label_of, score_with_vectors
 from chirpflow.plans.corpus import stop_words, text_corpus, vocabulary
 from chirpflow.plans.features import DIM, vectors_by_id
-from chirpflow.session import new_output_dir, read_table
+from chirpflow.session import new_output_dir, path_exists, read_table
 from chirpflow.sources.lines import SERVING_CAP
 from chirpflow.sources.weights import WEIGHT_SCHEMA, load_weights
 
@@ -22,10 +20,11 @@ def save_weights(weights: DataFrame, model_dir: str) -> None:
     Fails before writing when any of those version folders exists, so a
     saved version is never overwritten.
     """
+    spark = weights.sparkSession
     versions = weights.select("model", "version").distinct().collect()
     for v in versions:
-        folder = os.path.join(model_dir, f"model={v.model}", f"version={v.version}")
-        if os.path.exists(folder):
+        folder = f"{model_dir}/model={v.model}/version={v.version}"
+        if path_exists(spark, folder):
             raise FileExistsError(f"model {v.model} version {v.version} is already saved")
     weights.dropDuplicates(["model", "version", "tensor", "row_idx"]).write.partitionBy(
         "model", "version"

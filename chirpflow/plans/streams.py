@@ -12,7 +12,6 @@ neither loses nor repeats records.
 
 from __future__ import annotations
 
-import os
 import time
 
 import numpy as np
@@ -37,7 +36,16 @@ from chirpflow.operators.encode import (
 from chirpflow.operators.scoring import embedding_matrix, label_of, restore_nan
 from chirpflow.plans.corpus import stop_words, vocabulary
 from chirpflow.plans.features import DIM, vectors_by_id
-from chirpflow.session import new_output_dir, read_table, ship_package, spread_for_cpu, table_path
+from chirpflow.session import (
+    is_file,
+    list_names,
+    new_output_dir,
+    path_exists,
+    read_table,
+    ship_package,
+    spread_for_cpu,
+    table_path,
+)
 from chirpflow.sources.lines import DEFAULT_CAP, SERVING_CAP, special_ids
 from chirpflow.sources.weights import load_weights
 from chirpflow.streaming import requests as R
@@ -79,8 +87,8 @@ def request_stream(spark: SparkSession, requests_path: str, max_files: int | Non
     reader = spark.readStream.schema(R.REQUEST_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(requests_path):
-        folder, name = os.path.split(requests_path)
+    if "*" not in requests_path and is_file(spark, requests_path):
+        folder, name = requests_path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(requests_path)
 
@@ -258,12 +266,12 @@ def merge_snapshot(batch: DataFrame, batch_id: int, table_dir: str, key: str) ->
     merged.write.mode("overwrite").parquet(f"{table_dir}/snapshot={batch_id:012d}")
 
 
-def _latest_snapshot(table_dir: str, below: int | None = None) -> str | None:
-    if not os.path.isdir(table_dir):
-        return None
+def _latest_snapshot(table_dir: str, below: int | None = None, spark: SparkSession | None = None) -> str | None:
+    """The newest committed snapshot folder, optionally older than ``below``."""
+    spark = spark or SparkSession.getActiveSession()
     ids = []
-    for name in os.listdir(table_dir):
-        if name.startswith("snapshot=") and os.path.exists(f"{table_dir}/{name}/_SUCCESS"):
+    for name in list_names(spark, table_dir):
+        if name.startswith("snapshot=") and path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
             k = int(name.split("=", 1)[1])
             if below is None or k < below:
                 ids.append(k)
