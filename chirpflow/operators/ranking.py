@@ -4,18 +4,19 @@
 task.  Here the rows are range-partitioned and sorted by Spark's global
 sort, which samples the keys and so spreads hot keys across tasks; each
 row's rank is then the number of rows in earlier partitions plus its place
-in its own partition.  Partition counts are a tiny aggregate that is
-broadcast back.  The sorted, numbered rows are checkpointed to the shared
-folder once, so both uses see the same partitions even when adaptive
-execution would coalesce them differently, and a lost executor cannot
-renumber them.
+in its own partition.  Partition counts (one number per partition) are
+collected and joined back from a small local table, which keeps shuffles
+out of the returned plan.  The sorted, numbered rows are checkpointed to
+the shared folder once, so the counts and the rows see the same
+partitions even when adaptive execution would coalesce them differently,
+and a lost executor cannot renumber them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.session import shared_dir
@@ -39,15 +40,16 @@ def with_global_rank(
         .withColumn("_rank_part", F.shiftright("_rank_id", _ROW_BITS))
         .checkpoint(eager=True)
     )
-    counts = tagged.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_n"))
-    offsets = counts.select(
-        "_rank_part",
-        (
-            F.sum("_rank_n").over(
-                Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
-            )
-        ).alias("_rank_offset"),
-    ).fillna(0, ["_rank_offset"])
+    # One count per partition: a list bounded by the partition count.
+    counts = sorted(
+        (r["_rank_part"], r["n"])
+        for r in tagged.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    rows, running = [], 0
+    for part, n in counts:
+        rows.append((part, running))
+        running += n
+    offsets = df.sparkSession.createDataFrame(rows, "_rank_part long, _rank_offset long")
     low_bits = F.col("_rank_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return (
         tagged.join(F.broadcast(offsets), "_rank_part")
