@@ -125,8 +125,10 @@ def fold_token_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token occurrence with its position in the tweet."""
-    return corpus_tokens(spark, data_dir).select(
-        "twitterid", F.posexplode("tokens").alias("pos", "token")
+    return (
+        corpus_tokens(spark, data_dir)
+        .select("twitterid", F.posexplode_outer("tokens").alias("pos", "token"))
+        .where(F.col("pos").isNotNull())
     )
 
 
@@ -148,6 +150,10 @@ def featurize_tweets(
 
 
 # --- token statistics ------------------------------------------------------
+#
+# Token lists are exploded with the ``_outer`` generators plus a null
+# filter.  A plain explode lets the optimizer infer ``size(tokens) > 0``
+# and push it under the projection, which would tokenize every tweet twice.
 
 
 def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +171,8 @@ def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     return (
-        tokens.select(F.inline(marked))
+        tokens.select(F.inline_outer(marked))
+        .where(F.col("token").isNotNull())
         .groupBy("token")
         .agg(F.sum("o").cast("long").alias("occurrences"), F.sum("w").cast("long").alias("tweets"))
     )
@@ -187,7 +194,8 @@ def top_tokens_by_sentiment(spark: SparkSession, data_dir: str, k: int = 20) ->
     """
     tokens = corpus_tokens(spark, data_dir).where(F.col("sentiment").isin(0, 4))
     counts = (
-        tokens.select("sentiment", F.explode("tokens").alias("token"))
+        tokens.select("sentiment", F.explode_outer("tokens").alias("token"))
+        .where(F.col("token").isNotNull())
         .groupBy("sentiment", "token")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
@@ -201,8 +209,8 @@ def top_tokens_by_sentiment(spark: SparkSession, data_dir: str, k: int = 20) ->
 
 def emoticon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = corpus_tokens(spark, data_dir)
-    occurrences = tokens.select("sentiment", F.explode("tokens").alias("token")).where(
-        T.is_emoticon("token")
+    occurrences = tokens.select("sentiment", F.explode_outer("tokens").alias("token")).where(
+        F.col("token").isNotNull() & T.is_emoticon("token")
     )
     s = F.col("sentiment")
     return occurrences.groupBy("token").agg(
@@ -215,7 +223,7 @@ def emoticon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_tokens(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct tokens."""
     tokens = corpus_tokens(spark, data_dir)
-    return tokens.select(F.explode("tokens").alias("token")).agg(
+    return tokens.select(F.explode_outer("tokens").alias("token")).agg(
         F.approx_count_distinct("token", rsd).alias("distinct_tokens")
     )
 
@@ -252,8 +260,11 @@ def approx_top_tokens(spark: SparkSession, data_dir: str, share: float = 0.004)
     row per token and task; the total is one number read from the counts.
     """
     tokens = corpus_tokens(spark, data_dir)
-    counts = tokens.select(F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("occurrences")
+    counts = (
+        tokens.select(F.explode_outer("tokens").alias("token"))
+        .where(F.col("token").isNotNull())
+        .groupBy("token")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
     )
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return counts.where(F.col("occurrences") > F.lit(total * share)).select("token", "occurrences")
@@ -390,8 +401,8 @@ def build_vocabulary(
         F.col("split") == "train"
     )
     counts = (
-        rows.select(F.explode("tokens").alias("token"))
-        .where(~F.col("token").isin(PAD, UNKNOWN))
+        rows.select(F.explode_outer("tokens").alias("token"))
+        .where(F.col("token").isNotNull() & ~F.col("token").isin(PAD, UNKNOWN))
         .groupBy("token")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -416,7 +427,7 @@ def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab_stats = marked.agg(
         F.count(F.lit(1)).alias("vocab_tokens"), F.count_if("_has").alias("with_vector")
     )
-    tokens = corpus_tokens(spark, data_dir).select(F.explode("tokens").alias("token"))
+    tokens = corpus_tokens(spark, data_dir).select(F.explode_outer("tokens").alias("token"))
     occ = tokens.join(bounded_broadcast(marked), "token", "inner").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_if("_has").alias("covered")
     )

@@ -506,8 +506,8 @@ def vocabulary_cap_loss(
     vocab = vocabulary(spark, data_dir, DEFAULT_CAP)
     accepted = spread_for_cpu(R.accepted_requests(read_table(spark, data_dir, "score_requests")))
     tokens = accepted.select(
-        F.explode(tokens_after_cleaning("tweet", stop_words(spark, data_dir))).alias("token")
+        F.explode_outer(tokens_after_cleaning("tweet", stop_words(spark, data_dir))).alias("token")
     )
-    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = tokens.where(F.col("token").isNotNull()).groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     tail = vocab.where(F.col("token_id") >= F.lit(serving_cap))
     return counts.join(bounded_broadcast(tail), "token").select("token", "token_id", "occurrences")
