@@ -87,7 +87,7 @@ def _split_vector_line(line) -> tuple:
 
 
 def parse_vector_lines(lines: DataFrame, dim: int = 25) -> DataFrame:
-    """Parse ``token v1 ... vd`` lines into token, width, vector and verdict.
+    """Parse ``token v1 ... vd`` lines into token, width, vector and outcome.
 
     Returns every line with ``line_no``, ``token``, ``width`` (number of
     values), ``vector`` (float values, null unless accepted) and ``reason``

@@ -22,7 +22,7 @@ def vocab(spark):
     return load_vocabulary(spark.createDataFrame(lines, "line_no long, line string"))
 
 
-def test_encode_reference_tokens(spark, vocab):
+def test_encode_sample_tokens(spark, vocab):
     tokens = ["(", "abc", ")", "sam", "@", "'", "t", "run", ":", "⚡", "️", "campus"]
     df = spark.createDataFrame([(1, tokens), (2, []), (3, None)], "k long, tokens array<string>")
     out = {r.k: r.ids for r in encode_tokens(df, vocab).collect()}

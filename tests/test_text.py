@@ -38,7 +38,7 @@ def test_clean_null(spark):
     assert one(spark, lambda c: T.clean(c, STOP), None) is None
 
 
-def test_clean_reference_sentence(spark):
+def test_clean_sample_sentence(spark):
     # Empty pieces drop with the empty stop word, so "(abc)" and "random"
     # end up one space apart.
     out = one(spark, lambda c: T.clean(c, STOP), RAW)
