@@ -34,7 +34,7 @@ from chirpflow.operators.encode import (
     vocabulary_dictionary,
 )
 from chirpflow.operators.scoring import embedding_matrix, label_of, restore_nan
-from chirpflow.plans.corpus import stop_words, vocabulary
+from chirpflow.plans.corpus import split_rows, stop_words, vocabulary
 from chirpflow.plans.features import DIM, vectors_by_id
 from chirpflow.session import (
     is_file,
@@ -511,3 +511,36 @@ def vocabulary_cap_loss(
     counts = tokens.where(F.col("token").isNotNull()).groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     tail = vocab.where(F.col("token_id") >= F.lit(serving_cap))
     return counts.join(bounded_broadcast(tail), "token").select("token", "token_id", "occurrences")
+
+
+def vocabulary_drift(spark: SparkSession, data_dir: str, seed: int = 0, k: int = 50) -> DataFrame:
+    """Tokens whose share of occurrences moved most from training to serving.
+
+    Token counts of the train split and of all accepted requests are each
+    combined map-side, joined on the token, and compared as shares of their
+    totals; the ``k`` largest absolute changes (ties by token) are kept with
+    a per-partition top ``k`` before the final merge.
+    """
+    words = stop_words(spark, data_dir)
+
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        return (
+            df.select(F.explode_outer(tokens_after_cleaning("tweet", words)).alias("token"))
+            .where(F.col("token").isNotNull())
+            .groupBy("token")
+            .agg(F.count(F.lit(1)).alias(name))
+        )
+
+    train_rows = spread_for_cpu(split_rows(spark, data_dir, seed)).where(F.col("split") == "train")
+    served_rows = spread_for_cpu(R.accepted_requests(read_table(spark, data_dir, "score_requests")))
+    train = counts(train_rows, "train_occurrences")
+    served = counts(served_rows, "served_occurrences")
+    joined = train.join(served, "token", "full").fillna(0, ["train_occurrences", "served_occurrences"])
+    totals = joined.agg(F.sum("train_occurrences").alias("t"), F.sum("served_occurrences").alias("s")).first()
+    train_total, served_total = max(totals["t"] or 0, 1), max(totals["s"] or 0, 1)
+    shares = joined.select(
+        "token", "train_occurrences", "served_occurrences",
+        (F.col("train_occurrences") / F.lit(train_total)).alias("train_share"),
+        (F.col("served_occurrences") / F.lit(served_total)).alias("served_share"),
+    ).withColumn("share_change", F.col("served_share") - F.col("train_share"))
+    return shares.orderBy(F.abs("share_change").desc(), F.asc("token")).limit(k)

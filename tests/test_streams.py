@@ -120,3 +120,29 @@ def test_lateness_carries_across_micro_batches(spark, small_dir, tmp_path):
     streamed = spark.read.parquet(f"{out}/late").select("request_id", "sent_at", "lag_seconds")
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_vocabulary_drift_matches_direct_shares(spark, small_dir):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from chirpflow.operators.encode import tokens_after_cleaning
+    from chirpflow.plans.corpus import split_rows, stop_words
+    from chirpflow.session import read_table
+
+    words = stop_words(spark, small_dir)
+    train = split_rows(spark, small_dir).where(F.col("split") == "train")
+    served = R.accepted_requests(read_table(spark, small_dir, "score_requests"))
+
+    def counter(df):
+        rows = df.select(tokens_after_cleaning("tweet", words).alias("t")).collect()
+        return Counter(t for r in rows for t in (r.t or []))
+
+    a, b = counter(train), counter(served)
+    ta, tb = sum(a.values()), sum(b.values())
+    change = {t: b[t] / tb - a[t] / ta for t in set(a) | set(b)}
+    want = sorted(change, key=lambda t: (-abs(change[t]), t))[:10]
+    got = S.vocabulary_drift(spark, small_dir, k=10).collect()
+    assert [r.token for r in got] == want
+    assert all(abs(r.share_change - change[r.token]) < 1e-12 for r in got)
