@@ -40,3 +40,18 @@ def test_strict_length_check_names_the_record(spark):
     with pytest.raises(ValueError, match="record 8"):
         check_feature_length(df, n=100, strict=True)
     assert check_feature_length(df.where("line_no = 0"), n=100, strict=True).count() == 0
+
+
+def test_feature_export_round_trip_and_single_train_file(spark, small_dir, tmp_path):
+    import os
+
+    from chirpflow.plans.export import feature_export, labelled_features
+
+    out = str(tmp_path / "features")
+    back = feature_export(spark, small_dir, out_dir=out)
+    train_files = [f for f in os.listdir(f"{out}/split=train") if f.endswith(".json")]
+    assert len(train_files) == 1
+    expected = labelled_features(spark, small_dir)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    lengths = {r[0] for r in back.where("features IS NOT NULL").selectExpr("size(features)").collect()}
+    assert lengths == {100}
