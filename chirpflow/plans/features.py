@@ -152,6 +152,28 @@ def check_feature_lengths(
     return FS.check_feature_length(feature_records(spark, data_dir), n, strict)
 
 
+# Valid feature records per split in SQL: JSON objects whose ids and
+# labels are integers (or null) and whose features are 100 integers.
+SPLIT_STATS_SQL = """
+WITH parsed AS (
+  SELECT shard, CASE WHEN json_valid(line) THEN line END AS j FROM feature_lines
+), typed AS (
+  SELECT shard, j FROM parsed
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND coalesce(json_type(j, '$.sentiment'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
+    AND coalesce(json_type(j, '$.twitterid'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
+    AND json_type(j, '$.features') = 'ARRAY'
+    AND json_array_length(j, '$.features') = 100
+    AND list_bool_and(list_transform(json_extract(j, '$.features[*]'),
+          lambda e: json_type(e) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(e AS INTEGER) IS NOT NULL))
+)
+SELECT split_part(shard, '/', 1) AS split, count(*) AS rows,
+       ceil(count(*) / 1000)::BIGINT AS batches_reported,
+       floor(count(*) / 1000)::BIGINT AS full_batches
+FROM typed GROUP BY 1
+"""
+
+
 def split_stats(spark: SparkSession, data_dir: str, batch_size: int = 1000) -> DataFrame:
     return split_counts(valid_feature_records(spark, data_dir), batch_size)
 

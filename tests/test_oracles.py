@@ -17,6 +17,7 @@ CASES = [
     ("load_word_vectors", features.load_word_vectors_job, features.LOAD_WORD_VECTORS_SQL),
     ("index_word_vectors", features.index_word_vectors_job, features.INDEX_WORD_VECTORS_SQL),
     ("vector_stats", features.vector_stats_job, features.VECTOR_STATS_SQL),
+    ("split_stats", features.split_stats, features.SPLIT_STATS_SQL),
     ("late_request_report", streams.late_request_report, streams.LATE_REQUEST_REPORT_SQL),
 ]
 
@@ -41,7 +42,8 @@ def test_job_matches_sql(spark, data_root, folder, name, job, sql):
     data_dir = os.path.join(data_root, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in ("tweet_corpus", "vocab_lines", "stop_lines", "score_requests", "vector_lines"):
+    for table in ("tweet_corpus", "vocab_lines", "stop_lines", "score_requests", "vector_lines",
+                  "feature_lines"):
         path = os.path.join(data_dir, f"{table}.parquet")
         con.execute(
             f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')"
