@@ -146,6 +146,28 @@ def rejected_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
+# Accepted records whose features are missing or not 100 long, in SQL.
+CHECK_FEATURE_LENGTHS_SQL = """
+WITH parsed AS (
+  SELECT shard, line_no, CASE WHEN json_valid(line) THEN line END AS j FROM feature_lines
+), accepted AS (
+  SELECT shard, line_no, j FROM parsed
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND coalesce(json_type(j, '$.sentiment'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
+    AND coalesce(json_type(j, '$.twitterid'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
+    AND coalesce(json_type(j, '$.features'), 'NULL') IN ('ARRAY', 'NULL')
+    AND coalesce(list_bool_and(list_transform(json_extract(j, '$.features[*]'),
+          lambda e: json_type(e) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(e AS INTEGER) IS NOT NULL)), true)
+)
+SELECT shard, line_no, TRY_CAST(json_extract_string(j, '$.twitterid') AS BIGINT) AS twitterid,
+       CASE WHEN json_type(j, '$.features') = 'ARRAY'
+            THEN json_array_length(j, '$.features')::INTEGER END AS n_features
+FROM accepted
+WHERE json_type(j, '$.features') IS DISTINCT FROM 'ARRAY'
+   OR json_array_length(j, '$.features') <> 100
+"""
+
+
 def check_feature_lengths(
     spark: SparkSession, data_dir: str, n: int = LENGTH, strict: bool = False
 ) -> DataFrame:

@@ -18,6 +18,7 @@ CASES = [
     ("index_word_vectors", features.index_word_vectors_job, features.INDEX_WORD_VECTORS_SQL),
     ("vector_stats", features.vector_stats_job, features.VECTOR_STATS_SQL),
     ("split_stats", features.split_stats, features.SPLIT_STATS_SQL),
+    ("check_feature_lengths", features.check_feature_lengths, features.CHECK_FEATURE_LENGTHS_SQL),
     ("late_request_report", streams.late_request_report, streams.LATE_REQUEST_REPORT_SQL),
 ]
 
@@ -36,7 +37,7 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, data_root, folder, name, job, sql):
     data_dir = os.path.join(data_root, folder)
