@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.llm.storage import written
@@ -132,6 +132,17 @@ def _covered(spans: str) -> str:
     return f"aggregate(array_sort({spans}), {start}, (acc, s) -> {step}, acc -> acc.words)"
 
 
+def text_key(text: str | Column) -> Column:
+    """Hash that stands for a whole text."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that share no window of words with the benchmark, rows unchanged."""
+    found = benchmark_hits(documents, benchmark).where("n_hit > 0").select(F.col("text_key").alias("_found")).distinct()
+    return documents.join(written(found, "contaminated-texts"), text_key(documents["text"]) == F.col("_found"), "left_anti")
+
+
 def benchmark_hits(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -142,7 +153,8 @@ def benchmark_hits(
     """Per document row: its words, the words inside benchmark windows, and the items.
 
     Takes ``doc_id, text`` and ``item_id, text``; other columns are ignored.
-    Returns doc_id, n_words, n_hit and items (sorted item ids as strings).
+    Returns doc_id, text_key, n_words, n_hit and items (sorted item ids as
+    strings).
     Null and empty texts have no words and never match; repeated documents
     each get a row; repeated items count once; an empty benchmark hits
     nothing.
@@ -156,7 +168,10 @@ def benchmark_hits(
         "benchmark-windows",
     )
     rows = documents.select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text")
+        "doc_id",
+        F.monotonically_increasing_id().alias("row"),
+        text_key("text").alias("text_key"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
     scanned = written(_with_windows(rows, lengths, window, kgram, _filter_bits(known, filter_bits)), "document-windows")
     hits = (
@@ -172,7 +187,7 @@ def benchmark_hits(
     )
     return scanned.join(hits, "row", "left").select(
         "doc_id",
-        "row",
+        "text_key",
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

@@ -228,6 +228,16 @@ def near_duplicates(
     return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep the document with the smallest id of each near-duplicate group, rows unchanged.
+
+    Repeated rows count once.  Rows without an id have no name to be dropped
+    by and stay.
+    """
+    copies = near_duplicates(documents, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id")
+    return documents.join(written(copies, "near-copies"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+
+
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hex and the group of near copies that it belongs to."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
