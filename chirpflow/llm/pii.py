@@ -92,6 +92,9 @@ def _describe(tokens: list[str], i: int, j: int) -> list[float] | None:
     at = span.count("@") + sum(w in _AT_WORDS for w in words) * any(t in "([" for t in span)
     if not at and (words or not numbers):
         return None
+    sign = next((k for k, t in enumerate(span) if t == "@" or t.lower() in _AT_WORDS), 0)
+    if at and not any(t == "." or t.lower() in _DOT_WORDS for t in span[sign:]):
+        return None
     n = sum(map(len, numbers))
     dots = span.count(".") + sum(w in _DOT_WORDS for w in words)
     blanks = sum(t.isspace() for t in span)
