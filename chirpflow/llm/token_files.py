@@ -37,12 +37,17 @@ _ENTRY = np.dtype([("stored", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 _WITH_CHECKS = 0x80
 
 
+#: White space other than the space and the line feed.
+_RARE_SPACE = re.compile(r"[\t\v\f\r\x1c-\x1f\x85\xa0  -     　]")
+
+
 class WordEncoder:
     """Token ids of whole texts, remembering the words it has seen.
 
     A space between two visible characters always starts a new word of a
     byte-level tokenizer, so the ids of a text are those of its parts cut at
-    such spaces.  Only new parts go through the tokenizer.
+    such spaces, and only new words go through the tokenizer.  A text with
+    other white space beside a space goes through it whole.
     """
 
     _WORDS_PER_CALL = 50
@@ -60,30 +65,41 @@ class WordEncoder:
         for token, number in self._tokenizer.get_vocab().items():
             self._opens[number] = token[0] == "Ġ"
         self._known: dict[str, bytes] = {}
+        self._heads: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype=self.dtype) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, parts: set[str]) -> None:
-        plain = [p for p in parts if re.fullmatch(r" \S+", p)]
-        other = list(parts.difference(plain))
-        for part, ids in zip(other, self._ids(other)):
-            self._known[part] = ids.tobytes()
-        groups = [plain[i : i + self._WORDS_PER_CALL] for i in range(0, len(plain), self._WORDS_PER_CALL)]
-        for group, ids in zip(groups, self._ids(["".join(g) for g in groups])):
-            data, edges = ids.tobytes(), np.flatnonzero(self._opens[ids]) * ids.itemsize
-            for part, a, b in zip(group, edges.tolist(), [*edges[1:].tolist(), len(data)]):
-                self._known[part] = data[a:b]
+    def _learn(self, words: list[str]) -> None:
+        """Ids of words that follow a space; many go through the tokenizer at once."""
+        groups = [words[i : i + self._WORDS_PER_CALL] for i in range(0, len(words), self._WORDS_PER_CALL)]
+        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups])):
+            data, edges = ids.tobytes(), (np.flatnonzero(self._opens[ids]) * ids.itemsize).tolist()
+            self._known.update(zip(group, [data[a:b] for a, b in zip(edges, [*edges[1:], len(data)])]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as unsigned little-endian numbers of ``dtype``."""
         if len(self._known) > self._REMEMBERED:
             self._known.clear()
-        cut = [re.sub(r"(?<=\S) (?=\S)", "\0 ", t).split("\0") if "\0" not in t else [t] for t in texts]
-        new = {p for parts in cut for p in parts if p not in self._known}
+            self._heads.clear()
+        known, cut = self._known, {}
+        for number, text in enumerate(texts):
+            parts = text.split(" ")
+            if "" in parts or " \n" in text or "\n " in text or _RARE_SPACE.search(text):
+                cut[number] = None
+            else:
+                cut[number] = parts
+        new = {p for parts in cut.values() if parts for p in parts[1:] if p not in known}
         if new:
-            self._learn(new)
-        return [b"".join([self._known[p] for p in parts]) for parts in cut]
+            self._learn(list(new))
+        heads = list({parts[0] for parts in cut.values() if parts}.difference(self._heads))
+        self._heads.update(zip(heads, [ids.tobytes() for ids in self._ids(heads)]))
+        whole = [number for number, parts in cut.items() if parts is None]
+        out = dict(zip(whole, [ids.tobytes() for ids in self._ids([texts[n] for n in whole])]))
+        return [
+            out[number] if parts is None else self._heads[parts[0]] + b"".join([known[p] for p in parts[1:]])
+            for number, parts in cut.items()
+        ]
 
 
 class FrameWriter:
