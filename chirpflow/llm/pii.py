@@ -318,7 +318,7 @@ def training_examples(texts: list[str], places: int = TRAINING_PLACES, seed: int
 
 
 def learn(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> np.ndarray:
-    """Fit the model on at most ``max_documents`` texts, which may repeat.
+    """Fit the model on at most ``max_documents`` texts.
 
     Without any certain span in them the model adds nothing.
     """
@@ -333,11 +333,13 @@ def learn(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> np.n
             out.append([text[max(a - 100, 0) : b + 100] for _, a, b in spans] or [text[max(hint.start() - 100, 0) : hint.end() + 100]])
         return pa.array(out, pa.list_(pa.string()))
 
+    hinted = documents.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("order"))
+    last = [r["order"] for r in hinted.select("order").orderBy("order").limit(max_documents).collect()][-1:]
     rows = (
-        documents.where(F.col("text").rlike("[0-9@]"))
-        .select(F.xxhash64("text").alias("order"), stretches("text").alias("parts"))
-        .orderBy("order", "parts")
-        .limit(max_documents)
+        hinted.where(F.col("order") <= (last[0] if last else 0))
+        .dropDuplicates(["order"])
+        .select("order", stretches("text").alias("parts"))
+        .orderBy("order")
         .collect()
     )
     return fit(training_examples([p for r in rows for p in r["parts"]]))

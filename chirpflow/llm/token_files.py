@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 import uuid
 import zlib
@@ -38,7 +39,7 @@ _WITH_CHECKS = 0x80
 
 
 #: White space other than the space and the line feed.
-_RARE_SPACE = re.compile(r"[\t\v\f\r\x1c-\x1f\x85\xa0  -     　]")
+_RARE_SPACE = re.compile(r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class WordEncoder:
@@ -90,10 +91,14 @@ class WordEncoder:
             else:
                 cut[number] = parts
         new = {p for parts in cut.values() if parts for p in parts[1:] if p not in known}
-        if new:
-            self._learn(list(new))
-        heads = list({parts[0] for parts in cut.values() if parts}.difference(self._heads))
+        # Marks after a letter or digit are always tokens of their own.
+        marked = [(p, core) for p in new if (core := p.rstrip(string.punctuation)) != p and core[-1:].isalnum()]
+        new.difference_update(p for p, _ in marked)
+        self._learn([*new.union(core for _, core in marked if core not in known)])
+        heads = {parts[0] for parts in cut.values() if parts}.union(p[len(core) :] for p, core in marked)
+        heads = list(heads.difference(self._heads))
         self._heads.update(zip(heads, [ids.tobytes() for ids in self._ids(heads)]))
+        known.update((p, known[core] + self._heads[p[len(core) :]]) for p, core in marked)
         whole = [number for number, parts in cut.items() if parts is None]
         out = dict(zip(whole, [ids.tobytes() for ids in self._ids([texts[n] for n in whole])]))
         return [
