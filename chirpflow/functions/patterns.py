@@ -82,14 +82,16 @@ _FLAT_PARENS = f"\\({NOT_SPACE}+?\\)"
 _URL_END = f"[^{SPACE_BODY}`!()\\[\\]{{}};:'\".,<>?«»“”‘’]"
 
 # Token classes, tried in this order at each position; the first class that
-# matches wins.
+# matches wins.  The regular expression engine nests a call for every pass of
+# a group of varying length, so such groups are bounded (a link has at most
+# 200 bracketed parts) or take one character at a time.
 URL = (
     r"(?:https?:(?:/{1,3}|[a-z0-9%])|[a-z0-9.\-]+[.][a-z]{2,13}/)"
-    f"(?:{_NOT_SPACE_OR_BRACKET}+|{_NESTED_PARENS}|{_FLAT_PARENS})+"
+    f"(?:{_NOT_SPACE_OR_BRACKET}+|{_NESTED_PARENS}|{_FLAT_PARENS}){{1,200}}"
     f"(?:{_NESTED_PARENS}|{_FLAT_PARENS}|{_URL_END})"
 )
 BARE_DOMAIN = (
-    r"(?<!@)[a-z0-9]+(?:[.\-][a-z0-9]+)*[.][a-z]{2,13}"
+    r"(?<!@)[a-z0-9](?:(?![.\-]{2})[a-z0-9.\-])*[.][a-z]{2,13}"
     f"(?!{WORD})/?(?!@)"
 )
 PHONE = (

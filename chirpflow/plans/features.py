@@ -27,7 +27,7 @@ from chirpflow.operators.ranking import with_global_rank
 from chirpflow.operators.scoring import embedding_matrix, score_with_vectors, vectors_fit_broadcast
 from chirpflow.session import read_table, ship_package, spread_for_cpu
 from chirpflow.sources import features as FS
-from chirpflow.sources.lines import load_stop_words, load_vocabulary, load_word_vectors
+from chirpflow.sources.lines import special_ids, load_stop_words, load_vocabulary, load_word_vectors
 from chirpflow.sources.weights import load_weights
 
 DIM = 25
@@ -71,7 +71,9 @@ SELECT DISTINCT {_TRIM_SQL} AS word FROM stop_lines
 
 
 def load_vocabulary_job(spark: SparkSession, data_dir: str, cap: int = 2_000_000) -> DataFrame:
-    return load_vocabulary(read_table(spark, data_dir, "vocab_lines"), cap)
+    vocab = load_vocabulary(read_table(spark, data_dir, "vocab_lines"), cap)
+    special_ids(vocab)
+    return vocab
 
 
 def load_stop_words_job(spark: SparkSession, data_dir: str) -> DataFrame:

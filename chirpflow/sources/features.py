@@ -29,7 +29,11 @@ def parse_feature_lines(lines: DataFrame) -> DataFrame:
     rec = lines.select(
         "shard", "line_no", "line", F.inline(F.array(F.struct(parsed.alias("r"))))
     )
-    is_object = F.trim(F.col("line")).startswith("{")
+    # Read as the only item of a list, a line with anything after its object fails.
+    listed = "try_parse_json(concat('[', line, ']'))"
+    is_object = F.expr(f"coalesce(schema_of_variant({listed}) like 'ARRAY<OBJECT%', false)") & F.expr(
+        f"variant_get({listed}, '$[1]') is null"
+    )
     ok = F.col("r").isNotNull() & F.col("r._corrupt").isNull() & is_object
     return rec.select(
         "shard",

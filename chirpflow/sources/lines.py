@@ -104,7 +104,9 @@ def parse_vector_lines(lines: DataFrame, dim: int = 25) -> DataFrame:
         F.when(F.col("width") != dim, F.lit("wrong_width"))
         .when(~all_numbers, F.lit("bad_number"))
     )
-    vector = F.transform("_values", lambda v: v.try_cast("float"))
+    # The cast knows "nan" only without a sign.
+    unsigned = lambda v: F.regexp_replace(v, "(?i)^[+-]nan$", "nan")
+    vector = F.transform("_values", lambda v: unsigned(v).try_cast("float"))
     return (
         parsed.withColumn("reason", reason)
         .withColumn("vector", F.when(F.col("reason").isNull(), vector))

@@ -22,7 +22,12 @@ def _with_parsed(requests: DataFrame) -> DataFrame:
     A one-element inline keeps later filters above the parse, so each body
     is parsed once however many columns read it.
     """
-    parsed = F.struct(F.try_parse_json(F.col("body")).alias("_v"))
+    # Read as the only item of a list, a body with anything after its value fails.
+    only_item = F.expr(
+        "transform(array(try_parse_json(concat('[', body, ']'))), "
+        "v -> if(variant_get(v, '$[1]') is null, variant_get(v, '$[0]'), null))[0]"
+    )
+    parsed = F.struct(only_item.alias("_v"))
     return requests.select("*", F.inline(F.array(parsed)))
 
 

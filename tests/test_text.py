@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chirpflow.functions.patterns import TOKEN
 from chirpflow.functions import text as T
 
 # A small stand-in stop list: the empty string, some English stop words.
@@ -127,3 +128,10 @@ def test_pad(spark):
     df = spark.createDataFrame([(ids,)], "t array<int>")
     assert df.select(T.pad("t", 2).alias("o")).first().o == [19, 1]
     assert df.select(T.pad(F.slice("t", 1, 6), 10).alias("o")).first().o == ids[:6] + [0] * 4
+
+
+def test_long_repeats_do_not_exhaust_the_stack(spark):
+    """Made-up texts whose repeated parts once nested a call each."""
+    rows = [("ha-" * 13_000,), ("http://a" + "(b)" * 2_000,)]
+    tokens = F.regexp_extract_all("tweet", F.lit(TOKEN), F.lit(0))
+    assert spark.createDataFrame(rows, "tweet string").where(F.size(tokens) > 0).count() == 2
