@@ -52,13 +52,10 @@ SYMBOL_RUN = r"([^a-zA-Z0-9])\1{3,}"
 # more times becomes three copies.  (?d) limits '.' to "not newline".
 CHARACTER_RUN = r"(?d)(.)\1{2,}"
 
-# Optional handle removal: '@' plus up to 20 ASCII word characters, not
-# preceded by a word character or one of !@#$%&*, and not running into
-# another '@'.
-HANDLE = (
-    r"(?<![A-Za-z0-9_!@#$%&*])@"
-    r"(?:[A-Za-z0-9_]{20}(?!@)|[A-Za-z0-9_]{1,19}(?![A-Za-z0-9_]*@))"
-)
+# Optional handle removal: '@' and the 1 to 20 name characters after it, unless
+# a name character or one of !@#$%&* stands before or another '@' behind.
+_NAME_BODY = "A-Za-z0-9_"
+HANDLE = f"(?<![{_NAME_BODY}!@#$%&*])@[{_NAME_BODY}]{{1,20}}+(?!@)"
 
 # Emoticons: optional hat, eyes, optional nose, mouth; the same mirrored;
 # or a heart.
@@ -73,39 +70,63 @@ EMOTICON_BODY = (
 EMOTICON_ANYWHERE = f"(?iu)(?:{EMOTICON_BODY})"
 EMOTICON_WHOLE = f"(?iu)^(?:{EMOTICON_BODY})$"
 
-_NOT_SPACE_OR_BRACKET = f"[^{SPACE_BODY}()<>{{}}\\[\\]]"
-_NOT_SPACE_OR_PAREN = f"[^{SPACE_BODY}()]"
-_NESTED_PARENS = (
-    f"\\({_NOT_SPACE_OR_PAREN}*?\\({_NOT_SPACE_OR_PAREN}+\\){_NOT_SPACE_OR_PAREN}*?\\)"
-)
-_FLAT_PARENS = f"\\({NOT_SPACE}+?\\)"
-_URL_END = f"[^{SPACE_BODY}`!()\\[\\]{{}};:'\".,<>?«»“”‘’]"
-
 # Token classes, tried in this order at each position; the first class that
-# matches wins.  The regular expression engine nests a call for every pass of
-# a group of varying length, so such groups are bounded (a link has at most
-# 200 bracketed parts) or take one character at a time.
-URL = (
-    r"(?:https?:(?:/{1,3}|[a-z0-9%])|[a-z0-9.\-]+[.][a-z]{2,13}/)"
-    f"(?:{_NOT_SPACE_OR_BRACKET}+|{_NESTED_PARENS}|{_FLAT_PARENS}){{1,200}}"
-    f"(?:{_NESTED_PARENS}|{_FLAT_PARENS}|{_URL_END})"
+# matches wins.  Repeats are possessive ("++", "*+") wherever what follows cannot
+# use a character given back: the engine then loops over them, whereas other
+# repeated groups nest one call per pass and overflow the stack on long texts.
+
+
+def _first_try(run_character: str) -> str:
+    """Skip a class inside a long run of its characters.
+
+    A class that needs something at the end of a run fails at every token of
+    the run if it fails at one.  Trying only the first 64 positions keeps the
+    time linear.
+    """
+    return f"(?<!{run_character}{{64}})"
+
+
+# A link is a start and then body parts: single characters and bracketed parts
+# (which may hold one bracketed part).  Quotes and sentence marks are only taken
+# along when a closing part follows them, so a link never ends on one.
+_HOST_CHARACTER = r"[a-z0-9.\-]"
+_SUFFIX = r"\.[a-z]{2,13}+"
+_BRACKETS = r"()<>{}\[\]"
+_MARKS = "`!;:'\".,?«»“”‘’"
+_IN_PARENS = f"[^{SPACE_BODY}()]"
+_BRACKETED = (
+    f"\\((?:{_IN_PARENS}*+\\({_IN_PARENS}++\\){_IN_PARENS}*+|{NOT_SPACE}[^{SPACE_BODY})]*+)\\)"
 )
+_LINK_START = f"https?:(?:/{{1,3}}|[a-z0-9%])|{_first_try(_HOST_CHARACTER)}{_HOST_CHARACTER}+{_SUFFIX}/"
+_LINK_PART = f"(?:[^{SPACE_BODY}{_BRACKETS}]|{_BRACKETED})"
+_CLOSING_PART = f"(?:[{_MARKS}]*+(?:[^{SPACE_BODY}{_BRACKETS}{_MARKS}]|{_BRACKETED}))"
+URL = f"(?:{_LINK_START}){_LINK_PART}{_CLOSING_PART}++"
+
+# A domain is a chain of labels that ends with its last label fit for a suffix.
+_DOMAIN_SUFFIX = f"{_SUFFIX}(?![{WORD_BODY}@])"
+_INNER_LABEL = f"(?:(?!{_DOMAIN_SUFFIX})[.\\-][a-z0-9]++)"
+_CHAIN_CHARACTER = f"(?:(?![.\\-]{{2}}){_HOST_CHARACTER})"
 BARE_DOMAIN = (
-    r"(?<!@)[a-z0-9](?:(?![.\-]{2})[a-z0-9.\-])*[.][a-z]{2,13}"
-    f"(?!{WORD})/?(?!@)"
+    f"(?<!@){_first_try(_CHAIN_CHARACTER)}[a-z0-9]++"
+    f"(?:{_INNER_LABEL}*+{_DOMAIN_SUFFIX})++(?:/(?!@))?+"
 )
-PHONE = (
-    r"(?:\+?[01][ *\-.)]*)?"
-    f"(?:\\(?{DIGIT}{{3}}[ *\\-.)]*)?"
-    f"{DIGIT}{{3}}[ *\\-.)]*{DIGIT}{{4}}"
-)
-MARKUP_TAG = f"<[^>{SPACE_BODY}]+>"
+
+# Seven digits, before them perhaps an area code, before that perhaps a country
+# digit; any number of separators between the groups.
+_SEPARATORS = r"[ *\-.)]*+"
+_THREE_DIGITS = f"{DIGIT}{{3}}{_SEPARATORS}"
+PHONE = f"(?:\\+?[01]{_SEPARATORS})?(?:\\(?{_THREE_DIGITS})?{_THREE_DIGITS}{DIGIT}{{4}}"
+
+# The cheap look ahead for a '>' spares texts full of '<' a scan for each.
+MARKUP_TAG = f"(?-i:<(?=[^>]*+>)[^>{SPACE_BODY}]++>)"
 ARROW = r"-+>|<-+"
 MENTION = f"@{WORD}+"
-HASHTAG = f"#+{WORD}+[{WORD_BODY}'\\-]*{WORD}+"
+HASHTAG = f"#++{WORD}[{WORD_BODY}'\\-]*{WORD}"
+_MAIL_CHARACTER = f"[{WORD_BODY}.+\\-]"
+_MAIL_LABEL = f"[{WORD_BODY}\\-]"
 EMAIL = (
-    f"[{WORD_BODY}.+\\-]+@[{WORD_BODY}\\-]+\\."
-    f"(?=[{WORD_BODY}\\-]\\.?[{WORD_BODY}\\-])[{WORD_BODY}\\-]+(?:\\.[{WORD_BODY}\\-]+)*"
+    f"{_first_try(_MAIL_CHARACTER)}{_MAIL_CHARACTER}++@{_MAIL_LABEL}++\\."
+    f"(?={_MAIL_LABEL}\\.?{_MAIL_LABEL}){_MAIL_LABEL}++(?:\\.{_MAIL_LABEL}++)*+"
 )
 LONG_WORD = f"[{LETTER_BODY}][{LETTER_BODY}'\\-_]+[{LETTER_BODY}]"
 COMPOUND_NUMBER = f"[+\\-]?{DIGIT}+[,/.:\\-]{DIGIT}+[+\\-]?"

@@ -1,17 +1,18 @@
 """Token lists to vocabulary ids, and raw tweets to fixed-length features.
 
-Encoding is a lookup join: token lists are exploded with their positions,
-joined to the vocabulary (broadcast when its measured size allows it,
-otherwise a shuffle join), and gathered back per row in position order.
-Each row carries a generated row id, and all of a row's tokens come from
-the same map task, so the regrouping combines fully on the map side and
-the shuffle moves one record per row.
+Encoding needs only its own row, so a vocabulary that fits in memory is
+broadcast as a dictionary and looked up in Arrow batches, without a shuffle.
+A larger one is joined: token lists are exploded with their positions, joined
+to the vocabulary, and gathered back per row in position order.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from chirpflow.functions import text as T
 from chirpflow.sources.lines import special_ids
@@ -22,18 +23,29 @@ BROADCAST_LIMIT_BYTES = 512 << 20
 def bounded_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast when its measured size is within the limit.
 
-    The size is measured (rows and string bytes), not guessed; above the
-    limit the frame is returned as is and Spark picks a shuffle join.
+    The size is measured (rows, string bytes and array items), not guessed;
+    above the limit the frame is returned as is and Spark picks a shuffle join.
     """
-    sizes = [
-        F.sum(F.octet_length(F.col(f.name))) if f.dataType.simpleString() == "string"
-        else F.sum(F.lit(8)) for f in df.schema.fields
-    ]
-    row = df.select(F.count(F.lit(1)).alias("n"), *[s.alias(f"s{i}") for i, s in enumerate(sizes)]).first()
-    total = sum(v or 0 for v in row[1:]) + 32 * (row["n"] or 0)
+    sizes = [F.coalesce(F.sum(_value_bytes(f)), F.lit(0)) for f in df.schema.fields]
+    total = df.select(sum(sizes, F.count(F.lit(1)) * 32)).first()[0]
     return F.broadcast(df) if total <= limit_bytes else df
 
 
+def _value_bytes(field):
+    """Bytes of one value: strings by length, arrays by items, others 8."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, StringType):
+        return F.octet_length(value)
+    if isinstance(field.dataType, ArrayType):
+        if isinstance(field.dataType.elementType, StringType):
+            return F.octet_length(F.array_join(value, "", "")) + 16 * F.size(value)
+        return 8 * F.size(value)
+    return F.lit(8)
+
+
+MAX_DICTIONARY_TOKENS = 5_000_000
+
+
 def encode_tokens(
     df: DataFrame,
     vocab: DataFrame,
@@ -41,15 +53,21 @@ def encode_tokens(
     ids_col: str = "ids",
     unknown_id: int | None = None,
     max_tokens: int | None = None,
+    max_dictionary: int = MAX_DICTIONARY_TOKENS,
 ) -> DataFrame:
     """Replace ``tokens_col`` by ``ids_col``: exact, case-sensitive lookups.
 
     Unknown tokens get the id of ``<unknown>``; order and repeats are kept.
     Null token lists give null, empty ones an empty list.  With
-    ``max_tokens`` only the first that many tokens are encoded.
+    ``max_tokens`` only the first that many tokens are encoded.  A vocabulary
+    of more than ``max_dictionary`` tokens is joined, with the same result.
     """
     if unknown_id is None:
         _, unknown_id = special_ids(vocab)
+    if vocab.count() <= max_dictionary:
+        tokens = F.col(tokens_col) if max_tokens is None else F.slice(tokens_col, 1, max_tokens)
+        ids = dictionary_lookup(df.sparkSession, vocabulary_dictionary(vocab), unknown_id)
+        return df.withColumn(ids_col, ids(tokens)).drop(tokens_col)
     lookup = bounded_broadcast(vocab.select("token", "token_id"))
     others = [c for c in df.columns if c != tokens_col]
     tokens = F.col(tokens_col)
@@ -104,15 +122,30 @@ def tokens_after_cleaning(text_col: str, stop_words: list[str]):
     return T.tokenize(T.clean(F.col(text_col), stop_words))
 
 
-MAX_DICTIONARY_TOKENS = 5_000_000
+def dictionary_lookup(spark, dictionary: dict[str, int], unknown_id: int):
+    """Function of a column of token lists that gives their id lists.
+
+    Each Arrow batch looks its distinct tokens up once.
+    """
+    shared = spark.sparkContext.broadcast(dictionary)
+
+    @F.arrow_udf("array<int>")
+    def ids(tokens: pa.Array) -> pa.Array:
+        table = shared.value
+        distinct = tokens.flatten().dictionary_encode(null_encoding="encode")
+        found = np.array([table.get(t, unknown_id) for t in distinct.dictionary.to_pylist()], np.int32)
+        values = found[distinct.indices.to_numpy(zero_copy_only=False)]
+        ends = np.cumsum(tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32()), mask=tokens.is_null())
+
+    return ids
 
 
 def vocabulary_dictionary(vocab: DataFrame) -> dict[str, int]:
-    """The vocabulary as a Python dict, for row-local encoding in streams.
+    """The vocabulary as a Python dict, for row-local encoding.
 
-    Streams cannot regroup exploded tokens without a watermark, so their
-    encoding looks tokens up in a broadcast dict instead.  The vocabulary is
-    capped by its line count; the bound is checked before collecting.
+    The number of tokens is checked before collecting.
     """
     n = vocab.count()
     if n > MAX_DICTIONARY_TOKENS:

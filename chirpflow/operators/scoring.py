@@ -17,45 +17,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from chirpflow.operators.vectors import embed_features
-from chirpflow.session import ship_package, spread_for_cpu
+from chirpflow.session import shared_dir, ship_package, spread_for_cpu
 from chirpflow.training import networks as N
 
 VECTOR_BROADCAST_LIMIT = 1 << 30
-MAX_VECTOR_ROWS = 50_000_000
 
 
 def embedding_matrix(vectors_by_id: DataFrame, dim: int) -> np.ndarray:
     """Dense ``(max id + 1, dim)`` table from ``(token_id, vector)`` rows.
 
-    Ids without a row get zeros.  The row count is checked first.
+    Ids without a row get zeros.  The rows arrive as Arrow columns, so they
+    take about twice the size of the table.
     """
-    n = vectors_by_id.count()
-    if n > MAX_VECTOR_ROWS:
-        raise ValueError(f"{n} vector rows exceed the in-memory bound")
-    rows = vectors_by_id.select("token_id", "vector").collect()
-    size = max((r.token_id for r in rows), default=-1) + 1
-    table = np.zeros((size, dim), np.float32)
-    for r in rows:
-        if r.vector is not None and r.token_id >= 0:
-            table[r.token_id] = np.asarray(r.vector, np.float32)
+    rows = vectors_by_id.where("token_id >= 0 and vector is not null").select("token_id", "vector").toArrow()
+    ids = rows.column("token_id").to_numpy()
+    table = np.zeros((int(ids.max()) + 1 if len(ids) else 0, dim), np.float32)
+    start = 0
+    for chunk in rows.column("vector").chunks:
+        values = chunk.flatten().to_numpy(zero_copy_only=False)
+        table[ids[start : start + len(chunk)]] = values.reshape(len(chunk), dim)
+        start += len(chunk)
     return table
 
 
-def vectors_fit_broadcast(vectors_by_id: DataFrame, dim: int) -> bool:
+def vectors_fit_broadcast(vectors_by_id: DataFrame, dim: int, limit: int = VECTOR_BROADCAST_LIMIT) -> bool:
+    """Whether the table of all ids takes at most ``limit`` bytes as doubles."""
     row = vectors_by_id.agg(F.count(F.lit(1)).alias("n"), F.max("token_id").alias("m")).first()
-    rows = max(row["n"] or 0, (row["m"] or -1) + 1)
-    return rows * dim * 8 <= VECTOR_BROADCAST_LIMIT
+    rows = max(row["n"] or 0, -1 if row["m"] is None else row["m"] + 1)
+    return rows * dim * 8 <= limit
 
 
 def attach_vectors(
-    records: DataFrame, vectors_by_id: DataFrame, dim: int, keys, features_col="features"
+    records: DataFrame, vectors_by_id: DataFrame, dim: int, features_col: str = "features"
 ) -> DataFrame:
-    """Records with ``_vectors``: each id's vector in position order (join path)."""
-    emb = embed_features(records, vectors_by_id, dim, tuple(keys), features_col)
-    gathered = emb.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("pos", "vector"))).alias("_pv")
+    """Records with ``_vectors``: each id's vector in position order, by a join.
+
+    Rows are numbered and checkpointed first, so that both sides of the join
+    agree on the numbers also when a task runs again.
+    """
+    shared_dir(records.sparkSession)
+    numbered = records.withColumn("_record", F.monotonically_increasing_id()).checkpoint()
+    gathered = (
+        embed_features(numbered, vectors_by_id, dim, ("_record",), features_col)
+        .groupBy("_record")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "vector"))).alias("_pv"))
+        .select("_record", F.col("_pv.vector").alias("_vectors"))
     )
-    return records.join(gathered.select(*keys, F.col("_pv.vector").alias("_vectors")), list(keys))
+    return numbered.join(gathered, "_record", "left").drop("_record")
 
 
 def _forward_from_vectors(kind, params, x, widths):
@@ -120,17 +128,17 @@ def score_with_vectors(
     params: dict[str, np.ndarray],
     vectors_by_id: DataFrame,
     dim: int,
-    keys,
     features_col: str = "features",
     out_col: str = "probability",
     widths: dict | None = None,
+    broadcast_limit: int = VECTOR_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Score with a vector table given as rows, broadcast or joined by size."""
     params = {k: v for k, v in params.items() if k != "embedding"}
-    if vectors_fit_broadcast(vectors_by_id, dim):
+    if vectors_fit_broadcast(vectors_by_id, dim, broadcast_limit):
         params["embedding"] = embedding_matrix(vectors_by_id, dim)
         return score_records(df, kind, params, features_col, out_col, widths)
-    with_vectors = attach_vectors(df, vectors_by_id, dim, keys, features_col)
+    with_vectors = attach_vectors(df, vectors_by_id, dim, features_col)
     scored = score_records(with_vectors, kind, params, features_col, out_col, widths, "_vectors")
     return scored.drop("_vectors")
 

@@ -253,21 +253,25 @@ def token_count_quantiles(
     return row.select(F.inline(exact))
 
 
-def approx_top_tokens(spark: SparkSession, data_dir: str, share: float = 0.004) -> DataFrame:
-    """Tokens holding more than ``share`` of all occurrences, with counts.
+def approx_top_tokens(
+    spark: SparkSession, data_dir: str, share: float = 0.004, tracked: int = 100_000
+) -> DataFrame:
+    """Tokens holding more than ``share`` of all occurrences, with estimated counts.
 
-    Counts are combined on the map side, so the shuffle carries at most one
-    row per token and task; the total is one number read from the counts.
+    One pass: a frequent-items sketch that tracks ``tracked`` tokens per task
+    and the total come from the same aggregate.  At most ``1 / share`` tokens
+    can qualify, so the sketch is asked for that many.
     """
-    tokens = corpus_tokens(spark, data_dir)
-    counts = (
-        tokens.select(F.explode_outer("tokens").alias("token"))
-        .where(F.col("token").isNotNull())
-        .groupBy("token")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+    tokens = corpus_tokens(spark, data_dir).select(F.explode("tokens").alias("token"))
+    row = tokens.where(F.col("token").isNotNull()).agg(
+        F.expr(f"approx_top_k(token, {int(1 / share) + 1}, {tracked})").alias("top"),
+        F.count(F.lit(1)).alias("total"),
+    )
+    return (
+        row.select("total", F.inline("top"))
+        .where(F.col("count") > F.col("total") * share)
+        .select(F.col("item").alias("token"), F.col("count").alias("occurrences"))
     )
-    total = counts.agg(F.sum("occurrences")).first()[0] or 0
-    return counts.where(F.col("occurrences") > F.lit(total * share)).select("token", "occurrences")
 
 
 # --- corpus reports ---------------------------------------------------------

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -23,8 +23,13 @@ from pyspark.sql.types import (
 from chirpflow.operators import vectors as V
 from chirpflow.operators.batches import assign_batches, epoch_order, split_counts
 from chirpflow.operators.metrics import error_summary, log_loss_and_accuracy, misclassified
-from chirpflow.operators.ranking import with_global_rank
-from chirpflow.operators.scoring import embedding_matrix, score_with_vectors, vectors_fit_broadcast
+from chirpflow.operators.scoring import (
+    VECTOR_BROADCAST_LIMIT,
+    attach_vectors,
+    embedding_matrix,
+    score_with_vectors,
+    vectors_fit_broadcast,
+)
 from chirpflow.session import read_table, ship_package, spread_for_cpu
 from chirpflow.sources import features as FS
 from chirpflow.sources.lines import special_ids, load_stop_words, load_vocabulary, load_word_vectors
@@ -210,7 +215,7 @@ def batch_assignment(
     mode: str | None = None,
 ) -> DataFrame:
     mode = mode or ("training" if split == "train" else "evaluation")
-    records = valid_feature_records(spark, data_dir).where(F.col("split") == split)
+    records = valid_feature_records(spark, data_dir).where(F.col("split") == split).select("shard", "line_no")
     return assign_batches(records, batch_size, mode == "training").select(
         "shard", "line_no", "batch_id", "row_in_batch"
     )
@@ -226,8 +231,10 @@ def epoch_schedule(
     mode: str | None = None,
 ) -> DataFrame:
     mode = mode or ("training" if split == "train" else "evaluation")
-    batches = batch_assignment(spark, data_dir, split, batch_size, mode)
-    return epoch_order(batches.select("batch_id").distinct(), epochs, seed, mode == "training")
+    rows = valid_feature_records(spark, data_dir).where(F.col("split") == split).count()
+    # Training drops an incomplete last batch.
+    batches = rows // batch_size if mode == "training" else -(-rows // batch_size)
+    return epoch_order(spark.range(batches).toDF("batch_id"), epochs, seed, mode == "training")
 
 
 def embed_features_job(spark: SparkSession, data_dir: str, dim: int = DIM) -> DataFrame:
@@ -243,62 +250,74 @@ _ACTIVATION_SCHEMAS = {
 }
 
 
+# Records convolved at a time: about 80 MB of activations per 1,000 records.
+_CONV_CHUNK = 500
+
+
 def conv_features(
-    spark: SparkSession, data_dir: str, mode: str, version: int = 2, dim: int = DIM
+    spark: SparkSession, data_dir: str, mode: str, version: int = 2, dim: int = DIM,
+    broadcast_limit: int = VECTOR_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Width-2 filter activations of the saved model, per window or pooled.
 
     ``mode`` is ``windows`` (every full window), ``pairs`` (maximum over
-    non-overlapping pairs of windows) or ``document`` (maximum over all).
+    non-overlapping pairs of windows) or ``document`` (maximum over all).  A
+    vector table above ``broadcast_limit`` bytes is joined to the records.
     """
     weights = load_weights(read_table(spark, data_dir, "model_weights"), "cnn", version)
     table = vectors_by_id(spark, data_dir, dim)
-    if not vectors_fit_broadcast(table, dim):
-        raise ValueError("vector table too large to broadcast for this report")
-    embedding = embedding_matrix(table, dim)
-    records = spread_for_cpu(valid_feature_records(spark, data_dir).select("shard", "line_no", "features"))
+    records = valid_feature_records(spark, data_dir).select("shard", "line_no", "features")
+    shared = {
+        "kernel": weights["conv_kernel"].astype(np.float64),
+        "bias": weights["conv_bias"][0].astype(np.float64),
+    }
+    if vectors_fit_broadcast(table, dim, broadcast_limit):
+        # The added last row serves every id that has no vector.
+        shared["embedding"] = np.vstack([embedding_matrix(table, dim), np.zeros((1, dim), np.float32)])
+        records = spread_for_cpu(records)
+    else:
+        records = attach_vectors(records, table, dim).drop("features")
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(
-        {
-            "embedding": embedding.astype(np.float64),
-            "kernel": weights["conv_kernel"].astype(np.float64),
-            "bias": weights["conv_bias"][0].astype(np.float64),
-        }
-    )
+    weights_of = spark.sparkContext.broadcast(shared)
     index_col, value_col = _ACTIVATION_SCHEMAS[mode]
     fields = [StructField("shard", StringType()), StructField("line_no", LongType())]
     if index_col:
         fields.append(StructField(index_col, IntegerType()))
     fields.append(StructField(value_col, ArrayType(DoubleType())))
-    schema = StructType(fields)
+
+    def inputs(pdf, p):
+        if "embedding" not in p:
+            return np.stack([np.stack(v) for v in pdf["_vectors"]]).astype(np.float64)
+        ids = np.stack(pdf["features"].to_numpy()).astype(np.int64)
+        last = len(p["embedding"]) - 1
+        return p["embedding"][np.where((ids >= 0) & (ids < last), ids, last)].astype(np.float64)
 
     def run(batches):
-        p = bc.value
-        table = np.vstack([p["embedding"], np.zeros((1, p["embedding"].shape[1]))])
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ids = np.stack(pdf["features"].to_numpy()).astype(np.int64)
-            ids = np.where((ids >= 0) & (ids < len(table) - 1), ids, len(table) - 1)
-            x = table[ids]
-            win = np.concatenate([x[:, :-1, :], x[:, 1:, :]], axis=2)
-            act = np.maximum(win @ p["kernel"] + p["bias"], 0.0)
-            if mode == "pairs":
-                pairs = act.shape[1] // 2
-                act = act[:, : 2 * pairs, :].reshape(len(pdf), pairs, 2, -1).max(axis=2)
-            elif mode == "document":
-                act = act.max(axis=1, keepdims=True)
-            per = act.shape[1]
-            out = {
-                "shard": np.repeat(pdf["shard"].to_numpy(), per),
-                "line_no": np.repeat(pdf["line_no"].to_numpy(), per),
-            }
-            if index_col:
-                out[index_col] = np.tile(np.arange(per, dtype=np.int32), len(pdf))
-            out[value_col] = list(act.reshape(-1, act.shape[2]))
-            yield pd.DataFrame(out)
-
-    return records.mapInPandas(run, schema)
+        p = weights_of.value
+        for batch in batches:
+            for start in range(0, len(batch), _CONV_CHUNK):
+                pdf = batch.iloc[start : start + _CONV_CHUNK]
+                x = inputs(pdf, p)
+                act = np.maximum(np.concatenate([x[:, :-1], x[:, 1:]], axis=2) @ p["kernel"] + p["bias"], 0.0)
+                if mode == "pairs":
+                    pairs = act.shape[1] // 2
+                    act = act[:, : 2 * pairs].reshape(len(pdf), pairs, 2, -1).max(axis=2)
+                elif mode == "document":
+                    act = act.max(axis=1, keepdims=True)
+                per = act.shape[1]
+                out = {
+                    "shard": np.repeat(pdf["shard"].to_numpy(), per),
+                    "line_no": np.repeat(pdf["line_no"].to_numpy(), per),
+                }
+                if index_col:
+                    out[index_col] = np.tile(np.arange(per, dtype=np.int32), len(pdf))
+                out[value_col] = list(act.reshape(-1, act.shape[2]))
+                yield pd.DataFrame(out)
+
+    found = records.mapInPandas(run, StructType(fields))
+    # Arrow hands NaN over as null; activations have no other nulls.
+    repaired = F.transform(value_col, lambda v: F.coalesce(v, F.lit(float("nan"))))
+    return found.withColumn(value_col, repaired)
 
 
 def ngram_filter_features(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
@@ -323,7 +342,7 @@ def cnn_scores(spark: SparkSession, data_dir: str, version: int = 2, dim: int =
         "shard", "line_no", "twitterid", "features"
     )
     scored = score_with_vectors(
-        records, "cnn", weights, vectors_by_id(spark, data_dir, dim), dim, RECORD_KEYS
+        records, "cnn", weights, vectors_by_id(spark, data_dir, dim), dim
     )
     return scored.select("shard", "line_no", "twitterid", "probability")
 
@@ -333,7 +352,7 @@ def eval_scores(spark: SparkSession, data_dir: str, version: int = 2) -> DataFra
     weights = load_weights(read_table(spark, data_dir, "model_weights"), "cnn", version)
     records = valid_feature_records(spark, data_dir).where(F.col("shard").startswith("eval/"))
     return score_with_vectors(
-        records, "cnn", weights, vectors_by_id(spark, data_dir, DIM), DIM, RECORD_KEYS
+        records, "cnn", weights, vectors_by_id(spark, data_dir, DIM), DIM
     )
 
 
@@ -344,12 +363,13 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, version: int = 2) -
 def audited_eval(spark: SparkSession, data_dir: str, version: int = 2, n: int = 500) -> DataFrame:
     """The first ``n`` eval records by shard and line, with 1-based position."""
     records = valid_feature_records(spark, data_dir).where(F.col("shard").startswith("eval/"))
-    ranked = with_global_rank(records, ["shard", "line_no"], "_rank").where(F.col("_rank") < n)
-    weights = load_weights(read_table(spark, data_dir, "model_weights"), "cnn", version)
-    scored = score_with_vectors(
-        ranked, "cnn", weights, vectors_by_id(spark, data_dir, DIM), DIM, RECORD_KEYS
+    # Only the n first rows reach the one task that numbers them.
+    order = Window.orderBy("shard", "line_no")
+    ranked = records.orderBy("shard", "line_no").limit(n).withColumn(
+        "position", F.row_number().over(order).cast("long")
     )
-    return scored.withColumn("position", F.col("_rank") + 1)
+    weights = load_weights(read_table(spark, data_dir, "model_weights"), "cnn", version)
+    return score_with_vectors(ranked, "cnn", weights, vectors_by_id(spark, data_dir, DIM), DIM)
 
 
 def audit_eval_errors(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chirpflow.operators.encode import featurize
 from chirpflow.operators.scoring import label_of, score_with_vectors
@@ -57,8 +56,7 @@ def score_tweets_batch(
     rows = text_corpus(spark, data_dir).select("twitterid", "tweet")
     feats = featurize(rows, vocab, stop_words(spark, data_dir), "tweet", "features", 100)
     weights = load_weights(read_table(spark, data_dir, "model_weights"), "cnn", version)
-    keyed = feats.withColumn("_row", F.monotonically_increasing_id())
-    scored = score_with_vectors(keyed, "cnn", weights, vectors_by_id(spark, data_dir, DIM), DIM, ("_row",))
+    scored = score_with_vectors(feats, "cnn", weights, vectors_by_id(spark, data_dir, DIM), DIM)
     scored.select(
         "twitterid", "tweet", "probability", label_of("probability").alias("sentiment")
     ).write.mode("errorifexists").parquet(out_dir)

@@ -25,6 +25,7 @@ from pyspark.sql.types import (
     IntegerType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 from chirpflow.operators.encode import (
@@ -129,7 +130,7 @@ def featurize_rows(accepted: DataFrame, model: ServingModel) -> DataFrame:
 
 
 def score_rows(accepted: DataFrame, model: ServingModel) -> DataFrame:
-    """Add ``probability`` and per-request preprocessing and inference times."""
+    """Add ``probability``, the time it was ready, and preprocessing and inference times."""
     ship_package(accepted.sparkSession)
     sc = accepted.sparkSession.sparkContext
     shared = sc.broadcast((model.lookup, model.params))
@@ -137,6 +138,7 @@ def score_rows(accepted: DataFrame, model: ServingModel) -> DataFrame:
     tokens = _with_tokens(accepted, model)
     extra = [
         StructField("probability", DoubleType()),
+        StructField("request_time_stamp", TimestampType()),
         StructField("preprocess_time", DoubleType()),
         StructField("model_inference_time", DoubleType()),
         StructField("_nan", BooleanType()),
@@ -157,6 +159,7 @@ def score_rows(accepted: DataFrame, model: ServingModel) -> DataFrame:
                 probs[ok] = N.predict(kind, params, ids)
             t2 = time.perf_counter()
             pdf["probability"] = pd.array(np.where(ok, probs, np.nan), dtype="Float64")
+            pdf["request_time_stamp"] = pd.Timestamp.now("UTC")
             pdf["preprocess_time"] = (t1 - t0) / max(rows, 1)
             pdf["model_inference_time"] = (t2 - t1) / max(rows, 1)
             pdf["_nan"] = ok & np.isnan(probs)

@@ -63,9 +63,13 @@ def train_model(
     widths: dict | None = None,
     run_dir: str | None = None,
 ):
-    """Fit ``kind``, evaluate on eval records, save; remembered per session."""
+    """Fit ``kind``, evaluate on eval records, save.
+
+    Fits with default inputs, widths and folders are remembered per session.
+    """
     key = ("fit", spark.sparkContext.applicationId, data_dir, kind, epochs, version)
-    if key in _FITS and inputs is None:
+    remembered = all(given is None for given in (inputs, widths, model_dir, run_dir))
+    if remembered and key in _FITS:
         return _FITS[key]
     inputs = inputs or _inputs(spark, data_dir)
     model_dir = model_dir or new_output_dir(spark, "models")
@@ -78,7 +82,8 @@ def train_model(
         "result": result, "metrics": metrics, "folder": folder, "inputs": inputs,
         "model_dir": model_dir, "widths": widths,
     }
-    _FITS[key] = out
+    if remembered:
+        _FITS[key] = out
     return out
 
 

@@ -73,14 +73,14 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 
 
 def prediction_records(scored: DataFrame) -> DataFrame:
-    """The logged record of each scored request, stamped after inference."""
+    """The logged record of each scored request."""
     return scored.select(
         "request_id",
         "sent_at",
         label_of("probability").alias("sentiment"),
         "tweet",
         "probability",
-        F.current_timestamp().alias("request_time_stamp"),
+        "request_time_stamp",
         "preprocess_time",
         "model_inference_time",
     )

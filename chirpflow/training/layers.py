@@ -52,8 +52,10 @@ class Embedding(Layer):
     def forward(self, params, ids, train, rng):
         table = params[self.name]
         self.ids = np.where((ids >= 0) & (ids < table.shape[0]), ids, table.shape[0])
-        padded = np.vstack([table, np.zeros((1, table.shape[1]), table.dtype)])
-        return padded[self.ids]
+        found = np.zeros((*ids.shape, table.shape[1]), table.dtype)
+        known = self.ids < table.shape[0]
+        found[known] = table[self.ids[known]]
+        return found
 
     def backward(self, params, grads, dy):
         table = params[self.name]

@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chirpflow.operators.encode import encode_list, encode_tokens, featurize, vocabulary_dictionary
+from chirpflow.operators.encode import (
+    bounded_broadcast,
+    encode_list,
+    encode_tokens,
+    featurize,
+    vocabulary_dictionary,
+)
 from chirpflow.sources.lines import load_stop_words, load_vocabulary, special_ids, stop_word_list
 
 # A stand-in vocabulary of 1,000 lines with these tokens at these lines;
@@ -60,12 +66,24 @@ def test_missing_special_token_fails(spark):
 
 
 def test_dictionary_and_join_encoders_agree(spark, vocab):
-    rows = [(i, ["(", "run", "zzz", "@", ")"][: i % 6]) for i in range(50)]
-    df = spark.createDataFrame(rows, "k long, tokens array<string>")
-    joined = {r.k: r.ids for r in encode_tokens(df, vocab).collect()}
+    rows = [(i, ["(", "run", "zzz", "@", ")"][: i % 6]) for i in range(50)] + [(50, None), (51, [None, "t"])]
+    df = spark.createDataFrame(rows, "k long, tokens array<string>").repartition(3)
+    joined = {r.k: r.ids for r in encode_tokens(df, vocab, max_dictionary=0).collect()}
+    looked_up = {r.k: r.ids for r in encode_tokens(df, vocab).collect()}
     lookup = vocabulary_dictionary(vocab)
-    local = {k: encode_list(t, lookup, 1, None, None) for k, t in rows}
-    assert joined == local
+    assert joined == looked_up == {k: encode_list(t, lookup, 1, None, None) for k, t in rows}
+
+
+def test_encoding_needs_no_shuffle(spark, vocab):
+    df = spark.range(5).selectExpr("id", "cast(id as string) as tweet")
+    plan = featurize(df, vocab, STOP)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_broadcast_size_counts_array_items(spark):
+    df = spark.range(100).select("id", F.array_repeat(F.lit(1.0), 200).alias("vector"))
+    hint = lambda limit: "ResolvedHint" in bounded_broadcast(df, limit)._jdf.queryExecution().analyzed().toString()
+    assert hint(200_000) and not hint(100_000)
 
 
 def test_stop_words_keep_empty(spark):

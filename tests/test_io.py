@@ -6,7 +6,7 @@ from chirpflow.sources.corpus import read_split_csv, write_split_csv
 from chirpflow.sources.features import check_feature_length, read_feature_shards
 
 # Made-up tweets with quotes, commas, newlines, edge spaces, empty and null text.
-TEXTS = ['say "hi", ok', "two\nlines", "  edge  ", "", None, "tab\there", "\"\"", "a,b\r\nc"]
+TEXTS = ['say "hi", ok', "two\nlines", "  edge  ", "", None, "tab\there", "\"\"", "a,b\r\nc", "\\N", "\\\\N", "x\\N"]
 
 
 def test_split_csv_round_trip(spark):

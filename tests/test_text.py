@@ -1,5 +1,7 @@
 """Cleaning, entity decoding and tokenizing on hand-made rows."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from chirpflow.functions import text as T
 # A small stand-in stop list: the empty string, some English stop words.
 STOP = ["", "i", "my", "is", "a", "this", "don't", "not", "the", "do", "t", "s"]
 
-# Made-up tweet shaped like real ones: mention, e-mail, link, emoji, hashtag.
+# Sample tweet with a mention, an e-mail address, a link, an emoji and a hashtag.
 RAW = ("@sam this (abc) sam@campus.edu is a random Tweet. don't run 12: "
        "https://www.example.com⚡️ #campus")
 
@@ -55,9 +57,11 @@ def test_clean_sample_sentence(spark):
     ("#a #ab", ["#", "a", "#ab"]),
     ("call 555-123-4567", ["call", "555-123-4567"]),
     ("well-known 3/4 . . .", ["well-known", "3/4", ". . ."]),
-    ("This is a cooool #dummysmiley: :-) :-P <3 and some arrows < > -> <--",
-     ["This", "is", "a", "cooool", "#dummysmiley", ":", ":-)", ":-P", "<3", "and",
-      "some", "arrows", "<", ">", "->", "<--"]),
+    ("so good #happyface: :-) ;P <3 then < > -> <--",
+     ["so", "good", "#happyface", ":", ":-)", ";P", "<3", "then", "<", ">", "->", "<--"]),
+    ("see (http://x.test/a?b=1,2). (a.b.co.uk/)", ["see", "(", "http://x.test/a?b=1,2", ")", ".", "(", "a.b.co.uk/", ")"]),
+    ("+1 (555) 123-4567 x", ["+1 (555) 123-4567", "x"]),
+    ("me@shop.com.au, shop.com@x", ["me@shop.com.au", ",", "shop", ".", "com", "@x"]),
     ("see http://x.test/a(b)c, ok", ["see", "http://x.test/a(b)c", ",", "ok"]),
     ("mail a.b@c.example.org now", ["mail", "a.b@c.example.org", "now"]),
     ("visit foo.example today", ["visit", "foo.example", "today"]),
@@ -130,8 +134,13 @@ def test_pad(spark):
     assert df.select(T.pad(F.slice("t", 1, 6), 10).alias("o")).first().o == ids[:6] + [0] * 4
 
 
-def test_long_repeats_do_not_exhaust_the_stack(spark):
-    """Made-up texts whose repeated parts once nested a call each."""
-    rows = [("ha-" * 13_000,), ("http://a" + "(b)" * 2_000,)]
-    tokens = F.regexp_extract_all("tweet", F.lit(TOKEN), F.lit(0))
-    assert spark.createDataFrame(rows, "tweet string").where(F.size(tokens) > 0).count() == 2
+@pytest.mark.parametrize("text,tokens", [
+    ("ha-" * 13_000, 2), ("a." * 20_000, 40_000), ("http://a" + "(b)" * 13_000, 1),
+    ("http://" + "!?" * 20_000, 40_003), ("<a" * 20_000, 40_000),
+])
+def test_long_repeats_take_little_time(spark, text, tokens):
+    """Texts made up to nest calls or rescan their rest at every token."""
+    found = F.size(F.regexp_extract_all("tweet", F.lit(TOKEN), F.lit(0)))
+    start = time.monotonic()
+    assert spark.createDataFrame([(text,)], "tweet string").select(found).first()[0] == tokens
+    assert time.monotonic() - start < 15
