@@ -262,7 +262,8 @@ def approx_top_tokens(
     and the total come from the same aggregate.  At most ``1 / share`` tokens
     can qualify, so the sketch is asked for that many.
     """
-    tokens = corpus_tokens(spark, data_dir).select(F.explode("tokens").alias("token"))
+    # The outer form keeps the optimizer from tokenizing once more to drop empty lists.
+    tokens = corpus_tokens(spark, data_dir).select(F.explode_outer("tokens").alias("token"))
     row = tokens.where(F.col("token").isNotNull()).agg(
         F.expr(f"approx_top_k(token, {int(1 / share) + 1}, {tracked})").alias("top"),
         F.count(F.lit(1)).alias("total"),
