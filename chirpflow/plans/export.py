@@ -8,18 +8,27 @@ partitioning expression, while dev and eval rows spread over the others.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.operators.encode import featurize
+from chirpflow.operators.split import SPLITS
 from chirpflow.plans.corpus import split_rows, stop_words, vocabulary
-from chirpflow.session import new_output_dir, spread_for_cpu
-from chirpflow.sources.corpus import CORPUS_SCHEMA, corpus_csv_options
+from chirpflow.session import matches_any, new_output_dir, path_exists, spread_for_cpu
+from chirpflow.sources.corpus import stream_corpus_csv
 from chirpflow.sources.lines import DEFAULT_CAP, special_ids
 
 EXPORT_SCHEMA = (
     "sentiment long, twitterid long, tweet string, features array<int>, split string"
 )
+# (source name, source type, target name, target type) of the catalog's corpus tables.
+CATALOG_MAPPING = (
+    ("sentiment", "bigint", "sentiment", "bigint"),
+    ("twitterid", "bigint", "twitterid", "bigint"),
+    ("tweet", "string", "tweet", "string"),
+)
 EXPORT_COLUMNS = ("sentiment", "twitterid", "tweet", "split", "features")
 
 
@@ -94,18 +103,14 @@ def export_new_files(
 ) -> None:
     """Featurize corpus CSV files not seen by an earlier run; append JSON.
 
-    The stream's checkpoint under ``out_dir`` remembers which files were
-    processed.  Each micro-batch is written to its own folder, replaced
-    whole if the batch is replayed after a stop, so no row is written
-    twice or skipped.
+    ``input_dir`` names the files of one split.  The stream's checkpoint
+    under ``out_dir`` remembers which were processed.  Each micro-batch is
+    written to its own folder, replaced whole if the batch is replayed after
+    a stop, so no row is written twice or skipped.
     """
     vocab = vocabulary(spark, data_dir, cap)
     special_ids(vocab)
     words = stop_words(spark, data_dir)
-    reader = spark.readStream.schema(CORPUS_SCHEMA).options(**corpus_csv_options())
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    stream = reader.csv(input_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = featurize(batch, vocab, words, "tweet", "features", n)
@@ -114,7 +119,8 @@ def export_new_files(
         )
 
     query = (
-        stream.writeStream.foreachBatch(write_batch)
+        stream_corpus_csv(spark, input_dir, max_files_per_batch)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -122,7 +128,63 @@ def export_new_files(
     query.awaitTermination()
 
 
+def export_new_split_files(spark: SparkSession, data_dir: str, input_dir: str, out_dir: str) -> None:
+    """Export what is new in each ``split=<name>`` folder below ``input_dir``.
+
+    Every split keeps a checkpoint of its own.  ``input_dir`` may be a
+    pattern; a split without any file yet is passed over.
+    """
+    for split in SPLITS:
+        files = f"{input_dir}/split={split}"
+        if matches_any(spark, files):
+            export_new_files(spark, data_dir, files, f"{out_dir}/{split}")
+
+
 def read_incremental_export(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(INCREMENTAL_SCHEMA).json(f"{out_dir}/records").select(
-        "sentiment", "twitterid", "tweet", "features"
-    )
+    """Records of every split exported so far."""
+    found = [f"{out_dir}/{s}/records" for s in SPLITS if path_exists(spark, f"{out_dir}/{s}/records")]
+    if not found:
+        return spark.createDataFrame([], INCREMENTAL_SCHEMA)
+    folders = [f"{path}/batch=*" for path in found]
+    return spark.read.schema(INCREMENTAL_SCHEMA).json(folders)
+
+
+def featurize_catalog_tables(
+    spark: SparkSession,
+    data_dir: str,
+    database: str,
+    tables: Sequence[str] = SPLITS,
+    mapping: Sequence[tuple[str, str, str, str]] = CATALOG_MAPPING,
+    out_dir: str | None = None,
+    n: int = 100,
+    cap: int = DEFAULT_CAP,
+) -> DataFrame:
+    """Featurize corpus tables of the catalog; one folder of JSON lines each.
+
+    ``mapping`` holds (source name, source type, target name, target type) of
+    the columns to keep, and must give a ``tweet``.  A value that does not fit
+    its types becomes null.  A missing table or column fails the job before
+    anything is written.  Vocabulary and stop words come from ``data_dir``.
+    """
+    vocab, words = vocabulary(spark, data_dir, cap), stop_words(spark, data_dir)
+    special_ids(vocab)
+    sources = {}
+    for table in tables:
+        name = f"`{database}`.`{table}`"
+        if not spark.catalog.tableExists(name):
+            raise ValueError(f"table {name} does not exist")
+        source = spark.table(name)
+        missing = [m[0] for m in mapping if m[0] not in source.columns]
+        if missing:
+            raise ValueError(f"table {name} lacks columns {', '.join(missing)}")
+        sources[table] = source.select(
+            *[F.col(f"`{src}`").try_cast(typ).try_cast(to).alias(new) for src, typ, new, to in mapping]
+        )
+    out_dir = out_dir or new_output_dir(spark, "catalog-features")
+    for table, rows in sources.items():
+        records = featurize(spread_for_cpu(rows), vocab, words, "tweet", "features", n)
+        records.write.mode("errorifexists").json(f"{out_dir}/split={table}")
+    columns = [f"`{new}` {to}" for _, _, new, to in mapping]
+    schema = ", ".join([*columns, "features array<int>", "split string"])
+    names = [new for _, _, new, _ in mapping]
+    return spark.read.schema(schema).json(out_dir).select("split", *names, "features")

@@ -51,6 +51,7 @@ from chirpflow.sources.lines import DEFAULT_CAP, SERVING_CAP, special_ids
 from chirpflow.sources.weights import load_weights
 from chirpflow.streaming import requests as R
 from chirpflow.training import networks as N
+from chirpflow.training.trainer import load_model
 
 LOG_SCHEMA = (
     "request_id long, sent_at timestamp, sentiment string, tweet string, probability double, "
@@ -67,22 +68,46 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class ServingModel:
-    """Serving vocabulary, stop words and classifier weights of one model."""
+    """What scoring raw text needs: vocabulary, stop words and classifier."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, version: int = 2,
-                 cap: int = SERVING_CAP, n: int = 100, kind: str = "cnn", params=None):
-        vocab = vocabulary(spark, data_dir, cap)
+    def __init__(self, vocab: DataFrame, stop_words: list[str], params: dict,
+                 kind: str = "cnn", n: int = 100, widths: dict | None = None):
         self.pad_id, self.unknown_id = special_ids(vocab)
         self.lookup = vocabulary_dictionary(vocab)
-        self.stop_words = stop_words(spark, data_dir)
+        self.stop_words = stop_words
         self.n = n
         self.kind = kind
-        if params is None:
-            params = dict(load_weights(read_table(spark, data_dir, "model_weights"), kind, version))
-            params["embedding"] = embedding_matrix(vectors_by_id(spark, data_dir, DIM), DIM)
+        self.widths = widths
         self.params = {k: np.asarray(v, np.float64) for k, v in params.items()}
 
 
+def request_features_model(spark: SparkSession, data_dir: str, cap: int = SERVING_CAP) -> ServingModel:
+    """The serving vocabulary and stop words alone, for featurizing."""
+    return ServingModel(vocabulary(spark, data_dir, cap), stop_words(spark, data_dir), {})
+
+
+def fixed_weight_model(
+    spark: SparkSession, data_dir: str, version: int = 2, cap: int = SERVING_CAP
+) -> ServingModel:
+    """The saved CNN of ``model_weights`` with the serving vocabulary.
+
+    Only vectors of the vocabulary's first ``cap`` lines are loaded, since no
+    other id can occur.
+    """
+    params = load_weights(read_table(spark, data_dir, "model_weights"), "cnn", version)
+    vectors = vectors_by_id(spark, data_dir, DIM).where(F.col("token_id") < cap)
+    params["embedding"] = embedding_matrix(vectors, DIM)
+    return ServingModel(vocabulary(spark, data_dir, cap), stop_words(spark, data_dir), params)
+
+
+def trained_model(spark: SparkSession, folder: str) -> ServingModel:
+    """A classifier saved by a training job, from its version folder alone."""
+    saved = load_model(spark, folder)
+    return ServingModel(
+        saved.vocabulary, saved.stop_words, saved.params, saved.kind, saved.length, saved.widths
+    )
+
+
 def request_stream(spark: SparkSession, requests_path: str, max_files: int | None = None) -> DataFrame:
     """Read request files as a stream; a single file is read from its folder."""
     reader = spark.readStream.schema(R.REQUEST_SCHEMA)
@@ -134,7 +159,7 @@ def score_rows(accepted: DataFrame, model: ServingModel) -> DataFrame:
     ship_package(accepted.sparkSession)
     sc = accepted.sparkSession.sparkContext
     shared = sc.broadcast((model.lookup, model.params))
-    unk, pad, n, kind = model.unknown_id, model.pad_id, model.n, model.kind
+    unk, pad, n, kind, widths = model.unknown_id, model.pad_id, model.n, model.kind, model.widths
     tokens = _with_tokens(accepted, model)
     extra = [
         StructField("probability", DoubleType()),
@@ -156,7 +181,7 @@ def score_rows(accepted: DataFrame, model: ServingModel) -> DataFrame:
             probs = np.full(rows, np.nan)
             if ok.any():
                 ids = np.asarray([f for f in feats if f is not None], np.int64)
-                probs[ok] = N.predict(kind, params, ids)
+                probs[ok] = N.predict(kind, params, ids, widths)
             t2 = time.perf_counter()
             pdf["probability"] = pd.array(np.where(ok, probs, np.nan), dtype="Float64")
             pdf["request_time_stamp"] = pd.Timestamp.now("UTC")
@@ -213,17 +238,30 @@ def score_request_stream(
 ) -> DataFrame:
     """Prediction log of the request stream, as read back from the sink."""
     out_dir = out_dir or new_output_dir(spark, "predictions")
-    model = ServingModel(spark, data_dir, version)
+    model = fixed_weight_model(spark, data_dir, version)
     log_predictions(spark, table_path(data_dir, "score_requests"), model, out_dir)
     return read_log(spark, out_dir).select(*LOG_COLUMNS)
 
 
+def serve_saved_classifier(
+    spark: SparkSession, requests_path: str, folder: str, out_dir: str
+) -> DataFrame:
+    """Score the request stream with the classifier saved in a version folder.
+
+    Nothing is fitted: a missing or incomplete folder fails the job.  Returns
+    the prediction log under ``out_dir``, which a restart continues; rejected
+    requests are set aside beside it.
+    """
+    log_predictions(spark, requests_path, trained_model(spark, folder), out_dir)
+    return read_log(spark, out_dir).select("request_id", "tweet", "probability", "sentiment")
+
+
 def stream_featurize_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Model input ids of every accepted request, written by a stream."""
     out_dir = out_dir or new_output_dir(spark, "request-features")
-    model = ServingModel(spark, data_dir, params={})
+    model = request_features_model(spark, data_dir)
     stream = request_stream(spark, table_path(data_dir, "score_requests"))
     rows = featurize_rows(R.accepted_requests(stream), model).select(
         "request_id", "sent_at", "tweet", "features"
@@ -291,7 +329,7 @@ def upsert_prediction_table(
 ) -> DataFrame:
     """Prediction records merged into a table keyed by ``request_id``."""
     out_dir = out_dir or new_output_dir(spark, "prediction-table")
-    model = ServingModel(spark, data_dir, version)
+    model = fixed_weight_model(spark, data_dir, version)
     stream = request_stream(spark, table_path(data_dir, "score_requests"))
     records = predictions(stream, model).select(
         "request_id", "sentiment", "tweet", "probability", "request_time_stamp"
@@ -320,7 +358,7 @@ def hourly_request_sentiment(
     updated hours are merged into a table keyed by the hour.
     """
     out_dir = out_dir or new_output_dir(spark, "hourly")
-    model = ServingModel(spark, data_dir, version)
+    model = fixed_weight_model(spark, data_dir, version)
     stream = request_stream(spark, table_path(data_dir, "score_requests"))
     hourly = (
         predictions(stream, model)

@@ -16,11 +16,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpflow.operators.encode import featurize
 from chirpflow.operators.metrics import clipped_log_loss, predicted
 from chirpflow.operators.scoring import embedding_matrix, score_records
-from chirpflow.operators.vectors import embed_features
+from chirpflow.operators.split import SPLITS
+from chirpflow.operators.vectors import embed_features, last_vectors
+from chirpflow.plans.corpus import build_vocabulary, split_rows, stop_words, vocabulary
 from chirpflow.plans.features import DIM, LENGTH, RECORD_KEYS, feature_records, vectors_by_id
-from chirpflow.session import new_output_dir
+from chirpflow.plans.models import promote_version
+from chirpflow.plans.streams import serve_saved_classifier
+from chirpflow.session import new_output_dir, read_table, spread_for_cpu, table_path
 from chirpflow.sources import features as FS
 from chirpflow.training import networks as N
 from chirpflow.training.trainer import TrainConfig, evaluate, fit, history_frame, save_model
@@ -43,12 +48,38 @@ class TrainingInputs:
         self.valid = valid
         self.vectors = vectors_by_id(spark, data_dir, DIM)
         self.embedding = embedding_matrix(self.vectors, DIM)
+        self.vocabulary = vocabulary(spark, data_dir)
+        self.stop_words = stop_words(spark, data_dir)
 
 
-def _inputs(spark, data_dir) -> TrainingInputs:
-    key = ("inputs", spark.sparkContext.applicationId, data_dir)
+class RawTweetInputs:
+    """Records featurized from the corpus with the train split's own vocabulary.
+
+    Rows without a tweet or a label cannot be used; they are set aside.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, n: int = LENGTH):
+        rows = split_rows(spark, data_dir)
+        usable = F.col("tweet").isNotNull() & F.col("sentiment").isNotNull()
+        self.excluded = rows.where(~usable)
+        self.stop_words = stop_words(spark, data_dir)
+        self.vocabulary = build_vocabulary(spark, data_dir).select("token", "token_id")
+        features = featurize(spread_for_cpu(rows.where(usable)), self.vocabulary, self.stop_words, n=n)
+        # The checkpoint fixes the numbers, which set the order of the batches.
+        self.valid = features.select(
+            F.col("split").alias("shard"), F.monotonically_increasing_id().alias("line_no"),
+            "features", (F.col("sentiment") / F.lit(4.0)).alias("label"),
+        ).checkpoint()
+        self.train, self.dev, self.eval = (self.valid.where(F.col("shard") == s) for s in SPLITS)
+        known = last_vectors(read_table(spark, data_dir, "vector_lines"), DIM).select("token", "vector")
+        self.vectors = self.vocabulary.join(known, "token", "left")
+        self.embedding = embedding_matrix(self.vectors, DIM)
+
+
+def _inputs(spark, data_dir, strict: bool = False) -> TrainingInputs:
+    key = ("inputs", spark.sparkContext.applicationId, data_dir, strict)
     if key not in _FITS:
-        _FITS[key] = TrainingInputs(spark, data_dir)
+        _FITS[key] = TrainingInputs(spark, data_dir, strict=strict)
     return _FITS[key]
 
 
@@ -62,21 +93,27 @@ def train_model(
     inputs: TrainingInputs | None = None,
     widths: dict | None = None,
     run_dir: str | None = None,
+    strict: bool = False,
 ):
     """Fit ``kind``, evaluate on eval records, save.
 
-    Fits with default inputs, widths and folders are remembered per session.
+    Records of the wrong length are left out and listed beside the model;
+    with ``strict`` they fail the job.  Fits with default inputs, widths and
+    folders are remembered per session.
     """
-    key = ("fit", spark.sparkContext.applicationId, data_dir, kind, epochs, version)
+    key = ("fit", spark.sparkContext.applicationId, data_dir, kind, epochs, version, strict)
     remembered = all(given is None for given in (inputs, widths, model_dir, run_dir))
     if remembered and key in _FITS:
         return _FITS[key]
-    inputs = inputs or _inputs(spark, data_dir)
+    inputs = inputs or _inputs(spark, data_dir, strict)
     model_dir = model_dir or new_output_dir(spark, "models")
     config = TrainConfig(kind=kind, epochs=epochs, widths=widths)
     result = fit(spark, inputs.train, inputs.dev, inputs.embedding, config, run_dir)
     metrics = evaluate(inputs.eval, kind, result.params, widths)
-    folder = save_model(spark, result.params, kind, version, model_dir, result.history)
+    folder = save_model(
+        spark, result.params, kind, version, model_dir, result.history,
+        inputs.vocabulary, inputs.stop_words, config.length, widths,
+    )
     inputs.excluded.write.mode("errorifexists").parquet(f"{folder}/excluded")
     out = {
         "result": result, "metrics": metrics, "folder": folder, "inputs": inputs,
@@ -96,8 +133,8 @@ def metrics_row(spark: SparkSession, kind: str, epochs: int, metrics: dict | Non
 
 
 def _train_job(kind):
-    def job(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
-        fitted = train_model(spark, data_dir, kind, epochs)
+    def job(spark: SparkSession, data_dir: str, epochs: int = 10, strict: bool = False) -> DataFrame:
+        fitted = train_model(spark, data_dir, kind, epochs, strict=strict)
         return metrics_row(spark, kind, epochs, fitted["metrics"])
 
     job.__name__ = f"train_{kind}"
@@ -141,25 +178,16 @@ def training_history(spark: SparkSession, data_dir: str, epochs: int = 10, kind:
 def fine_tuned_vectors(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
     """Start and tuned vectors of every id used by the fitted train records."""
     fitted = train_model(spark, data_dir, "cnn", epochs)
-    result = fitted["result"]
-    table = result.params["embedding"]
-    start = fitted["inputs"].embedding
-    size = table.shape[0]
-    ids = result.train_ids
-    tuned_rows = spark.createDataFrame(
-        [(int(i), [float(x) for x in table[i]]) for i in range(size)],
-        "token_id int, tuned array<float>",
-    )
-    start_rows = spark.createDataFrame(
-        [(int(i), [float(x) if x == x else 0.0 for x in start[i]]) for i in range(size)],
-        "token_id int, start array<float>",
-    )
-    tokens = fitted["inputs"].vectors.select("token_id", "token")
+    ids = fitted["result"].train_ids
+    vectors = fitted["inputs"].vectors
+    finite = F.transform("vector", lambda x: F.when(F.abs(x) < float("inf"), x).otherwise(F.lit(0.0).cast("float")))
+    start = vectors.select("token_id", "token", finite.alias("start"))
+    saved = spark.read.parquet(f"{fitted['folder']}/weights").where("tensor = 'embedding'")
+    tuned = saved.select(F.col("row_idx").alias("token_id"), F.col("vals").alias("tuned"))
     zeros = F.array_repeat(F.lit(0.0).cast("float"), DIM)
     return (
-        ids.join(tokens, "token_id", "left")
-        .join(start_rows, "token_id", "left")
-        .join(tuned_rows, "token_id", "left")
+        ids.join(start, "token_id", "left")
+        .join(tuned, "token_id", "left")
         .select(
             F.col("token_id").cast("int"), "token",
             F.coalesce("start", zeros).alias("start"), F.coalesce("tuned", zeros).alias("tuned"),
@@ -179,6 +207,41 @@ def score_with_trained_model(
     return scored.select("shard", "line_no", F.lit(kind).alias("model"), "probability")
 
 
+def serve_trained_model(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
+    """Fit the CNN, then serve the request stream in a new session.
+
+    The new session gets nothing but the version folder.
+    """
+    folder = train_model(spark, data_dir, "cnn", epochs)["folder"]
+    out_dir = new_output_dir(spark, "served-predictions")
+    return serve_saved_classifier(
+        spark.newSession(), table_path(data_dir, "score_requests"), folder, out_dir
+    )
+
+
+def train_from_raw_tweets(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
+    """From the raw corpus to a saved CNN: split, vocabulary, features, fit, evaluation."""
+    inputs = RawTweetInputs(spark, data_dir)
+    metrics = train_model(spark, data_dir, "cnn", epochs, inputs=inputs)["metrics"]
+    used = {r.shard: r["count"] for r in inputs.valid.groupBy("shard").count().collect()}
+    row = ("cnn", *[used.get(s, 0) for s in SPLITS], inputs.excluded.count(), metrics["loss"], metrics["accuracy"])
+    return spark.createDataFrame(
+        [row],
+        "model string, train_rows long, dev_rows long, eval_rows long, skipped_rows long, "
+        "eval_loss double, eval_accuracy double",
+    )
+
+
+def promote_model_version(
+    spark: SparkSession, data_dir: str, epochs: int = 10, model_dir: str | None = None
+) -> DataFrame:
+    """Fit a new CNN version, compare it with the saved ones, and serve the best."""
+    fitted = train_model(spark, data_dir, "cnn", epochs)
+    return promote_version(
+        spark, data_dir, fitted["result"].params, model_dir or new_output_dir(spark, "model-versions")
+    )
+
+
 def resume_training(spark: SparkSession, data_dir: str, epochs: int = 4, kind: str = "cnn") -> DataFrame:
     """Fit in two sittings: stop after half the epochs, then resume.
 

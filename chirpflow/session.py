@@ -39,9 +39,10 @@ def local_session(app_name: str = "chirpflow", cores: int = 8) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output and lineage cuts.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (local runs) a fresh folder is made and registered, so that
-    ``DataFrame.checkpoint`` works too.
+    Reads ``spark.checkpoint.dir`` from the session.  Where it is unset, a
+    local run gets a fresh folder, also registered for
+    ``DataFrame.checkpoint``; on a cluster the job fails, since executors do
+    not share the local folders of one machine.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
@@ -50,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current.isDefined():
             configured = current.get()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="run-")
         spark.conf.set(_CHECKPOINT_KEY, configured)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
@@ -91,17 +94,17 @@ def spread_for_cpu(df):
     return df
 
 
-_SHIPPED_KEY = "chirpflow.shipped"
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per session.
+    """Make this package importable in Python workers, once per application.
 
     Arrow-batched steps (scoring, training) run library code in executor
     Python processes.  When the package is not installed there, a zip of
     it is added with ``addPyFile``, which distributes it to every executor.
     """
-    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+    if spark.sparkContext.applicationId in _SHIPPED:
         return
     import zipfile
 
@@ -116,7 +119,7 @@ def ship_package(spark: SparkSession) -> None:
                     rel = os.path.relpath(full, os.path.dirname(package_dir))
                     zf.write(full, rel)
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_KEY, "true")
+    _SHIPPED.add(spark.sparkContext.applicationId)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -131,6 +134,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern."""
+    fs, jpath = _fs(spark, pattern)
+    return bool(fs.globStatus(jpath))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     fs, jpath = _fs(spark, path)

@@ -9,50 +9,60 @@ only that version's rows, which are bounded by the model's size.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WEIGHT_SCHEMA = "model string, version int, tensor string, row_idx int, vals array<float>"
-MAX_WEIGHT_ROWS = 1_000_000
-
-
-def weights_to_arrays(rows) -> dict[str, np.ndarray]:
-    """Stack collected rows into one float32 matrix per tensor."""
-    by_tensor: dict[str, dict[int, list]] = {}
-    for r in rows:
-        by_tensor.setdefault(r["tensor"], {})[r["row_idx"]] = r["vals"]
-    out = {}
-    for name, rows_by_idx in by_tensor.items():
-        n = max(rows_by_idx) + 1
-        if sorted(rows_by_idx) != list(range(n)):
-            raise ValueError(f"tensor {name} has missing rows")
-        out[name] = np.asarray([rows_by_idx[i] for i in range(n)], dtype=np.float32)
-    return out
 
 
 def load_weights(weights: DataFrame, model: str, version: int) -> dict[str, np.ndarray]:
-    """The tensors of one saved model version as NumPy arrays."""
+    """The tensors of one saved model version, each as a float32 matrix.
+
+    The rows arrive as Arrow columns, so they take about twice the model's
+    size.  Fails when the version is missing or a tensor lacks rows.
+    """
     rows = (
         weights.where((F.col("model") == model) & (F.col("version") == version))
         .dropDuplicates(["tensor", "row_idx"])
-        .limit(MAX_WEIGHT_ROWS + 1)
-        .collect()
+        .orderBy("tensor", "row_idx")
+        .select("tensor", "row_idx", "vals")
+        .toArrow()
+        .combine_chunks()
     )
-    if not rows:
+    if not len(rows):
         raise ValueError(f"no weights for model {model} version {version}")
-    if len(rows) > MAX_WEIGHT_ROWS:
-        raise ValueError("model too large to load for inference")
-    return weights_to_arrays(rows)
+    out = {}
+    tensors = rows.column("tensor").to_numpy()
+    names, starts = np.unique(tensors, return_index=True)
+    for name, start, end in zip(names, starts, [*starts[1:], len(tensors)]):
+        part = rows.slice(start, end - start)
+        if part.column("row_idx").to_numpy()[-1] != end - start - 1:
+            raise ValueError(f"tensor {name} has missing rows")
+        values = pa.concat_arrays([c.flatten() for c in part.column("vals").chunks])
+        out[str(name)] = values.to_numpy(zero_copy_only=False).astype(np.float32).reshape(end - start, -1)
+    return out
 
 
 def arrays_to_weights(
     spark: SparkSession, arrays: dict[str, np.ndarray], model: str, version: int
 ) -> DataFrame:
     """Weight rows of a model held as NumPy arrays."""
-    rows = []
+    parts = []
     for name, arr in sorted(arrays.items()):
         mat = np.asarray(arr, dtype=np.float32)
         mat = mat.reshape(mat.shape[0], -1) if mat.ndim > 1 else mat.reshape(1, -1)
-        for i, row in enumerate(mat):
-            rows.append((model, version, name, i, [float(v) for v in row]))
-    return spark.createDataFrame(rows, WEIGHT_SCHEMA)
+        n, width = mat.shape
+        offsets = pa.array(np.arange(n + 1, dtype=np.int64) * width, pa.int64())
+        parts.append(
+            pa.table(
+                {
+                    "model": pa.array([model] * n),
+                    "version": pa.array(np.full(n, version, np.int32)),
+                    "tensor": pa.array([name] * n),
+                    "row_idx": pa.array(np.arange(n, dtype=np.int32)),
+                    "vals": pa.LargeListArray.from_arrays(offsets, pa.array(mat.ravel())),
+                }
+            )
+        )
+    return spark.createDataFrame(pa.concat_tables(parts), WEIGHT_SCHEMA)

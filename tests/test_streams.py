@@ -38,7 +38,7 @@ def test_reject_reasons(spark):
 def test_restart_writes_no_record_twice(spark, small_dir, tmp_path):
     inbox = str(tmp_path / "inbox")
     _requests(spark, 0).write.parquet(f"{inbox}/a")
-    model = S.ServingModel(spark, small_dir)
+    model = S.fixed_weight_model(spark, small_dir)
     out = str(tmp_path / "out")
     S.log_predictions(spark, f"{inbox}/*", model, out, max_files=1)
     first = S.read_log(spark, out).count()
@@ -65,7 +65,7 @@ def test_stream_results_equal_batch(spark, small_dir, tmp_path):
 
     from chirpflow.session import read_table
 
-    model = S.ServingModel(spark, small_dir)
+    model = S.fixed_weight_model(spark, small_dir)
     batch = S.predictions(read_table(spark, small_dir, "score_requests"), model)
     hourly_batch = batch.groupBy(F.date_trunc("hour", "sent_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"),

@@ -78,13 +78,16 @@ def test_fit_lowers_loss_and_saved_model_scores_the_same(spark, tmp_path):
     losses = [h["train_loss"] for h in result.history]
     assert losses[-1] < losses[0]
     assert result.history[-1]["dev_accuracy"] > 0.9
-    folder = save_model(spark, result.params, "cnn", 1, str(tmp_path / "models"), result.history)
+    words = spark.createDataFrame([("<pad>", 0), ("<unknown>", 1), ("sun", 10)], "token string, token_id int")
+    saved = (result.params, "cnn", 1, str(tmp_path / "models"), result.history, words, ["the"], 20, config.widths)
+    folder = save_model(spark, *saved)
     with pytest.raises(Exception):
-        save_model(spark, result.params, "cnn", 1, str(tmp_path / "models"))
-    shapes = {k: v.shape for k, v in result.params.items()}
-    loaded = load_model(spark, str(tmp_path / "models"), "cnn", 1, shapes)
+        save_model(spark, *saved)
+    loaded = load_model(spark, folder)
+    assert (loaded.length, loaded.stop_words, loaded.vocabulary.count()) == (20, ["the"], 3)
+    assert all((loaded.params[k] == v).all() for k, v in result.params.items())
     before = score_records(dev, "cnn", result.params, widths=config.widths).select("line_no", "probability")
-    after = score_records(dev, "cnn", loaded, widths=config.widths).select("line_no", "probability")
+    after = score_records(dev, "cnn", loaded.params, widths=config.widths).select("line_no", "probability")
     assert before.exceptAll(after).count() == 0
     assert spark.read.parquet(f"{folder}/history").count() == 6
 
