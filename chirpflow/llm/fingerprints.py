@@ -3,8 +3,9 @@
 A k-mer of characters is a closed syncmer when the smallest of its inner
 s-mers, by hash, is its first or its last.  That depends on the k-mer alone,
 so an edit elsewhere in a text never changes which anchors the rest has.  A
-fingerprint keeps the anchors with the smallest hashes and where they stand;
-two fingerprints are alike in so far as they share anchors in the same order.
+fingerprint has all anchors of a text and where they stand, so it grows with
+the text and a shared passage shows however long the texts are; two
+fingerprints are alike in so far as they share anchors in the same order.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from chirpflow.session import read_table, ship_package
 
 INNER_CHARS = 6
 ANCHOR_CHARS = 3 * INNER_CHARS
-ANCHORS_KEPT = 64
 
 _INNER_PER_ANCHOR = ANCHOR_CHARS - INNER_CHARS + 1
 
@@ -54,7 +54,7 @@ def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> Fingerprint:
-    """The anchors with the smallest hashes, each with its first position.
+    """All anchors by rising hash, each with its first position.
 
     A text without anchors is one anchor as a whole; an empty text has none.
     """
@@ -62,12 +62,8 @@ def fingerprint(text: str) -> Fingerprint:
     if not len(at):
         return {int.from_bytes(hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()[:4]): 0} if text else {}
     short = (hashes >> np.uint64(32)).astype(np.uint32)
-    if len(short) > 4 * ANCHORS_KEPT:
-        low = short <= np.partition(short, 4 * ANCHORS_KEPT)[4 * ANCHORS_KEPT]
-        if len(np.unique(short[low])) >= ANCHORS_KEPT:
-            at, short = at[low], short[low]
     values, first = np.unique(short, return_index=True)
-    return dict(zip(values[:ANCHORS_KEPT].tolist(), at[first[:ANCHORS_KEPT]].tolist()))
+    return dict(zip(values.tolist(), at[first].tolist()))
 
 
 def as_text(anchors: Fingerprint) -> str:
@@ -76,19 +72,18 @@ def as_text(anchors: Fingerprint) -> str:
 
 
 def likeness(a: Fingerprint, b: Fingerprint) -> float:
-    """Estimated share of common text, 0 to 1, from anchors that stand in the same order.
+    """Share of common text, 0 to 1, from all anchors that stand in the same order.
 
-    Compares the smallest hashes of both together, a fair sample of all
-    anchors.  Two empty fingerprints are alike.
+    Two empty fingerprints are alike.
     """
     if not a or not b:
         return float(not a and not b)
-    sample = sorted(a.keys() | b.keys())[:ANCHORS_KEPT]
+    shared = a.keys() & b.keys()
     chain: list[int] = []
-    for _, place in sorted((a[h], b[h]) for h in sample if h in a and h in b):
+    for _, place in sorted((a[h], b[h]) for h in shared):
         i = bisect_left(chain, place)
         chain[i : i + 1] = [place]
-    return 2 * len(chain) / (len(sample) + len(chain))
+    return 2 * len(chain) / (len(a) + len(b) - len(shared) + len(chain))
 
 
 def with_next_document(documents: DataFrame, scan, schema: str) -> DataFrame:

@@ -30,6 +30,13 @@ def test_likeness():
     assert fingerprint("x") != fingerprint("y") and fingerprint("ab" * 500)
 
 
+def test_a_short_passage_shared_by_long_texts_shows():
+    passage = prose(3, 50)
+    a, b = (fingerprint(f"{prose(i, 10_000)} {passage} {prose(i + 1, 10_000)}") for i in (10, 20))
+    assert len(fingerprint(passage).keys() & a.keys() & b.keys()) >= 20
+    assert 0 < likeness(a, b) < 0.01
+
+
 def test_every_document_meets_its_successor(spark):
     rows = [(i * 7 % 101, prose(i, i % 30)) for i in range(101)] + [(200, None), (300, prose(500, 3000))]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id int, text string, run int")
