@@ -65,12 +65,12 @@ def payload_digest(body: bytes) -> str:
 
 
 def page_records(
-    page_id: str, url: str | None, body: bytes, refers_to: str | None, captured: str, segment_bytes: int = SEGMENT_BYTES
+    name: str, url: str | None, body: bytes, refers_to: str | None, captured: str, segment_bytes: int = SEGMENT_BYTES
 ) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each record that stores a page."""
     head = {
         "WARC-Type": "revisit" if refers_to else "response",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{name}>",
         "WARC-Date": captured,
         "WARC-Payload-Digest": f"sha1:{payload_digest(body)}",
         "Content-Type": "application/http;msgtype=response",
@@ -91,9 +91,9 @@ def page_records(
         if number > 1:
             head = {
                 "WARC-Type": "continuation",
-                "WARC-Record-ID": f"<urn:page:{page_id}:segment:{number}>",
+                "WARC-Record-ID": f"<urn:page:{name}:segment:{number}>",
                 "WARC-Date": captured,
-                "WARC-Segment-Origin-ID": f"<urn:page:{page_id}>",
+                "WARC-Segment-Origin-ID": f"<urn:page:{name}>",
             }
         head["WARC-Segment-Number"] = str(number)
         if number == len(starts):
@@ -106,26 +106,32 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, file
 
     Null html counts as empty.  Of pages with equal payloads of at least
     ``min_revisit_bytes``, the one with the largest page_id is the response;
-    without any id all of them are.  Other columns are ignored.
+    without any id all of them are.  A record id is the page_id and the number
+    of the page's row, so pages with equal ids or none stay apart.  Other
+    columns are ignored.
     """
     spark = pages.sparkSession
     ship_package(spark)
     captured = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    digested = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
+    digested = written(
+        rows.withColumn("digest", F.sha1(F.col("html").cast("binary"))).withColumn("row", F.monotonically_increasing_id()),
+        "numbered-pages",
+    )
     repeated = written(
         digested.where(F.octet_length("html") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("pages"))
+        .agg(F.max(F.struct("page_id", "row")).alias("kept"), F.count(F.lit(1)).alias("pages"))
         .where("pages > 1")
         .drop("pages"),
         "repeated-payloads",
     )
+    name = lambda page_id, row: F.concat_ws(":", F.coalesce(page_id.cast("string"), F.lit("")), row)
     marked = digested.join(repeated, "digest", "left").select(
-        F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"),
+        name(F.col("page_id"), F.col("row")).alias("name"),
         "url",
         "html",
-        F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept").cast("string")).alias("refers_to"),
+        F.when(~F.col("page_id").eqNullSafe(F.col("kept.page_id")), name(F.col("kept.page_id"), F.col("kept.row"))).alias("refers_to"),
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,11 +139,11 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, file
         fs.create_dir(folder)
         out, size = None, 0
         for batch in batches:
-            for page_id, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+            for name, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                 if out is None:
-                    name, size = f"{uuid.uuid4().hex}.warc.gz", 0
-                    out = fs.open_output_stream(f"{folder}/{name}", compression=None)
-                for head, block in page_records(page_id, url, html.encode(), refers_to, captured):
+                    file, size = f"{uuid.uuid4().hex}.warc.gz", 0
+                    out = fs.open_output_stream(f"{folder}/{file}", compression=None)
+                for head, block in page_records(name, url, html.encode(), refers_to, captured):
                     lines = [f"{k}: {v}" for k, v in (head | {"Content-Length": str(len(block))}).items()]
                     data = gzip.compress("\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n", 1)
                     out.write(data)
@@ -145,10 +151,10 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, file
                 if size >= file_bytes:
                     out.close()
                     out = None
-                    yield pa.RecordBatch.from_pydict({"file": [name]})
+                    yield pa.RecordBatch.from_pydict({"file": [file]})
         if out is not None:
             out.close()
-            yield pa.RecordBatch.from_pydict({"file": [name]})
+            yield pa.RecordBatch.from_pydict({"file": [file]})
 
     return written(marked.mapInArrow(write, "file string"), "archive-list")
 
@@ -173,7 +179,6 @@ _RECORD = {
     "total": pa.int64(),
     "digest": pa.string(),
     "refers_to": pa.string(),
-    "place": pa.string(),
     "block": pa.binary(),
 }
 _PAGE_ROW = {
@@ -206,17 +211,13 @@ def _page(record: dict, block: bytes | None) -> tuple:
 
 
 def _reassemble(table: pa.Table) -> pa.Table:
-    """Pages from the segments of one origin; repeated pages share it and stay apart by place."""
-    copies: dict[int, list[dict]] = {}
-    for row in sorted(table.to_pylist(), key=lambda r: r["place"]):
-        copies.setdefault(row["segment"], []).append(row)
-    pages = []
-    for i, first in enumerate(copies.get(1, [])):
-        parts = [copies[n][i] for n in sorted(copies) if i < len(copies[n])]
-        block = b"".join(p["block"] for p in parts)
-        whole = [p["segment"] for p in parts] == list(range(1, len(parts) + 1)) and parts[-1]["total"] == len(block)
-        pages.append(_page(first, block if whole else None))
-    return pa.Table.from_batches([_columns(pages, _PAGE_ROW)] if pages else [], pa.schema(_PAGE_ROW))
+    """The page whose segments these are."""
+    parts = sorted(table.to_pylist(), key=lambda r: r["segment"])
+    if parts[0]["segment"] != 1:
+        return pa.table([[]] * len(_PAGE_ROW), pa.schema(_PAGE_ROW))
+    block = b"".join(p["block"] for p in parts)
+    whole = [p["segment"] for p in parts] == list(range(1, len(parts) + 1)) and parts[-1]["total"] == len(block)
+    return pa.Table.from_batches([_columns([_page(parts[0], block if whole else None)], _PAGE_ROW)])
 
 
 def read_archives(files: DataFrame, path: str) -> DataFrame:
@@ -235,7 +236,7 @@ def read_archives(files: DataFrame, path: str) -> DataFrame:
                 for name in batch.column(0).to_pylist():
                     rows, size = [], 0
                     with fs.open_input_stream(f"{folder}/{name}", compression=None) as source:
-                        for number, (head, block) in enumerate(read_records(source)):
+                        for head, block in read_records(source):
                             if head.get("warc-type") not in ("response", "revisit", "continuation"):
                                 continue
                             if ("warc-segment-number" in head) != segmented:
@@ -247,7 +248,6 @@ def read_archives(files: DataFrame, path: str) -> DataFrame:
                                 "total": int(head["warc-segment-total-length"]) if "warc-segment-total-length" in head else None,
                                 "digest": head.get("warc-payload-digest"),
                                 "refers_to": head.get("warc-refers-to"),
-                                "place": f"{name}:{number:012d}",
                                 "block": block,
                             }
                             rows.append(tuple(record.values()) if segmented else _page(record, block))
@@ -264,7 +264,7 @@ def read_archives(files: DataFrame, path: str) -> DataFrame:
     whole = spread.mapInArrow(scan(False), _PAGE_SCHEMA)
     segments = spread.mapInArrow(
         scan(True),
-        "origin string, type string, segment long, total long, digest string, refers_to string, place string, block binary",
+        "origin string, type string, segment long, total long, digest string, refers_to string, block binary",
     )
     return whole.unionByName(segments.groupBy("origin").applyInArrow(_reassemble, _PAGE_SCHEMA))
 
@@ -274,7 +274,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     path = new_output_dir(spark, "archives")
     found = read_archives(write_archives(pages, path), path)
-    page = lambda c: F.nullif(F.regexp_extract(c, r"<urn:page:([^:>]*)", 1), F.lit("")).cast(pages.schema["page_id"].dataType)
+    page = lambda c: F.nullif(F.regexp_extract(c, r"<urn:page:(.*):[0-9]+>", 1), F.lit("")).cast(pages.schema["page_id"].dataType)
     return found.select(
         page("origin").alias("page_id"),
         "payload_bytes",

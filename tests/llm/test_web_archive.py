@@ -2,6 +2,7 @@
 
 import io
 import random
+import re
 
 from chirpflow.llm.web_archive import chunked, page_records, payload_digest, read_archives, read_records, unchunked, write_archives
 
@@ -21,7 +22,12 @@ def test_round_trip_with_segments_and_revisits(spark, tmp_path):
     frame = spark.createDataFrame([(*p, 0) for p in pages], "page_id long, url string, html string, digest int").repartition(3)
     path = str(tmp_path / "warc")
     files = write_archives(frame, path, file_bytes=50_000)
-    got = sorted(((r.origin, r.type, r.refers_to, r.payload_bytes, r.payload_digest) for r in read_archives(files, path).collect()), key=str)
+    found = read_archives(files, path).collect()
+    origins = {r.origin: r for r in found}
+    assert len(origins) == len(pages)
+    assert all(origins[r.refers_to].payload_digest == r.payload_digest for r in found if r.refers_to)
+    page = lambda name: name and re.sub(":[0-9]+>$", ">", name)
+    got = sorted(((page(r.origin), r.type, page(r.refers_to), r.payload_bytes, r.payload_digest) for r in found), key=str)
     expected = []
     for page_id, _, html in pages:
         body = (html or "").encode()
@@ -34,6 +40,15 @@ def test_round_trip_with_segments_and_revisits(spark, tmp_path):
     assert read_archives(write_archives(frame.limit(0), empty), empty).count() == 0
 
 
+def test_long_pages_with_equal_or_no_ids_stay_whole(spark, tmp_path):
+    rng = random.Random(7)
+    pages = [(i, "u", "".join(rng.choices("abcd<> ", k=n))) for i in (1, None) for n in (40_000, 150_000, 90_000, 200_000)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    path = str(tmp_path / "warc")
+    found = read_archives(write_archives(frame, path), path).collect()
+    assert sorted(r.payload_digest or "" for r in found) == sorted(payload_digest(html.encode()) for _, _, html in pages)
+
+
 def test_missing_segment_gives_no_payload(spark, tmp_path):
     records = list(page_records("1", "u", b"x" * 5000, None, "2024-01-01T00:00:00Z", segment_bytes=1000))
     assert [r[0].get("WARC-Segment-Number") for r in records] == list("123456")
