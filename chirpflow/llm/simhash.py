@@ -229,13 +229,20 @@ def near_duplicates(
 
 
 def one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, rows unchanged.
+    """Keep the row with the smallest id of each near-duplicate group, unchanged.
 
-    Repeated rows count once.  Rows without an id have no name to be dropped
-    by and stay.
+    Rows are told apart by a number of their own, so texts that share an id or
+    have none are judged each by itself.  A row without an id is kept only if
+    all of its group have none.
     """
-    copies = near_duplicates(documents, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id")
-    return documents.join(written(copies, "near-copies"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    ids = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    ids = written(ids, "grouped-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = ids.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    copies = ids.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(written(copies, "near-copies"), "_row", "left_anti").drop("_row")
 
 
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 from chirpflow.llm.components import components
-from chirpflow.llm.simhash import anchors, linked_fingerprints, near_duplicates, simhash
+from chirpflow.llm.simhash import anchors, linked_fingerprints, near_duplicates, one_per_group, simhash
 
 
 def slow_simhash(text, size=4):
@@ -82,6 +82,14 @@ def test_documents_and_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    copied, lone, third = (" ".join(f"{w}{i}" for i in range(400)) for w in "abc")
+    rows = [(1, copied), (2, copied + " end"), (2, lone), (None, third), (None, third + " end"), (None, copied), (3, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [(r.doc_id, r.text.removesuffix(" end")) for r in one_per_group(docs).collect()]
+    assert sorted(got, key=str) == [(1, copied), (2, lone), (None, third)]
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.range(1, 200).selectExpr("id as a", "id - 1 as b")
     assert {r.root for r in components(chain).collect()} == {0}
