@@ -4,8 +4,10 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers
 in their usual form; those spans are certain.  A semi-Markov CRF adds
 disguised and unusual forms.  It scores whole spans (how many digits, which
 marks, what stands around them) and chooses boundaries and kinds of all spans
-near each other together, around the certain ones.  Spans have a bounded
-number of tokens, so decoding takes time in proportion to the text.
+near each other together, around the certain ones.  Spans end where no
+address or number goes on (a card has at most 19 digits, an address 64
+characters before its at sign and 253 after it), so decoding takes time in
+proportion to the text.
 
 The model learns from the corpus itself: places where the patterns match, the
 same places with the match disguised, and harmless numbers put there instead.
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from chirpflow.session import read_table, ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-MAX_TOKENS = 20
+MAX_DIGITS, MAX_NAME, MAX_HOST = 19, 64, 253
 #: Documents with a digit or an at sign that training looks at, in the order of a hash of their texts.
 TRAINING_DOCUMENTS = 2_000
 TRAINING_PLACES = 240
@@ -38,8 +40,14 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
-_HINT = re.compile(r"[0-9@]|[(\[]\s?(?:at|AT)\s?[)\]]")
-_TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.DOTALL)
+_HINT = re.compile(r"[0-9@]|[(\[]\s?(?i:at|dot)\s?[)\]]")
+#: At signs and dots however written, with the blanks around them: " (at) ", "[dot]", " . ".
+_SIGN = r"\s?[(\[]\s?(?:(?i:at|dot)|[.@])\s?[)\]]\s?|\s(?:(?i:at|dot)|[.@])\s|\s?@\s?"
+_TOKEN = re.compile(rf"{_SIGN}|[^\W\d_]+|[0-9]+|\s+|.", re.DOTALL)
+_ADDRESS = re.compile(rf"(?:{_SIGN}|[\w.%+-])*")
+_ADDRESS_END = re.compile(rf"(?:{_SIGN}|[\w.%+-])*\Z")
+#: Characters that one label of an address takes at most, if it has one letter: "a (dot) ".
+_LABEL = 8
 
 
 def passes_luhn(digits: str) -> bool:
@@ -77,78 +85,100 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-_AT_WORDS, _DOT_WORDS = {"at"}, {"dot"}
-_FEATURES = 34
+_FEATURES = 30
 
 
-def _describe(tokens: list[str], i: int, j: int) -> list[float] | None:
-    """Features of the span tokens[i:j]; None if no personal data looks like it."""
-    first, last = tokens[i], tokens[j - 1]
-    if not (first[0].isalnum() or first in "+(") or not last[0].isalnum():
-        return None
-    span = tokens[i:j]
+def _sign(token: str) -> str:
+    """``@`` or ``.`` for an at sign or a dot however written; other tokens as they are, blanks as one."""
+    bare = token.strip().strip("()[]").strip().lower() if len(token) > 1 else token
+    if token[0].isalnum() or bare not in ("at", "dot", "@", "."):
+        return " " if token.isspace() else token
+    return "@" if bare in ("at", "@") else "."
+
+
+def _describe(tokens: list[str], signs: list[str], i: int, j: int) -> list[float]:
+    """Features of the span tokens[i:j]."""
+    first, last, span = tokens[i], tokens[j - 1], signs[i:j]
     numbers = [t for t in span if "0" <= t[0] <= "9"]
-    words = [t.lower() for t in span if t[0].isalpha()]
-    at = span.count("@") + sum(w in _AT_WORDS for w in words) * any(t in "([" for t in span)
-    if not at and (words or not numbers):
-        return None
-    sign = next((k for k, t in enumerate(span) if t == "@" or t.lower() in _AT_WORDS), 0)
-    if at and not any(t == "." or t.lower() in _DOT_WORDS for t in span[sign:]):
-        return None
+    at, dots = "@" in span, span.count(".")
     n = sum(map(len, numbers))
-    dots = span.count(".") + sum(w in _DOT_WORDS for w in words)
-    blanks = sum(t.isspace() for t in span)
-    before, after = tokens[i - 1] if i else " ", tokens[j] if j < len(tokens) else " "
+    blanks = sum(t[0].isspace() or t[-1].isspace() for t in tokens[i:j])
+    before, after = signs[i - 1] if i else " ", signs[j] if j < len(signs) else " "
     four = len(numbers) == 4 and all(len(x) < 4 and int(x) < 256 for x in numbers)
-    after_at = words[-1] if words else ""
+    other = not at and not (four and dots == 3)
     return [
         1.0,
-        at == 1,
-        at > 1,
-        at == 1 and dots > 0,
-        at == 1 and last.isalpha() and len(last) > 1,
-        at == 1 and (after_at in _DOT_WORDS or after_at in _AT_WORDS),
-        at == 0 and four and dots == 3,
-        at == 0 and four and dots != 3,
-        at == 0 and n < 7,
-        at == 0 and 7 <= n < 9,
-        at == 0 and 9 <= n < 13,
-        at == 0 and 13 <= n < 20,
-        at == 0 and n >= 20,
-        at == 0 and 13 <= n < 20 and passes_luhn("".join(numbers)),
-        at == 0 and len(numbers) == 1,
-        at == 0 and len(numbers) == 3,
-        at == 0 and [len(x) for x in numbers[-2:]] == [3, 4],
-        at == 0 and len(numbers) > 4,
+        at,
+        at and last.isalpha() and len(last) > 1,
+        at and any(len(t) > 1 and s in "@." for t, s in zip(tokens[i:j], span)),
+        not at and four and dots == 3,
+        not at and four and dots != 3,
+        other and n < 7,
+        other and 7 <= n < 9,
+        other and 9 <= n < 13,
+        not at and n >= 13,
+        not at and n >= 13 and passes_luhn("".join(numbers)),
+        not at and len(numbers) == 1,
+        not at and len(numbers) == 3,
+        not at and [len(x) for x in numbers[-2:]] == [3, 4],
+        not at and len(numbers) > 4,
         first == "+",
         first == "(",
-        "(" in span and at == 0,
-        "-" in span and at == 0,
-        at == 0 and any(t in ",:/=$%" for t in span),
-        blanks > 0,
-        blanks > 3,
+        "(" in span and not at,
+        "-" in span and not at,
+        not at and any(t in ",:/=$%" for t in span),
+        not at and blanks > 0,
+        not at and blanks > 3,
         span.count("(") != span.count(")"),
         before[0].isalnum() or before in "@_",
         after[0].isalnum() or after in "@_",
         before in ".-/:" or before == "+",
         after in "-/:",
-        before.isspace() and after.isspace(),
-        at == 1 and span.index("@") == 0 if "@" in span else False,
-        len(span) / MAX_TOKENS,
-        at == 1 and blanks > 0 and "@" in span,
+        before == " " and after == " ",
+        0.0 if at else len(span) / 20,
+        at and any(t != "@" and "@" in t for t in tokens[i:j]),
     ]
 
 
 def _candidates(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All spans of at most MAX_TOKENS tokens that may be personal data, with features."""
-    places, rows = [], []
-    for i in range(len(tokens)):
-        if tokens[i].isspace():
+    """All spans that may be personal data, with features.
+
+    An address has one at sign, a dot after it and no blanks but those around
+    signs, and it does not stop where its name or host goes on.  A number has
+    no letters and at most four tokens between its digits.
+    """
+    signs = [_sign(t) for t in tokens]
+    solid = [t[0].isalnum() for t in tokens] + [False, False]
+    joint = [s in "._%+-" and not (t[0].isspace() and t.strip() == ".") for s, t in zip(signs, tokens)] + [False]
+    marked = [s in "@." and ("@" in t or t.strip()[0] in "([") for s, t in zip(signs, tokens)]
+    places = []
+    for i, first in enumerate(tokens):
+        if not (solid[i] or first in "+("):
             continue
-        for j in range(i + 1, min(i + MAX_TOKENS, len(tokens)) + 1):
-            if (row := _describe(tokens, i, j)) is not None:
-                places.append((i, j))
-                rows.append(row)
+        opens = solid[i] and not (i and (solid[i - 1] or i > 1 and joint[i - 1] and solid[i - 2]))
+        number, address, at, dot, mark = True, opens, False, False, False
+        digits = size = gap = 0
+        for j in range(i, len(tokens)):
+            sign = signs[j]
+            if "0" <= sign[0] <= "9":
+                digits, gap = digits + len(sign), 0
+            else:
+                gap += 1
+                number = number and not solid[j] and sign != "@"
+            number = number and digits <= MAX_DIGITS and gap <= 4
+            size += len(sign)
+            mark |= marked[j]
+            if sign == "@":
+                address, at, size = address and not at and size <= MAX_NAME + 1, True, 0
+            elif not (solid[j] or sign in "._%+-") or size > (MAX_HOST if at else MAX_NAME):
+                address = False
+            dot |= at and sign == "."
+            if not (number or address):
+                break
+            closes = not (solid[j + 1] or j + 1 < len(tokens) and joint[j + 1] and solid[j + 2])
+            if solid[j] and (number and digits or address and dot and mark and closes):
+                places.append((i, j + 1))
+    rows = [_describe(tokens, signs, i, j) for i, j in places]
     return np.array(places, dtype=np.int64).reshape(-1, 2), np.array(rows, dtype=np.float64).reshape(-1, _FEATURES)
 
 
@@ -233,22 +263,29 @@ def decode(tokens: list[str], weights: np.ndarray, taken: np.ndarray) -> list[Sp
 
 
 def _places(text: str, certain: list[Span]) -> Iterator[tuple[int, int]]:
-    """Stretches around digits and at signs, cut at white space; certain spans alone need no look."""
+    """Stretches around digits and at signs, with whole addresses; certain spans alone need no look."""
     inside = np.zeros(len(text) + 1, dtype=np.int32)
     for _, a, b in certain:
         inside[a] += 1
         inside[b] -= 1
     inside = np.cumsum(inside)
-    start = end = -1
+    start = end = reached = -1
+    done = 0
     for m in _HINT.finditer(text):
         if inside[m.start()]:
             continue
         a, b = max(m.start() - _CONTEXT, 0), min(m.end() + _CONTEXT, len(text))
+        if not m[0].isdigit() and m.start() >= reached:
+            left = max(m.start() - MAX_NAME // 2 * _LABEL, 0)
+            a = min(a, left + _ADDRESS_END.search(text[left : m.start()]).start())
+            reached = _ADDRESS.match(text, m.start(), m.end() + MAX_HOST // 2 * _LABEL + _LABEL).end()
+        b = max(b, reached)
         if a > end:
             if end > 0:
                 yield start, end
+                done = end
             start = a
-        end = b
+        start, end = max(min(start, a), done), b
     if end > 0:
         yield start, end
 
@@ -296,14 +333,14 @@ def training_examples(texts: list[str], places: int = TRAINING_PLACES, seed: int
     def add(before: str, middle: str, after: str, kind: int | None) -> None:
         parts = [[m[0] for m in _TOKEN.finditer(x)] for x in (before, middle, after)]
         i, j = len(parts[0]), len(parts[0]) + len(parts[1])
-        if kind is None or j - i <= MAX_TOKENS:
-            examples.append((sum(parts, []), [] if kind is None else [(kind, i, j)]))
+        examples.append((sum(parts, []), [] if kind is None else [(kind, i, j)]))
 
-    quota = dict.fromkeys(range(len(KINDS)), places // len(KINDS))
+    quota, plain = dict.fromkeys(range(len(KINDS)), places // len(KINDS)), places
     for text in texts:
         certain = pattern_spans(text)
         for m in _HINT.finditer(text):
-            if len(examples) < places and all(abs(m.start() - a) > 2 * _CONTEXT for _, a, _ in certain):
+            if plain and all(abs(m.start() - a) > 2 * _CONTEXT for _, a, _ in certain):
+                plain -= 1
                 add(text[max(m.start() - 20, 0) : m.start()], text[m.start() : m.end() + 20], "", None)
                 break
         for kind, a, b in certain:

@@ -48,6 +48,18 @@ def test_model_adds_disguised_data_and_leaves_numbers_alone(weights):
     assert ("email", "a@b.co") in found(text)
 
 
+def test_long_disguised_addresses_are_found_whole(weights):
+    long_host = " (dot) ".join(["department", "of", "applied", "computing", "university", "example", "org"] * 3)
+    for address in [
+        "first.last (at) mail (dot) example (dot) org",
+        "anna (at) cs (dot) uni (dot) ac (dot) uk",
+        "anna (dot) maria (dot) van (dot) der (dot) berg (at) " + long_host,
+    ]:
+        for text in (address, f"please write to {address} today", f"in 2023 we met. Ask {address}, or call"):
+            certain, added = find_spans(text, weights)
+            assert [(KINDS[k], text[a:b]) for k, a, b in certain + added] == [("email", address)]
+
+
 def test_columns_and_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "mail é a.b@c.de now"), (3, "mail é a.b@c.de now"), (None, "+1 (212) 555-0142")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(1)
