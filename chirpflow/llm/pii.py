@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import string
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpflow.llm.storage import written
 from chirpflow.session import read_table, ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_DIGITS, MAX_NAME, MAX_HOST = 19, 64, 253
-#: Documents with a digit or an at sign that training looks at, in the order of a hash of their texts.
+#: Distinct texts that training looks at: an equal share for each kind, and one for texts with other digits or at signs.
 TRAINING_DOCUMENTS = 2_000
 TRAINING_PLACES = 240
 _CONTEXT = 40
@@ -355,25 +357,37 @@ def training_examples(texts: list[str], places: int = TRAINING_PLACES, seed: int
 
 
 def learn(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> np.ndarray:
-    """Fit the model on at most ``max_documents`` texts.
+    """Fit the model on at most ``max_documents`` distinct texts.
 
-    Without any certain span in them the model adds nothing.
+    Each kind has a share of texts with a certain span of it, however rare
+    they are, chosen by a hash.  A kind without any certain span in the whole
+    corpus has nothing to learn from; a warning names it.
     """
     ship_package(documents.sparkSession)
+    groups = range(len(KINDS) + 1)
+
+    @F.arrow_udf("array<int>")
+    def kinds(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted({k for k, _, _ in pattern_spans(t)}) or [len(KINDS)] for t in texts.to_pylist()], pa.list_(pa.int32()))
 
     @F.arrow_udf("array<string>")
     def stretches(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.to_pylist():
-            spans = pattern_spans(text)[:20]
+            found = pattern_spans(text)
+            spans = [s for k in range(len(KINDS)) for s in [s for s in found if s[0] == k][:5]]
             hint = _HINT.search(text)
             out.append([text[max(a - 100, 0) : b + 100] for _, a, b in spans] or [text[max(hint.start() - 100, 0) : hint.end() + 100]])
         return pa.array(out, pa.list_(pa.string()))
 
     hinted = documents.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("order"))
-    last = [r["order"] for r in hinted.select("order").orderBy("order").limit(max_documents).collect()][-1:]
+    held = written(hinted.select("order", F.explode(kinds("text")).alias("kind")).distinct(), "kinds-of-texts")
+    share = max_documents // len(groups)
+    chosen = [[r["order"] for r in held.where(F.col("kind") == k).select("order").orderBy("order").limit(share).collect()] for k in groups]
+    if missing := [name for name, orders in zip(KINDS, chosen) if not orders]:
+        warnings.warn(f"no text holds {', '.join(missing)} in the usual form, so disguised forms are not learned")
     rows = (
-        hinted.where(F.col("order") <= (last[0] if last else 0))
+        hinted.where(F.col("order").isin(sorted({o for orders in chosen for o in orders})))
         .dropDuplicates(["order"])
         .select("order", stretches("text").alias("parts"))
         .orderBy("order")

@@ -60,6 +60,16 @@ def test_long_disguised_addresses_are_found_whole(weights):
             assert [(KINDS[k], text[a:b]) for k, a, b in certain + added] == [("email", address)]
 
 
+def test_rare_kinds_are_learned_from(spark):
+    plain = [f"page {i} of the book has {i % 7} lines" for i in range(3000)]
+    rare = [c % v.replace("%d", str(i)) for i, c in enumerate(CONTEXT[:9]) for v in VALUES]
+    docs = spark.createDataFrame([(t,) for t in plain + rare + [plain[0]] * 2000], "text string").repartition(4)
+    model = learn(docs, max_documents=100)
+    for kind, text in [("email", "ann.lee (at) shop (dot) example"), ("ip", "10[.]20[.]30[.]40"), ("phone", "(212) 555-0142"), ("card", "4111.1111.1111.1111")]:
+        _, added = find_spans(f"the value {text} here", model)
+        assert [(KINDS[k], a, b) for k, a, b in added] == [(kind, 10, 10 + len(text))]
+
+
 def test_columns_and_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "mail é a.b@c.de now"), (3, "mail é a.b@c.de now"), (None, "+1 (212) 555-0142")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(1)
