@@ -441,6 +441,10 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), one), ",")
 
 
+def _count_of(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and place all personal data in every document."""
     documents = read_table(spark, data_dir, "documents")
@@ -448,7 +452,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     certain = F.col("found.certain")
     return found.select(
         "doc_id",
-        *(F.size(F.filter(certain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)),
+        *(_count_of(certain, kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)),
         F.sha2(_listed(certain).cast("binary"), 256).alias("base_sha256"),
         _listed(F.concat(certain, "found.added")).alias("spans"),
     )

@@ -1,11 +1,23 @@
 """Personal data finder; all names, numbers and addresses are made up for the test."""
 
+import hashlib
 import random
 import re
 
 import pytest
 
-from chirpflow.llm.pii import KINDS, find_spans, fit, learn, masked, passes_luhn, pattern_spans, personal_data, training_examples
+from chirpflow.llm.pii import (
+    KINDS,
+    find_spans,
+    fit,
+    learn,
+    masked,
+    passes_luhn,
+    pattern_spans,
+    personal_data,
+    personal_data_report,
+    training_examples,
+)
 
 CONTEXT = [f"some words {i} before the value %s and after it" .replace(str(i), "xyz"[i % 3]) for i in range(40)]
 VALUES = ["jo.doe%d@mail%d.example.com", "10.2%d.3.%d", "+1 (2%d7) 555-01%d1", "4111111111111111"]
@@ -78,3 +90,20 @@ def test_columns_and_odd_rows(spark):
     assert [len(r.found.certain) for r in got] == [len(expected(t or "")) for _, t in docs.collect()]
     assert sorted(str(r.text) for r in got) == ["", "<PHONE>", "None", "mail é <EMAIL> now", "mail é <EMAIL> now"]
     assert docs.limit(0).select(personal_data(learn(docs.limit(0)))).count() == 0
+
+
+def test_report_counts_each_kind(spark, tmp_path):
+    mail, ip, card, phone = "a%d@b.example", "10.0.0.%d", "4111 1111 1111 1111", "+1 212 555 014%d"
+    texts = [None, "", "nothing here", f"{mail % 1} and {mail % 2} from {ip % 7}", f"{card}; {phone % 1}, {phone % 2}, {phone % 3}"]
+    texts += [" or ".join([mail % 5, *[ip % i for i in range(k)], *[card] * (k % 3)]) for k in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in personal_data_report(spark, str(tmp_path)).collect()}
+    assert len(got) == len(texts)
+    for doc_id, text in enumerate(texts):
+        spans = sorted(expected(text or ""))
+        listed = ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans)
+        row = got[doc_id]
+        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == k for s in spans) for k in range(4)]
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(listed.split(",")) - {""} <= set(row.spans.split(","))
