@@ -83,40 +83,48 @@ def _runs(groups: DataFrame, shift: int) -> Histogram:
     return Histogram(*(rows.iloc[:, i].to_numpy(np.int64) for i in range(1, 5)))
 
 
+def _finer(groups: DataFrame, runs: Histogram, near: np.ndarray, coarse: int, shift: int) -> Histogram:
+    """The histogram with the rows in ``near``, and those between them, read again with ``shift``.
+
+    Groups are found by their row in the first histogram, an equality join,
+    and by the range of keys wanted within it.
+    """
+    rows, place = np.unique(runs.first[near] >> coarse, return_inverse=True)
+    low, high = np.full(len(rows), np.iinfo(np.int64).max), np.full(len(rows), np.iinfo(np.int64).min)
+    np.minimum.at(low, place, runs.first[near])
+    np.maximum.at(high, place, runs.last[near])
+    at = np.minimum(np.searchsorted(rows, runs.first >> coarse), len(rows) - 1)
+    again = (rows[at] == runs.first >> coarse) & (runs.first >= low[at]) & (runs.last <= high[at])
+    ranges = groups.sparkSession.createDataFrame(
+        list(zip(rows.tolist(), low.tolist(), high.tolist())), "row long, low long, high long"
+    )
+    wanted = (F.shiftright("key", coarse) == F.col("row")) & F.col("key").between(F.col("low"), F.col("high"))
+    fine = _runs(groups.join(F.broadcast(ranges), wanted, "left_semi"), shift)
+    columns = [np.concatenate([getattr(runs, c)[~again], getattr(fine, c)]) for c in ("first", "last", "size", "groups")]
+    order = np.argsort(columns[0])
+    return Histogram(*(c[order] for c in columns))
+
+
 def shard_starts(groups: DataFrame, shards: int, histogram_rows: int = HISTOGRAM_ROWS) -> list[int]:
     """First key of each shard after the first; ``groups`` has distinct keys (long) and sizes."""
-    shift = 64 - histogram_rows.bit_length() + 1
+    coarse = shift = 64 - histogram_rows.bit_length() + 1
     runs = _runs(groups, shift)
-    while len(runs.size):
-        total = int(runs.size.sum())
+    if not len(runs.size):
+        return []
+    total = int(runs.size.sum())
+    low = max(-(-total // shards), groups.agg(F.max("size")).first()[0])
+    while True:
         high = smallest_capacity(runs, shards)
-        single = runs.size[runs.groups == 1]
-        low = max(-(-total // shards), int(single.max(initial=0)))
         early, late = greedy_cuts(runs, low, shards), np.minimum(greedy_cuts(runs, high, shards, True), total)
-        starts, ends = runs.ends[:-1], runs.ends[1:]
-        unsure = (runs.groups > 1) & (
-            (starts[:, None] <= late[None, :]) & (ends[:, None] >= early[None, :])
-        ).any(axis=1)
-        if not unsure.any():
-            cuts = greedy_cuts(runs, high, shards)[:-1]
-            rows = np.searchsorted(runs.ends, cuts)
+        near = ((runs.ends[:-1, None] <= late) & (runs.ends[1:, None] >= early)).any(axis=1)
+        if not (near & (runs.groups > 1)).any():
+            rows = np.searchsorted(runs.ends, greedy_cuts(runs, high, shards)[:-1])
             return [int(runs.first[r]) for r in rows if r < len(runs.first)]
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], unsure.astype(np.int8), [0]])))
-        chosen = F.lit(False)
-        for a, b in zip(edges[::2], edges[1::2]):
-            chosen |= F.col("key").between(int(runs.first[a]), int(runs.last[b - 1]))
-        if runs.groups[unsure].sum() <= histogram_rows:
+        if runs.groups[near].sum() <= histogram_rows:
             shift = 0
         else:
-            finer = max(1, int(histogram_rows // unsure.sum()).bit_length() - 1)
-            shift = max(0, shift - finer)
-        fine = _runs(groups.where(chosen), shift)
-        columns = [
-            np.concatenate([getattr(runs, c)[~unsure], getattr(fine, c)]) for c in ("first", "last", "size", "groups")
-        ]
-        order = np.argsort(columns[0])
-        runs = Histogram(*(c[order] for c in columns))
-    return []
+            shift = max(0, shift - max(1, int(histogram_rows // near.sum()).bit_length() - 1))
+        runs = _finer(groups, runs, near, coarse, shift)
 
 
 def assign_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -34,6 +34,20 @@ def test_cuts_are_optimal_with_a_coarse_histogram(spark):
         assert max(loads.values()) == best_capacity([s for _, s in sorted(rows)], 7)
 
 
+def test_one_group_with_a_third_of_all_bytes(spark):
+    rng = random.Random(8)
+    rows = [(rng.getrandbits(64) - 2**63, rng.randrange(1, 200)) for _ in range(50_000)]
+    heavy = sum(size for _, size in rows) // 2
+    rows[31] = (rows[31][0], heavy)
+    groups = spark.createDataFrame(rows, "key long, size long").repartition(4).cache()
+    for histogram_rows in (1 << 16, 1 << 9):
+        starts = shard_starts(groups, 16, histogram_rows)
+        loads = [0] * 16
+        for key, size in rows:
+            loads[sum(key >= s for s in starts)] += size
+        assert max(loads) == heavy
+
+
 def test_every_row_has_a_place(spark, tmp_path):
     rows = [(i, f"text {i % 40}", "x") for i in range(200)] + [(7, None, "x"), (7, None, "x"), (None, "", "x"), (1, "long " * 9000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
