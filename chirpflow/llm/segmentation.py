@@ -29,9 +29,23 @@ from chirpflow.session import read_table, ship_package
 
 META = "▁"
 _REMEMBERED = 500_000
+#: Beginnings of words up to this length are solved once for all words.
+_SHARED_LENGTH = 24
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
 
+class _Beginnings:
+    """Steps (cost, last piece, packed ids) of a word's beginnings, by length."""
+
+    __slots__ = ("_part", "_steps")
+
+    def __init__(self, part: str, steps: dict[str, tuple[float, int, bytes]]) -> None:
+        self._part, self._steps = part, steps
+
+    def __getitem__(self, end: int) -> tuple[float, int, bytes]:
+        return self._steps[self._part[:end]]
+
+
 class PieceTransducer:
     """Encode and decode with the pieces (text, score) of a merge model, by id."""
 
@@ -40,9 +54,14 @@ class PieceTransducer:
         self._bytes = {int(m[1], 16): i for i, (p, _) in enumerate(pieces) if (m := _BYTE.fullmatch(p))}
         self._ids = {p: i for i, (p, _) in enumerate(pieces) if i >= specials and not _BYTE.fullmatch(p)}
         self._weights = [-score for _, score in pieces]
-        #: Piece machine: every beginning of a piece, with the id where it ends one, else -1.
-        self._starts = {p[:n]: -1 for p in self._ids for n in range(1, len(p))} | self._ids
-        self._neighbours: dict[int, bool] = {}
+        #: Every ending of a piece.
+        self._ends = {p[n:] for p in self._ids for n in range(len(p))}
+        #: Characters in each piece; none for bytes, at the end.
+        self._lengths = [len(p) for p, _ in pieces] + [0]
+        self._neighbours: dict[tuple[int, int], float] = {}
+        self._packed = [array("i", [i]).tobytes() for i in range(len(pieces))]
+        #: Steps of all beginnings of short words, shared by the words.
+        self._shared: dict[str, tuple[float, int, bytes]] = {"": (0.0, -1, b"")}
         self._known: dict[str, bytes] = {}
         self._texts = np.array([p.replace(META, " ") for p, _ in pieces], dtype=object)
         self._texts[:specials] = ""
@@ -63,57 +82,72 @@ class PieceTransducer:
                 return symbols
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
-    def _accepts(self, left: int, right: int) -> bool:
-        """Whether the merges leave these pieces next to each other; left is -1 at a start."""
-        pair = [self.pieces[i][0] for i in (left, right) if i >= 0]
-        return self._merge([*"".join(pair)]) == pair
-
-    def _solve(self, part: str) -> list[int]:
-        """Ids along the cheapest path through one part.
-
-        Only the model's own encoding has finite weight, and so has only its
-        beginning up to any position.  The search follows the longest arc
-        first and marks positions from which no path leads on.
+    def _neighbour_cost(self, left: int, right: int) -> float:
+        """0 where the merges leave these pieces next to each other, else infinite; left is -1 at a start."""
+        cost = self._neighbours.get((left, right))
+        if cost is None:
+            pair = [self.pieces[i][0] for i in (left, right) if i >= 0]
+            cost = self._neighbours[left, right] = 0.0 if self._merge([*"".join(pair)]) == pair else math.inf
+        return cost
+
+    def _last_arc(self, part: str, end: int, steps: dict[int, tuple] | _Beginnings) -> tuple[float, int, int]:
+        """Least cost of a path up to ``end``, its last piece (-1: bytes) and where that starts.
+
+        ``steps`` has cost and last piece for every earlier position.  At most
+        one arc into a position keeps the cost finite, so the search ends with
+        it.  It tries the last piece before, one character longer, then the
+        character alone, then all pieces that end here.
         """
-        size, starts, accepted, width = len(part), self._starts, self._neighbours, len(self.pieces)
-        path: list[tuple[int, int]] = []
-        trail, dead, at, left, arcs = [], set(), 0, -1, None
-        while at < size:
-            if arcs is None:
-                arcs = []
-                for end in range(at + 1, size + 1):
-                    piece = starts.get(part[at:end])
-                    if piece is None:
-                        break
-                    if piece >= 0:
-                        arcs.append((piece, end))
-                if not arcs:
-                    arcs.append((-1, at + 1))
-            while arcs:
-                piece, end = arcs.pop()
-                if end in dead:
-                    continue
-                if piece >= 0:
-                    fits = accepted.get(left * width + piece)
-                    if fits is None:
-                        fits = accepted[left * width + piece] = self._accepts(left, piece)
-                    if not fits:
-                        continue
-                trail.append((at, left, arcs))
-                path.append((piece, at))
-                at, left, arcs = end, piece, None
-                break
-            else:
-                dead.add(at)
-                at, left, arcs = trail.pop()
-                path.pop()
-        ids = []
-        for piece, start in path:
-            if piece >= 0:
-                ids.append(piece)
-            else:
-                ids += [self._bytes.get(b, 0) for b in part[start].encode("utf-8", "replace")]
-        return ids
+        ids, ends = self._ids, self._ends
+        if part[end - 1] not in ids:
+            return steps[end - 1][0], -1, end - 1
+        longer = end - 1 - self._lengths[steps[end - 1][1]]
+        first = end - 1
+        for start in (longer, first):
+            piece = ids.get(part[start:end])
+            if piece is not None:
+                cost, left = steps[start][:2]
+                cost += self._weights[piece] + self._neighbour_cost(left, piece)
+                if cost < math.inf:
+                    return cost, piece, start
+        while first and part[first - 1 : end] in ends:
+            first -= 1
+        best = (math.inf, -1, end - 1)
+        for start in range(first, end - 1):
+            piece = ids.get(part[start:end])
+            if piece is not None:
+                cost, left = steps[start][:2]
+                best = min(best, (cost + self._weights[piece] + self._neighbour_cost(left, piece), piece, start))
+                if best[0] < math.inf:
+                    break
+        return best
+
+    def _written(self, piece: int, character: str) -> bytes:
+        """What an arc writes: its piece, or the bytes of a character of no piece."""
+        return self._packed[piece] if piece >= 0 else b"".join(
+            self._packed[self._bytes.get(b, 0)] for b in character.encode("utf-8", "replace")
+        )
+
+    def _solve(self, part: str) -> bytes:
+        """Packed ids along the cheapest path through one part."""
+        if len(part) > _SHARED_LENGTH:
+            steps = {0: (0.0, -1, 0)}
+            for end in range(1, len(part) + 1):
+                steps[end] = self._last_arc(part, end, steps)
+            out, end = [], len(part)
+            while end:
+                _, piece, start = steps[end]
+                out.append(self._written(piece, part[start]))
+                end = start
+            return b"".join(reversed(out))
+        beginnings = _Beginnings(part, self._shared)
+        end = len(part)
+        while part[:end] not in self._shared:
+            end -= 1
+        for end in range(end + 1, len(part) + 1):
+            cost, piece, start = self._last_arc(part, end, beginnings)
+            self._shared[part[:end]] = (cost, piece, beginnings[start][2] + self._written(piece, part[start]))
+        return self._shared[part][2]
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; an empty text has none."""
@@ -139,8 +173,9 @@ class PieceTransducer:
     def _learn(self, part: str) -> bytes:
         if len(self._known) >= _REMEMBERED:
             self._known.clear()
+            self._shared = {"": (0.0, -1, b"")}
         whole = part if part.startswith(META) else META + part
-        self._known[part] = ids = array("i", self._solve(whole)).tobytes()
+        self._known[part] = ids = self._solve(whole)
         return ids
 
     def decode(self, ids: np.ndarray) -> str:

@@ -39,7 +39,7 @@ _WITH_CHECKS = 0x80
 
 
 #: White space other than the space and the line feed.
-_RARE_SPACE = re.compile(r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_RARE_SPACE = r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 class WordEncoder:
@@ -48,7 +48,8 @@ class WordEncoder:
     A space between two visible characters always starts a new word of a
     byte-level tokenizer, so the ids of a text are those of its parts cut at
     such spaces, and only new words go through the tokenizer.  A text with
-    other white space beside a space goes through it whole.
+    other white space beside a space, or with a special token written out,
+    goes through it whole.
     """
 
     _WORDS_PER_CALL = 50
@@ -59,7 +60,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join([_RARE_SPACE, *added]))
         size = self._tokenizer.get_vocab_size()
         self.dtype = "<u2" if size <= 1 << 16 else "<u4"
         self._opens = np.zeros(size, dtype=bool)
@@ -86,7 +88,7 @@ class WordEncoder:
         known, cut = self._known, {}
         for number, text in enumerate(texts):
             parts = text.split(" ")
-            if "" in parts or " \n" in text or "\n " in text or _RARE_SPACE.search(text):
+            if "" in parts or " \n" in text or "\n " in text or self._whole.search(text):
                 cut[number] = None
             else:
                 cut[number] = parts

@@ -13,14 +13,12 @@ from tokenizers import Tokenizer
 from chirpflow.llm.token_files import FrameReader, FrameWriter, WordEncoder, read_token_files, write_token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = ["", " ", "  ", "a", " a", "a ", "a  b", "a   b\n\n c", "a\n b \nc", "x\0y z", "  a  b", "don't we'll", "<|endoftext|> x", "日本 語 🙂 é\r\n\t z", "  1 2  !!"]
+ODD = ["", " ", "  ", "a", " a", "a ", "a  b", "a   b\n\n c", "a\n b \nc", "x\0y z", "  a  b", "don't we'll", "<|endoftext|> x", "a<|endoftext|>b <|endoftext", "日本 語 🙂 é\r\n\t z", "  1 2  !!"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(FILE)
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(FILE)
 
 
 def test_encoder_equals_tokenizer(spark, small_dir, tokenizer):
