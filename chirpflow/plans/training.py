@@ -21,14 +21,16 @@ from chirpflow.operators.metrics import clipped_log_loss, predicted
 from chirpflow.operators.scoring import embedding_matrix, score_records
 from chirpflow.operators.split import SPLITS
 from chirpflow.operators.vectors import embed_features, last_vectors
-from chirpflow.plans.corpus import build_vocabulary, split_rows, stop_words, vocabulary
+from chirpflow.plans.corpus import build_vocabulary, corpus_tokens, split_rows, stop_words, vocabulary
 from chirpflow.plans.features import DIM, LENGTH, RECORD_KEYS, feature_records, vectors_by_id
 from chirpflow.plans.models import promote_version
 from chirpflow.plans.streams import serve_saved_classifier
 from chirpflow.session import new_output_dir, read_table, spread_for_cpu, table_path
 from chirpflow.sources import features as FS
+from chirpflow.sources.lines import load_word_vectors
 from chirpflow.training import networks as N
 from chirpflow.training.trainer import TrainConfig, evaluate, fit, history_frame, save_model
+from chirpflow.training.word_vectors import stored_word_vectors
 
 _FITS: dict = {}
 
@@ -56,9 +58,11 @@ class RawTweetInputs:
     """Records featurized from the corpus with the train split's own vocabulary.
 
     Rows without a tweet or a label cannot be used; they are set aside.
+    ``vector_lines`` holds the lines of the vector file to start from, by
+    default those of the data folder.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, n: int = LENGTH):
+    def __init__(self, spark: SparkSession, data_dir: str, n: int = LENGTH, vector_lines: DataFrame | None = None):
         rows = split_rows(spark, data_dir)
         usable = F.col("tweet").isNotNull() & F.col("sentiment").isNotNull()
         self.excluded = rows.where(~usable)
@@ -71,7 +75,9 @@ class RawTweetInputs:
             "features", (F.col("sentiment") / F.lit(4.0)).alias("label"),
         ).checkpoint()
         self.train, self.dev, self.eval = (self.valid.where(F.col("shard") == s) for s in SPLITS)
-        known = last_vectors(read_table(spark, data_dir, "vector_lines"), DIM).select("token", "vector")
+        if vector_lines is None:
+            vector_lines = read_table(spark, data_dir, "vector_lines")
+        known = last_vectors(vector_lines, DIM).select("token", "vector")
         self.vectors = self.vocabulary.join(known, "token", "left")
         self.embedding = embedding_matrix(self.vectors, DIM)
 
@@ -219,9 +225,23 @@ def serve_trained_model(spark: SparkSession, data_dir: str, epochs: int = 10) ->
     )
 
 
-def train_from_raw_tweets(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
+def build_word_vectors(spark: SparkSession, data_dir: str, path: str | None = None, **options) -> DataFrame:
+    """Learn word vectors from the whole corpus and write them as a vector file.
+
+    Returns what the file holds: line_no, token and vector, frequent tokens
+    first.  ``train_from_raw_tweets`` can start from its lines.
+    """
+    tokens = corpus_tokens(spark, data_dir).select("tokens").persist()
+    lines = stored_word_vectors(tokens, path, dim=DIM, **options)
+    tokens.unpersist()
+    return load_word_vectors(lines, DIM)[0]
+
+
+def train_from_raw_tweets(
+    spark: SparkSession, data_dir: str, epochs: int = 10, vector_lines: DataFrame | None = None
+) -> DataFrame:
     """From the raw corpus to a saved CNN: split, vocabulary, features, fit, evaluation."""
-    inputs = RawTweetInputs(spark, data_dir)
+    inputs = RawTweetInputs(spark, data_dir, vector_lines=vector_lines)
     metrics = train_model(spark, data_dir, "cnn", epochs, inputs=inputs)["metrics"]
     used = {r.shard: r["count"] for r in inputs.valid.groupBy("shard").count().collect()}
     row = ("cnn", *[used.get(s, 0) for s in SPLITS], inputs.excluded.count(), metrics["loss"], metrics["accuracy"])
