@@ -11,6 +11,7 @@ from one fit (history, tuned vectors, scores) do not train again.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators.encode import featurize
 from chirpflow.operators.metrics import clipped_log_loss, predicted
-from chirpflow.operators.scoring import embedding_matrix, score_records
+from chirpflow.operators.scoring import embedding_matrix, vectors_fit_broadcast
 from chirpflow.operators.split import SPLITS
 from chirpflow.operators.vectors import embed_features, last_vectors
 from chirpflow.plans.corpus import build_vocabulary, corpus_tokens, split_rows, stop_words, vocabulary
@@ -29,12 +30,23 @@ from chirpflow.session import new_output_dir, read_table, spread_for_cpu, table_
 from chirpflow.sources import features as FS
 from chirpflow.sources.lines import load_word_vectors
 from chirpflow.training import networks as N
-from chirpflow.training.trainer import TrainConfig, evaluate, fit, history_frame, save_model
+from chirpflow.training.trainer import TrainConfig, evaluate, fit, history_frame, save_model, score_fitted
 from chirpflow.training.word_vectors import stored_word_vectors
 
 _FITS: dict = {}
 
 
+#: Bytes (as doubles) up to which every training worker gets the whole vector table.
+WHOLE_TABLE_BYTES = 256 << 20
+
+
+def starting_table(vectors: DataFrame, limit: int = WHOLE_TABLE_BYTES) -> np.ndarray | DataFrame:
+    """The vectors as a matrix by id, or as they are where that would be too large."""
+    if vectors_fit_broadcast(vectors, DIM, limit):
+        return embedding_matrix(vectors, DIM)
+    return vectors.select("token_id", "vector")
+
+
 class TrainingInputs:
     """Parsed, checked and split feature records plus starting vectors."""
 
@@ -49,7 +61,7 @@ class TrainingInputs:
         self.eval = valid.where(F.col("shard").startswith("eval/"))
         self.valid = valid
         self.vectors = vectors_by_id(spark, data_dir, DIM)
-        self.embedding = embedding_matrix(self.vectors, DIM)
+        self.embedding = starting_table(self.vectors)
         self.vocabulary = vocabulary(spark, data_dir)
         self.stop_words = stop_words(spark, data_dir)
 
@@ -79,7 +91,7 @@ class RawTweetInputs:
             vector_lines = read_table(spark, data_dir, "vector_lines")
         known = last_vectors(vector_lines, DIM).select("token", "vector")
         self.vectors = self.vocabulary.join(known, "token", "left")
-        self.embedding = embedding_matrix(self.vectors, DIM)
+        self.embedding = starting_table(self.vectors)
 
 
 def _inputs(spark, data_dir, strict: bool = False) -> TrainingInputs:
@@ -115,10 +127,10 @@ def train_model(
     model_dir = model_dir or new_output_dir(spark, "models")
     config = TrainConfig(kind=kind, epochs=epochs, widths=widths)
     result = fit(spark, inputs.train, inputs.dev, inputs.embedding, config, run_dir)
-    metrics = evaluate(inputs.eval, kind, result.params, widths)
+    metrics = evaluate(inputs.eval, kind, result.params, widths, result.vectors)
     folder = save_model(
         spark, result.params, kind, version, model_dir, result.history,
-        inputs.vocabulary, inputs.stop_words, config.length, widths,
+        inputs.vocabulary, inputs.stop_words, config.length, widths, result.vectors,
     )
     inputs.excluded.write.mode("errorifexists").parquet(f"{folder}/excluded")
     out = {
@@ -206,10 +218,9 @@ def score_with_trained_model(
 ) -> DataFrame:
     """Probabilities of a fitted model for every valid record, all splits."""
     fitted = train_model(spark, data_dir, kind, epochs)
-    scored = score_records(
-        fitted["inputs"].valid.select("shard", "line_no", "features"), kind,
-        fitted["result"].params, widths=fitted["widths"],
-    )
+    result = fitted["result"]
+    records = fitted["inputs"].valid.select("shard", "line_no", "features")
+    scored = score_fitted(records, kind, result.params, fitted["widths"], result.vectors)
     return scored.select("shard", "line_no", F.lit(kind).alias("model"), "probability")
 
 

@@ -1,5 +1,7 @@
 """Classifier gradients, a small fit, and saved-model round trips."""
 
+import dataclasses
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +104,35 @@ def test_resume_continues_from_last_epoch(spark, tmp_path):
     full = TrainConfig(kind="cnn", epochs=4, batch_size=32, length=20, widths={"filters": 4, "hidden": 4})
     result = fit(spark, train, dev, table, full, run)
     assert [h["epoch"] for h in result.history] == [1, 2, 3, 4]
+
+
+def test_partitioned_vector_table_equals_the_whole_one(spark, tmp_path):
+    train, dev = _separable(spark, 256, 0), _separable(spark, 48, 1)
+    table = np.random.default_rng(3).normal(size=(18, 4)).astype(np.float32)
+    table[5, 0] = np.inf
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(table)]
+    vectors = spark.createDataFrame(rows, "token_id int, vector array<float>").repartition(3)
+    for workers in (1, 3):
+        config = TrainConfig(kind="cnn", epochs=3, batch_size=32, learning_rate=0.01, length=20,
+                             widths={"filters": 4, "hidden": 4}, max_workers=workers, min_local_steps=2)
+        whole = fit(spark, train, dev, table, config)
+        run = str(tmp_path / f"run{workers}")
+        fit(spark, train, dev, vectors, dataclasses.replace(config, epochs=1), run)
+        parts = fit(spark, train, dev, vectors, config, run)
+        assert "embedding" not in parts.params
+        for name, value in parts.params.items():
+            assert np.allclose(value, whole.params[name], atol=1e-5), name
+        found = {r.token_id: r.vector for r in parts.vectors.collect()}
+        assert np.allclose([found[i] for i in range(18)], whole.params["embedding"], atol=1e-5)
+        assert np.allclose([h["dev_loss"] for h in parts.history], [h["dev_loss"] for h in whole.history], atol=1e-5)
+    words = spark.createDataFrame([("<pad>", 0)], "token string, token_id int")
+    folder = save_model(spark, parts.params, "cnn", 1, str(tmp_path / "m"), None, words, [], 20, config.widths, parts.vectors)
+    loaded = load_model(spark, folder)
+    assert np.allclose(loaded.params["embedding"], whole.params["embedding"], atol=1e-5)
+
+
+def test_fit_stops_without_progress(spark):
+    config = TrainConfig(kind="cnn", epochs=8, batch_size=32, learning_rate=0.0, length=20,
+                         widths={"filters": 4, "hidden": 4}, patience=2)
+    table = np.ones((18, 4), np.float32)
+    assert len(fit(spark, _separable(spark, 64, 0), _separable(spark, 32, 1), table, config).history) == 3
