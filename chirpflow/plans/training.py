@@ -11,6 +11,8 @@ from one fit (history, tuned vectors, scores) do not train again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -31,6 +33,7 @@ from chirpflow.sources import features as FS
 from chirpflow.sources.lines import load_word_vectors
 from chirpflow.training import networks as N
 from chirpflow.training.trainer import TrainConfig, evaluate, fit, history_frame, save_model, score_fitted
+from chirpflow.training.tuning import search
 from chirpflow.training.word_vectors import stored_word_vectors
 
 _FITS: dict = {}
@@ -263,6 +266,40 @@ def train_from_raw_tweets(
     )
 
 
+def tune_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    learning_rates: Sequence[float] = (0.00025, 0.0005, 0.001),
+    epochs: int = 10,
+    halve_after: Sequence[int] = (),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Fit the CNN at several learning rates and choose rate and epochs on dev.
+
+    Returns dev loss and accuracy of every rate after every epoch.  The row
+    with the lowest dev loss is ``chosen`` (ties: the earlier epoch, then the
+    lower rate); that model, as it was then, is saved, and alone evaluated on
+    eval records.  After each number of epochs in ``halve_after`` only the
+    better half of the rates goes on.
+    """
+    inputs = _inputs(spark, data_dir)
+    configs = [TrainConfig(kind="cnn", epochs=epochs, learning_rate=rate) for rate in learning_rates]
+    found = search(spark, inputs.train, inputs.dev, inputs.embedding, configs, halve_after)
+    accuracy = evaluate(inputs.eval, "cnn", found.params, vectors=found.vectors)["accuracy"]
+    save_model(
+        spark, found.params, "cnn", 1, model_dir or new_output_dir(spark, "tuned-models"), found.history,
+        inputs.vocabulary, inputs.stop_words, found.best.config.length, vectors=found.vectors,
+    )
+    rows = [
+        (t.config.learning_rate, t.epoch, t.dev_loss, t.dev_accuracy, t is found.best, accuracy if t is found.best else None)
+        for t in found.trials
+    ]
+    return spark.createDataFrame(
+        rows,
+        "learning_rate double, epoch int, dev_loss double, dev_accuracy double, chosen boolean, eval_accuracy double",
+    )
+
+
 def promote_model_version(
     spark: SparkSession, data_dir: str, epochs: int = 10, model_dir: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirpflow.functions.whole_json import is_json_object
+
 RECORD_SCHEMA = (
     "sentiment long, twitterid long, tweet string, features array<int>, _corrupt string"
 )
@@ -29,12 +31,7 @@ def parse_feature_lines(lines: DataFrame) -> DataFrame:
     rec = lines.select(
         "shard", "line_no", "line", F.inline(F.array(F.struct(parsed.alias("r"))))
     )
-    # Read as the only item of a list, a line with anything after its object fails.
-    listed = "try_parse_json(concat('[', line, ']'))"
-    is_object = F.expr(f"coalesce(schema_of_variant({listed}) like 'ARRAY<OBJECT%', false)") & F.expr(
-        f"variant_get({listed}, '$[1]') is null"
-    )
-    ok = F.col("r").isNotNull() & F.col("r._corrupt").isNull() & is_object
+    ok = F.col("r").isNotNull() & F.col("r._corrupt").isNull() & is_json_object("line")
     return rec.select(
         "shard",
         "line_no",

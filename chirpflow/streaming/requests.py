@@ -1,7 +1,7 @@
 """Scoring requests: parsing, quarantine and prediction records.
 
-A request body is a JSON object whose key ``tweet`` holds the text.  Bodies
-are parsed once into Spark's variant type, which keeps each value's JSON
+A request body is a JSON object whose key ``tweet`` holds the text.  The
+tweet is read into Spark's variant type, which keeps each value's JSON
 type, so a missing key, a JSON null and a non-string value can be told
 apart without a Python parser.
 """
@@ -11,45 +11,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chirpflow.functions.whole_json import is_json_object
 from chirpflow.operators.scoring import label_of
 
 REQUEST_SCHEMA = "request_id long, sent_at timestamp, body string"
 
 
 def _with_parsed(requests: DataFrame) -> DataFrame:
-    """Add ``_v``, the body parsed once as a variant (null when not JSON).
+    """Add whether the body is a JSON object, and its tweet as a variant.
 
     A one-element inline keeps later filters above the parse, so each body
     is parsed once however many columns read it.
     """
-    # Read as the only item of a list, a body with anything after its value fails.
-    only_item = F.expr(
-        "transform(array(try_parse_json(concat('[', body, ']'))), "
-        "v -> if(variant_get(v, '$[1]') is null, variant_get(v, '$[0]'), null))[0]"
-    )
-    parsed = F.struct(only_item.alias("_v"))
+    tweet = F.from_json("body", "tweet variant")["tweet"]
+    parsed = F.struct(is_json_object("body").alias("_object"), tweet.alias("_tweet"))
     return requests.select("*", F.inline(F.array(parsed)))
 
 
-def reject_reason(v: str = "_v") -> Column:
+def reject_reason() -> Column:
     """Why a parsed body cannot be scored, or null when it can.
 
     ``not_json`` (not a JSON object), ``missing_tweet``, ``null_tweet`` or
     ``not_string``; the first that applies wins.  An empty string is fine.
     """
-    parsed = F.col(v)
-    value = F.expr(f"variant_get({v}, '$.tweet')")
     return (
-        F.when(parsed.isNull() | ~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_json"))
-        .when(value.isNull(), F.lit("missing_tweet"))
-        .when(F.expr(f"is_variant_null(variant_get({v}, '$.tweet'))"), F.lit("null_tweet"))
-        .when(F.expr(f"schema_of_variant(variant_get({v}, '$.tweet'))") != "STRING", F.lit("not_string"))
+        F.when(~F.col("_object"), F.lit("not_json"))
+        .when(F.col("_tweet").isNull(), F.lit("missing_tweet"))
+        .when(F.is_variant_null("_tweet"), F.lit("null_tweet"))
+        .when(F.schema_of_variant("_tweet") != "STRING", F.lit("not_string"))
     )
 
 
-def tweet_of(v: str = "_v") -> Column:
-    """The string value of the parsed body's ``tweet`` key."""
-    return F.expr(f"variant_get({v}, '$.tweet', 'string')")
+def tweet_of() -> Column:
+    """The string value of the parsed body's ``tweet`` key; of repeated keys, the last."""
+    return F.variant_get("_tweet", "$", "string")
 
 
 def with_reason(requests: DataFrame) -> DataFrame:
@@ -62,7 +57,7 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
         with_reason(requests)
         .where(F.col("reason").isNull())
         .withColumn("tweet", tweet_of())
-        .drop("reason", "_v")
+        .drop("reason", "_object", "_tweet")
     )
 
 

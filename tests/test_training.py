@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators.scoring import score_records
 from chirpflow.training import networks as N
-from chirpflow.training.trainer import TrainConfig, fit, load_model, save_model
+from chirpflow.training.trainer import TrainConfig, evaluate, fit, load_model, save_model
+from chirpflow.training.tuning import Trial, best_trial, search
 
 WIDTHS = {"filters": 6, "hidden": 5, "dense": (7, 6, 5, 4), "deep": (3, 4, 5, 6), "deep_hidden": 7, "rnn": 3}
 
@@ -131,8 +132,22 @@ def test_partitioned_vector_table_equals_the_whole_one(spark, tmp_path):
     assert np.allclose(loaded.params["embedding"], whole.params["embedding"], atol=1e-5)
 
 
-def test_fit_stops_without_progress(spark):
-    config = TrainConfig(kind="cnn", epochs=8, batch_size=32, learning_rate=0.0, length=20,
-                         widths={"filters": 4, "hidden": 4}, patience=2)
-    table = np.ones((18, 4), np.float32)
-    assert len(fit(spark, _separable(spark, 64, 0), _separable(spark, 32, 1), table, config).history) == 3
+def test_search_chooses_by_dev_loss_and_drops_poor_fits(spark):
+    train, dev = _separable(spark, 256, 0), _separable(spark, 48, 1)
+    table = np.random.default_rng(3).normal(size=(18, 4)).astype(np.float32)
+    config = TrainConfig(kind="cnn", batch_size=32, length=20, widths={"filters": 4, "hidden": 4})
+    configs = [dataclasses.replace(config, learning_rate=r, epochs=4) for r in (0.0, 1e-6, 0.01, 0.003)]
+    full = search(spark, train, dev, table, configs)
+    assert [(t.config.learning_rate, t.epoch) for t in full.trials] == [(c.learning_rate, e) for c in configs for e in range(1, 5)]
+    assert full.best.dev_loss == min(t.dev_loss for t in full.trials)
+    scored = evaluate(dev, "cnn", full.params, config.widths)
+    assert abs(scored["loss"] - full.best.dev_loss) < 1e-6
+    halved = search(spark, train, dev, table, configs, halve_after=(1, 2))
+    assert [sum(t.config.learning_rate == c.learning_rate for t in halved.trials) for c in configs] == [1, 1, 4, 2]
+    assert halved.best == full.best
+
+
+def test_ties_go_to_the_earlier_epoch_then_the_lower_rate():
+    slow, fast = TrainConfig(learning_rate=0.1), TrainConfig(learning_rate=0.2)
+    trials = [Trial(fast, 1, None, None), Trial(fast, 2, 0.5, 0.9), Trial(slow, 3, 0.5, 0.9), Trial(slow, 2, 0.5, 0.9), Trial(slow, 1, float("nan"), 0.0)]
+    assert best_trial(trials) == trials[3]
