@@ -6,8 +6,8 @@ lookup, padding and the model's forward pass run in one Arrow-batched
 Python step with the serving vocabulary and weights broadcast, so every
 stage is row-local and the streams need no aggregation before their
 sinks.  Sinks are checkpointed: the JSON file sink commits each batch
-once, and table merges write one snapshot per batch id, so a restart
-neither loses nor repeats records.
+once, and keyed tables merge each batch once, so a restart neither loses
+nor repeats records.
 """
 
 from __future__ import annotations
@@ -50,6 +50,7 @@ from chirpflow.session import (
 from chirpflow.sources.lines import DEFAULT_CAP, SERVING_CAP, special_ids
 from chirpflow.sources.weights import load_weights
 from chirpflow.streaming import requests as R
+from chirpflow.streaming.keyed_table import KeyedTable
 from chirpflow.training import networks as N
 from chirpflow.training.trainer import load_model
 
@@ -289,24 +290,6 @@ def batch_featurize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- merged tables ---------------------------------------------------------------
 
 
-def merge_snapshot(batch: DataFrame, batch_id: int, table_dir: str, key: str) -> None:
-    """Merge a batch into a keyed table, writing snapshot ``batch_id``.
-
-    Snapshot ``k`` is snapshot ``k - 1`` with the batch's keys replaced or
-    inserted, so replaying a batch after a restart rewrites the same
-    snapshot instead of merging twice.
-    """
-    spark = batch.sparkSession
-    previous = _latest_snapshot(table_dir, below=batch_id)
-    latest = batch.dropDuplicates([key])
-    if previous is not None:
-        old = spark.read.parquet(previous)
-        merged = old.join(latest.select(key), key, "left_anti").unionByName(latest)
-    else:
-        merged = latest
-    merged.write.mode("overwrite").parquet(f"{table_dir}/snapshot={batch_id:012d}")
-
-
 def _latest_snapshot(table_dir: str, below: int | None = None, spark: SparkSession | None = None) -> str | None:
     """The newest committed snapshot folder, optionally older than ``below``."""
     spark = spark or SparkSession.getActiveSession()
@@ -319,11 +302,6 @@ def _latest_snapshot(table_dir: str, below: int | None = None, spark: SparkSessi
     return f"{table_dir}/snapshot={max(ids):012d}" if ids else None
 
 
-def read_merged(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    path = _latest_snapshot(table_dir)
-    return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
-
-
 def upsert_prediction_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: int = 2
 ) -> DataFrame:
@@ -334,17 +312,16 @@ def upsert_prediction_table(
     records = predictions(stream, model).select(
         "request_id", "sentiment", "tweet", "probability", "request_time_stamp"
     )
-    table_dir = f"{out_dir}/table"
+    table = KeyedTable(
+        spark, f"{out_dir}/table",
+        "request_id long, sentiment string, tweet string, probability double, request_time_stamp timestamp",
+        "request_id",
+    )
     _run(
-        records.writeStream.foreachBatch(
-            lambda df, batch_id: merge_snapshot(df, batch_id, table_dir, "request_id")
-        ),
+        records.writeStream.foreachBatch(lambda df, batch_id: table.merge(df, batch_id, "request_time_stamp")),
         f"{out_dir}/_checkpoints/table",
     )
-    return read_merged(
-        spark, table_dir,
-        "request_id long, sentiment string, tweet string, probability double, request_time_stamp timestamp",
-    )
+    return table.read()
 
 
 def hourly_request_sentiment(
@@ -375,17 +352,16 @@ def hourly_request_sentiment(
             (F.col("positive") / F.col("requests")).alias("positive_share"),
         )
     )
-    table_dir = f"{out_dir}/table"
+    table = KeyedTable(
+        spark, f"{out_dir}/table",
+        "window_start timestamp, requests long, positive long, positive_share double",
+        "window_start", buckets=8,
+    )
     _run(
-        hourly.writeStream.outputMode("update").foreachBatch(
-            lambda df, batch_id: merge_snapshot(df, batch_id, table_dir, "window_start")
-        ),
+        hourly.writeStream.outputMode("update").foreachBatch(table.merge),
         f"{out_dir}/_checkpoints/hourly",
     )
-    return read_merged(
-        spark, table_dir,
-        "window_start timestamp, requests long, positive long, positive_share double",
-    )
+    return table.read()
 
 
 # --- batch reports -----------------------------------------------------------------

@@ -51,15 +51,6 @@ def test_restart_writes_no_record_twice(spark, small_dir, tmp_path):
     assert S.read_rejects(spark, out).count() == 10
 
 
-def test_merge_snapshot_replaces_by_key(spark, tmp_path):
-    table = str(tmp_path / "t")
-    S.merge_snapshot(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0, table, "k")
-    S.merge_snapshot(spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), 1, table, "k")
-    S.merge_snapshot(spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), 1, table, "k")
-    got = sorted((r.k, r.v) for r in S.read_merged(spark, table, "k long, v string").collect())
-    assert got == [(1, "a"), (2, "c"), (3, "d")]
-
-
 def test_stream_results_equal_batch(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
 
