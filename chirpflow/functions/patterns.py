@@ -57,15 +57,20 @@ CHARACTER_RUN = r"(?d)(.)\1{2,}"
 _NAME_BODY = "A-Za-z0-9_"
 HANDLE = f"(?<![{_NAME_BODY}!@#$%&*])@[{_NAME_BODY}]{{1,20}}+(?!@)"
 
+# Stands for a '<' that no '>' closes, so that the tag class is not tried there.
+# The private-use character counts as '<' in every other class.
+OPEN_MARK = "\uE000"
+UP_TO_CLOSE = f"[^>{SPACE_BODY}]+>?|[>{SPACE_BODY}]+"
+
 # Emoticons: optional hat, eyes, optional nose, mouth; the same mirrored;
 # or a heart.
 _MOUTH = r"[)\](\[dDpP/:}{@|\\]"
 _EYES = r"[:;=8]"
 _NOSE = r"[\-o*']?"
 EMOTICON_BODY = (
-    f"[<>]?{_EYES}{_NOSE}{_MOUTH}"
-    f"|{_MOUTH}{_NOSE}{_EYES}[<>]?"
-    r"|<3"
+    f"[<{OPEN_MARK}>]?{_EYES}{_NOSE}{_MOUTH}"
+    f"|{_MOUTH}{_NOSE}{_EYES}[<{OPEN_MARK}>]?"
+    f"|[<{OPEN_MARK}]3"
 )
 EMOTICON_ANYWHERE = f"(?iu)(?:{EMOTICON_BODY})"
 EMOTICON_WHOLE = f"(?iu)^(?:{EMOTICON_BODY})$"
@@ -81,7 +86,8 @@ def _first_try(run_character: str) -> str:
 
     A class that needs something at the end of a run fails at every token of
     the run if it fails at one.  Trying only the first 64 positions keeps the
-    time linear.
+    time linear.  Parts of a text with a long run that does hold a match are
+    told apart by ``LONG_RUN_WITH_MATCH`` and read with ``TOKEN_ANYWHERE``.
     """
     return f"(?<!{run_character}{{64}})"
 
@@ -91,7 +97,7 @@ def _first_try(run_character: str) -> str:
 # along when a closing part follows them, so a link never ends on one.
 _HOST_CHARACTER = r"[a-z0-9.\-]"
 _SUFFIX = r"\.[a-z]{2,13}+"
-_BRACKETS = r"()<>{}\[\]"
+_BRACKETS = rf"()<{OPEN_MARK}>{{}}\[\]"
 _MARKS = "`!;:'\".,?«»“”‘’"
 _IN_PARENS = f"[^{SPACE_BODY}()]"
 _BRACKETED = (
@@ -117,9 +123,8 @@ _SEPARATORS = r"[ *\-.)]*+"
 _THREE_DIGITS = f"{DIGIT}{{3}}{_SEPARATORS}"
 PHONE = f"(?:\\+?[01]{_SEPARATORS})?(?:\\(?{_THREE_DIGITS})?{_THREE_DIGITS}{DIGIT}{{4}}"
 
-# The cheap look ahead for a '>' spares texts full of '<' a scan for each.
-MARKUP_TAG = f"(?-i:<(?=[^>]*+>)[^>{SPACE_BODY}]++>)"
-ARROW = r"-+>|<-+"
+MARKUP_TAG = f"<[^>{SPACE_BODY}]++>"
+ARROW = f"-+>|[<{OPEN_MARK}]-+"
 MENTION = f"@{WORD}+"
 HASHTAG = f"#++{WORD}[{WORD_BODY}'\\-]*{WORD}"
 _MAIL_CHARACTER = f"[{WORD_BODY}.+\\-]"
@@ -153,3 +158,19 @@ TOKEN_CLASSES = (
 
 # The tokenizer: case-insensitive, Unicode-aware, classes in order.
 TOKEN = "(?iu)" + "|".join(f"(?:{p})" for p in TOKEN_CLASSES)
+
+# The same without the limit on where in a run a class is tried.
+TOKEN_ANYWHERE = TOKEN
+for _run in (_HOST_CHARACTER, _CHAIN_CHARACTER, _MAIL_CHARACTER):
+    TOKEN_ANYWHERE = TOKEN_ANYWHERE.replace(_first_try(_run), "")
+
+# A quick look for long runs of any kind, and for one of over 64 host or mail
+# characters in which a link, domain or address may end.
+LONG_RUN = "[^ ]{65}"
+LONG_RUN_WITH_MATCH = (
+    f"(?iu)(?<!{_HOST_CHARACTER})(?={_HOST_CHARACTER}{{65}}){_HOST_CHARACTER}*?{_SUFFIX}(?![{WORD_BODY}@])"
+    f"|(?<!{_MAIL_CHARACTER}){_MAIL_CHARACTER}{{65,}}+@"
+)
+
+# White space beside a letter, which no token holds.
+BETWEEN_TOKENS = f"(?<=\\p{{L}}){SPACE}+|{SPACE}+(?=\\p{{L}})"

@@ -205,6 +205,31 @@ def is_emoticon(token) -> Column:
     return _col(token).rlike(P.EMOTICON_WHOLE)
 
 
+def mark_unclosed(c) -> Column:
+    """Replace every ``<`` that has no ``>`` before the next space by a stand-in.
+
+    The text is read once, in pieces that end at a ``>`` or a space, so a long
+    text full of ``<`` takes no longer than any other.
+    """
+    c = _col(c)
+    pieces = F.regexp_extract_all(c, F.lit(P.UP_TO_CLOSE), 0)
+    marked = F.transform(pieces, lambda p: F.when(p.endswith(">"), p).otherwise(F.translate(p, "<", P.OPEN_MARK)))
+    return F.when(c.contains("<") & ~c.contains(P.OPEN_MARK), F.array_join(marked, "")).otherwise(c)
+
+
+def _tokens_of(text: Column) -> Column:
+    """Token classes matched left to right; null for null."""
+    plain = lambda part: F.regexp_extract_all(part, F.lit(P.TOKEN), 0)
+    anywhere = lambda part: F.regexp_extract_all(part, F.lit(P.TOKEN_ANYWHERE), 0)
+    parts = F.transform(
+        F.split(text, P.BETWEEN_TOKENS), lambda part: F.when(part.rlike(P.LONG_RUN_WITH_MATCH), anywhere(part)).otherwise(plain(part))
+    )
+    long_run = text.rlike(P.LONG_RUN) & text.rlike(P.LONG_RUN_WITH_MATCH)
+    found = lambda: F.when(long_run, F.flatten(parts)).otherwise(plain(text))
+    restored = F.transform(found(), lambda token: F.translate(token, P.OPEN_MARK, "<"))
+    return F.when(text.contains(P.OPEN_MARK), restored).otherwise(found())
+
+
 def tokenize(
     c,
     preserve_case: bool = True,
@@ -223,8 +248,9 @@ def tokenize(
         text = strip_handles(text)
     if reduce_len:
         text = shorten_repeats(text)
-    text = cap_symbol_runs(text)
-    tokens = F.regexp_extract_all(text, F.lit(P.TOKEN), 0)
+    # A one-element list keeps the text from being worked out once for each use.
+    marked = F.transform(F.array(cap_symbol_runs(text)), mark_unclosed)
+    tokens = F.get(F.transform(marked, _tokens_of), F.lit(0))
     if not preserve_case:
         tokens = fold_case(tokens)
     return tokens

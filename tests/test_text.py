@@ -5,7 +5,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from chirpflow.functions.patterns import TOKEN
+from chirpflow.functions.patterns import TOKEN_ANYWHERE
 from chirpflow.functions import text as T
 
 # A small stand-in stop list: the empty string, some English stop words.
@@ -140,7 +140,26 @@ def test_pad(spark):
 ])
 def test_long_repeats_take_little_time(spark, text, tokens):
     """Texts made up to nest calls or rescan their rest at every token."""
-    found = F.size(F.regexp_extract_all("tweet", F.lit(TOKEN), F.lit(0)))
+    found = F.size(T.tokenize("tweet"))
     start = time.monotonic()
     assert spark.createDataFrame([(text,)], "tweet string").select(found).first()[0] == tokens
     assert time.monotonic() - start < 15
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("a" * 70 + "_" + "a.b." * 30 + "com/x y", None),
+    ("x" * 80 + "@mail.org", ["x" * 80 + "@mail.org"]),
+    ("é" + "b" * 80 + ".com", ["é" + "b" * 80, ".", "com"]),
+    ("a-" * 40 + "!b." + "c." * 40 + "com", None),
+    ("<b>x <3 <- <:) a<b >", ["<b>", "x", "<3", "<-", "<:)", "a", "<", "b", ">"]),
+    ("<a<b> <a b>", ["<a<b>", "<", "a", "b", ">"]),
+])
+def test_long_runs_and_tags_hide_no_token(spark, text, expected):
+    if expected is None:
+        expected = re_tokens(spark, text)
+    assert one(spark, T.tokenize, text) == expected
+
+
+def re_tokens(spark, text):
+    """The token classes tried at every position, however long that takes."""
+    return one(spark, lambda c: F.regexp_extract_all(c, F.lit(TOKEN_ANYWHERE), 0), text)
