@@ -20,15 +20,18 @@ from chirpflow.sources.lines import special_ids
 BROADCAST_LIMIT_BYTES = 512 << 20
 
 
+def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the measured size (rows, string bytes and array items) is within the limit."""
+    sizes = [F.coalesce(F.sum(_value_bytes(f)), F.lit(0)) for f in df.schema.fields]
+    return df.select(sum(sizes, F.count(F.lit(1)) * 32)).first()[0] <= limit_bytes
+
+
 def bounded_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast when its measured size is within the limit.
 
-    The size is measured (rows, string bytes and array items), not guessed;
-    above the limit the frame is returned as is and Spark picks a shuffle join.
+    Above the limit the frame is returned as is and Spark picks a shuffle join.
     """
-    sizes = [F.coalesce(F.sum(_value_bytes(f)), F.lit(0)) for f in df.schema.fields]
-    total = df.select(sum(sizes, F.count(F.lit(1)) * 32)).first()[0]
-    return F.broadcast(df) if total <= limit_bytes else df
+    return F.broadcast(df) if fits_broadcast(df, limit_bytes) else df
 
 
 def _value_bytes(field):

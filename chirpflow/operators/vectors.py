@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import trim_space
-from chirpflow.operators.encode import bounded_broadcast
+from chirpflow.operators.encode import BROADCAST_LIMIT_BYTES, bounded_broadcast, fits_broadcast
 from chirpflow.operators.ranking import with_global_rank
 from chirpflow.sources.lines import load_word_vectors, parse_vector_lines
 
@@ -71,12 +71,43 @@ def id_vectors(vocab_lines: DataFrame, vector_lines: DataFrame, dim: int = 25) -
     )
 
 
+#: Share of all positions above which an id counts as common; at most 1 / share ids can.
+COMMON_SHARE = 0.001
+
+
+def common_ids(positions: DataFrame) -> list[int]:
+    """Ids that each hold over a thousandth of all positions, such as that of padding."""
+    counts = positions.groupBy("token_id").agg(F.count(F.lit(1)).alias("n")).persist()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rows = counts.where((F.col("n") > total * COMMON_SHARE) & F.col("token_id").isNotNull()).collect()
+    counts.unpersist()
+    return sorted(r.token_id for r in rows)
+
+
+def with_vectors(positions: DataFrame, vectors: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Add each position's ``vector``, null for ids without one.
+
+    A table within the limit is broadcast.  Of a larger one only the vectors of
+    common ids are; all other positions are shuffled to theirs, and no id is
+    common enough among them to fill a task.
+    """
+    if fits_broadcast(vectors, limit_bytes):
+        return positions.join(F.broadcast(vectors), "token_id", "left")
+    common = F.coalesce(F.col("token_id").isin(common_ids(positions)), F.lit(False))
+    return (
+        positions.where(common)
+        .join(F.broadcast(vectors.where(common)), "token_id", "left")
+        .unionByName(positions.where(~common).join(vectors.where(~common), "token_id", "left"))
+    )
+
+
 def embed_features(
     records: DataFrame,
     vectors_by_id: DataFrame,
     dim: int = 25,
     keys: tuple[str, ...] = ("shard", "line_no"),
     features_col: str = "features",
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """One row per record and position with the id's vector.
 
@@ -84,8 +115,7 @@ def embed_features(
     """
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
     exploded = records.select(*keys, F.posexplode(features_col).alias("pos", "token_id"))
-    lookup = bounded_broadcast(vectors_by_id.select("token_id", "vector"))
-    return exploded.join(lookup, "token_id", "left").select(
+    return with_vectors(exploded, vectors_by_id.select("token_id", "vector"), limit_bytes).select(
         *keys, F.col("pos").cast("int").alias("pos"), "token_id",
         F.coalesce("vector", zeros).alias("vector"),
     )

@@ -1,7 +1,7 @@
 """The ml stages and the seeded shuffle."""
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from chirpflow.operators.split import shuffle_rows, split_dataset
@@ -21,7 +21,7 @@ def test_shuffle_order_matches_split(spark):
     assert train_max < 255 <= eval_min
 
 
-def test_featurizer_and_classifier_in_a_pipeline(spark):
+def test_featurizer_and_classifier_in_a_pipeline(spark, tmp_path):
     lines = [(0, "<pad>"), (1, "<unknown>"), (2, "good"), (3, "bad"), (4, "great"), (5, "awful")]
     vocab = load_vocabulary(spark.createDataFrame(lines, "line_no long, line string"))
     # Made-up labelled texts: the cue word decides the label.
@@ -39,3 +39,8 @@ def test_featurizer_and_classifier_in_a_pipeline(spark):
     scored = model.transform(df).select("label", "probability").collect()
     accuracy = np.mean([(r.probability >= 0.5) == (r.label == 1.0) for r in scored])
     assert accuracy > 0.9
+    model.save(str(tmp_path / "pipeline"))
+    loaded = PipelineModel.load(str(tmp_path / "pipeline"))
+    again = loaded.transform(df).select("label", "probability").collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, scored))
+    assert [s.uid for s in loaded.stages] == [s.uid for s in model.stages]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from chirpflow.operators.batches import assign_batches, epoch_order, split_counts
 from chirpflow.operators.metrics import error_summary, log_loss_and_accuracy
 from chirpflow.operators.scoring import label_of
-from chirpflow.operators.vectors import index_word_vectors, vector_stats
+from chirpflow.operators.vectors import common_ids, embed_features, index_word_vectors, vector_stats
 from chirpflow.sources.lines import load_word_vectors
 
 
@@ -60,3 +60,18 @@ def test_labels_and_metrics(spark):
     assert m.rows == 3 and math.isclose(m.eval_accuracy, 2 / 3)
     s = error_summary(df, "p", "y").first()
     assert (s.wrong, s.total) == (0, 4)
+
+
+def test_padded_records_spread_over_tasks(spark):
+    # Made-up records: 20 ids of 500, then padding.
+    rows = [("s", i, [2 + (i * 20 + j) % 500 for j in range(20)] + [0] * 80) for i in range(400)]
+    records = spark.createDataFrame(rows, "shard string, line_no long, features array<int>")
+    vectors = spark.createDataFrame([(i, [float(i)] * 2) for i in range(490)], "token_id int, vector array<float>")
+    whole = embed_features(records, vectors, 2)
+    parted = embed_features(records, vectors, 2, limit_bytes=0)
+    assert parted.count() == 40_000 and parted.exceptAll(whole).count() == 0
+    positions = records.select("shard", "line_no", F.posexplode("features").alias("pos", "token_id"))
+    assert common_ids(positions) == [0]
+    shuffled = positions.where("token_id != 0").repartition(8, "token_id").groupBy(F.spark_partition_id()).count()
+    sizes = sorted(r["count"] for r in shuffled.collect())
+    assert sizes[-1] <= 2 * sizes[len(sizes) // 2]
