@@ -39,7 +39,7 @@ _WITH_CHECKS = 0x80
 
 
 #: White space other than the space and the line feed.
-_RARE_SPACE = r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_RARE_SPACE = re.compile(r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class WordEncoder:
@@ -60,8 +60,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([_RARE_SPACE, *added]))
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         size = self._tokenizer.get_vocab_size()
         self.dtype = "<u2" if size <= 1 << 16 else "<u4"
         self._opens = np.zeros(size, dtype=bool)
@@ -88,11 +87,17 @@ class WordEncoder:
         known, cut = self._known, {}
         for number, text in enumerate(texts):
             parts = text.split(" ")
-            if "" in parts or " \n" in text or "\n " in text or self._whole.search(text):
+            if (
+                "" in parts
+                or " \n" in text
+                or "\n " in text
+                or any(token in text for token in self._added)
+                or _RARE_SPACE.search(text)
+            ):
                 cut[number] = None
             else:
                 cut[number] = parts
-        new = {p for parts in cut.values() if parts for p in parts[1:] if p not in known}
+        new = set().union(*(parts[1:] for parts in cut.values() if parts)).difference(known)
         # Marks after a letter or digit are always tokens of their own.
         marked = [(p, core) for p in new if (core := p.rstrip(string.punctuation)) != p and core[-1:].isalnum()]
         new.difference_update(p for p, _ in marked)
@@ -104,7 +109,7 @@ class WordEncoder:
         whole = [number for number, parts in cut.items() if parts is None]
         out = dict(zip(whole, [ids.tobytes() for ids in self._ids([texts[n] for n in whole])]))
         return [
-            out[number] if parts is None else self._heads[parts[0]] + b"".join([known[p] for p in parts[1:]])
+            out[number] if parts is None else self._heads[parts[0]] + b"".join(map(known.__getitem__, parts[1:]))
             for number, parts in cut.items()
         ]
 
