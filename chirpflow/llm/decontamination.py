@@ -1,14 +1,15 @@
 """Find benchmark passages in training documents by winnowed fingerprints.
 
-Every window of ``window`` words is represented by the smallest hash among
-its k-grams.  A span that a document shares with a benchmark item gives both
-the same smallest k-gram, so a join of these fingerprints misses no span of
-``window`` words or more; each hit is then extended to its whole window, and
-only windows that are equal word for word count.  Items shorter than a window
-are searched as one window of their own length.
-
-A bit filter of the benchmark's fingerprints (fixed size, whatever the size
-of either table) travels to the tasks, so only document windows that may hit
+Of the k-grams in every window of ``window`` words, the one with the smallest
+hash is kept, once for all neighbouring windows that choose it.  A span that a
+document shares with a benchmark item makes both keep the same k-gram, so a
+join of the kept k-grams misses no span of ``window`` words or more.  Each
+k-gram that both sides kept is then extended to the words left and right of
+it, and only windows that are equal word for word count.  Items shorter than
+a window are searched as one k-gram of their own length.
+
+A bit filter of the benchmark's k-grams (fixed size, whatever the size of
+either table) travels to the tasks, so only document k-grams that may hit
 enter the join.  A full filter costs time, never results.
 """
 
@@ -29,90 +30,101 @@ WINDOW_WORDS = 10
 KGRAM_WORDS = 6
 FILTER_BITS = 27
 
-_WINDOW_TYPE = "array<struct<pos: int, len: int, fingerprint: long, check_a: long, check_b: long>>"
-_ARROW_WINDOWS = pa.list_(
-    pa.struct(
-        [("pos", pa.int32()), ("len", pa.int32())]
-        + [(c, pa.int64()) for c in ("fingerprint", "check_a", "check_b")]
-    )
-)
+_ANCHOR_TYPE = "array<struct<start: int, len: int, gram: long, run: array<long>>>"
 
 
-def _fingerprints(words: HashedWords, length: int, window: int, kgram: int) -> np.ndarray:
-    """Fingerprint of the window that starts at each word."""
+def _kept_grams(words: HashedWords, inside: np.ndarray, length: int, window: int, kgram: int) -> list[np.ndarray]:
+    """First and last window that keep a k-gram, and its hash; ``inside`` marks the windows to look at."""
+    starts = np.flatnonzero(inside)
     if length < window:
-        return ngram_hashes(words.hashes, length, seed=length)
+        return [starts, starts, ngram_hashes(words.hashes, length, seed=length)[starts]]
     grams = ngram_hashes(words.hashes, kgram, seed=0)
-    count = max(len(words.hashes) - window + 1, 0)
-    smallest = grams[:count].copy()
+    smallest, place = grams[starts], starts.copy()
     for shift in range(1, window - kgram + 1):
-        np.minimum(smallest, grams[shift : shift + count], out=smallest)
-    return smallest
+        other = grams[starts + shift]
+        less = other < smallest
+        smallest[less], place[less] = other[less], starts[less] + shift
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    last = np.append(first[1:], len(starts))[: len(first)] - 1
+    return [starts[first], starts[last], smallest[first]]
 
 
-def _windows(
+def _anchors(
     texts: list[bytes], lengths: list[int], window: int, kgram: int, bits: np.ndarray | None, whole_short: bool
-) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Word counts, then text number and columns of the windows that pass the filter."""
+) -> Iterator[list[np.ndarray]]:
+    """Words and kept k-grams of each text, then start, length, hash, run size and runs of the k-grams.
+
+    A run holds the words of all windows that keep the k-gram.
+    """
     for words in hash_words(texts, LETTER_WORDS):
         counts = np.diff(words.bounds)
-        text_end = words.last_word()
         text_of = np.repeat(np.arange(len(counts)), counts)
+        text_end = words.last_word()
         found = []
         for length in lengths:
-            prints = _fingerprints(words, length, window, kgram)
-            at = np.arange(len(prints))
-            keep = at + length <= text_end[: len(prints)]
+            inside = np.arange(len(text_end)) + length <= text_end
             if whole_short and length < window:
-                keep &= counts[text_of[: len(prints)]] == length
+                inside &= counts[text_of] == length
+            first, last, gram = _kept_grams(words, inside, length, window, kgram)
             if bits is not None:
-                slot = prints & np.uint64(len(bits) * 64 - 1)
-                keep &= (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-            at = np.flatnonzero(keep)
-            run = words.hashes[at[:, None] + np.arange(length)]
-            checks = [np.zeros(len(at), dtype=np.uint64) for _ in range(2)]
-            for i in range(length):
-                checks[0] = checks[0] * np.uint64(0x2545F4914F6CDD1D) + run[:, i]
-                checks[1] = (checks[1] ^ run[:, i]) * np.uint64(0xD6E8FEB86659FD93)
-                checks[1] ^= checks[1] >> np.uint64(32)
-            text = text_of[at]
-            found.append([text + words.first, at - words.bounds[text], np.full(len(at), length), prints[at], *checks])
-        yield counts, [np.concatenate(c) for c in zip(*found)]
-
-
-def _with_windows(df: DataFrame, lengths, window, kgram, bits, whole_short=False) -> DataFrame:
-    """Replace ``text`` by its number of words and its windows that pass the filter."""
+                slot = gram & np.uint64(len(bits) * 64 - 1)
+                passes = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                first, last, gram = first[passes], last[passes], gram[passes]
+            found.append([first, np.full(len(first), length), gram, last - first + length])
+        first, length, gram, size = (np.concatenate(c) for c in zip(*found))
+        order = np.argsort(text_of[first], kind="stable")
+        first, length, gram, size = first[order], length[order], gram[order], size[order]
+        run = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+        text = text_of[first]
+        kept = np.bincount(text, minlength=len(counts))
+        yield [counts, kept, first - words.bounds[text], length, gram, size, words.hashes[run]]
+
+
+def _lists(sizes: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
+
+
+def _with_anchors(df: DataFrame, lengths, window, kgram, bits, whole_short=False) -> DataFrame:
+    """Replace ``text`` by its number of words and its kept k-grams that pass the filter."""
     ship_package(df.sparkSession)
     shared = None if bits is None else df.sparkSession.sparkContext.broadcast(bits)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()
-            parts = list(_windows(texts, lengths, window, kgram, None if shared is None else shared.value, whole_short))
+            parts = list(_anchors(texts, lengths, window, kgram, None if shared is None else shared.value, whole_short))
             if not parts:
                 continue
-            n_words = np.concatenate([p[0] for p in parts])
-            text, pos, length, *hashes = (np.concatenate(c) for c in zip(*(p[1] for p in parts)))
-            order = np.argsort(text, kind="stable")
-            columns = [pa.array(x[order], t) for x, t in ((pos, pa.int32()), (length, pa.int32()))]
-            columns += [pa.array(h[order].view(np.int64)) for h in hashes]
-            offsets = np.searchsorted(text[order], np.arange(len(texts) + 1)).astype(np.int32)
-            rows = pa.StructArray.from_arrays(columns, fields=list(_ARROW_WINDOWS.value_type))
-            found = pa.ListArray.from_arrays(pa.array(offsets), rows)
+            n_words, kept, start, length, gram, size, run = (np.concatenate(c) for c in zip(*parts))
+            anchors = pa.StructArray.from_arrays(
+                [
+                    pa.array(start, pa.int32()),
+                    pa.array(length, pa.int32()),
+                    pa.array(gram.view(np.int64)),
+                    _lists(size, pa.array(run.view(np.int64))),
+                ],
+                names=["start", "len", "gram", "run"],
+            )
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(n_words, pa.int64()), found],
-                names=[*batch.schema.names[:-1], "n_words", "windows"],
+                [*batch.columns[:-1], pa.array(n_words, pa.int64()), _lists(kept, anchors)],
+                names=[*batch.schema.names[:-1], "n_words", "anchors"],
             )
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema[:-1])
-    return df.mapInArrow(scan, f"{kept}, n_words long, windows {_WINDOW_TYPE}")
+    return df.mapInArrow(scan, f"{kept}, n_words long, anchors {_ANCHOR_TYPE}")
 
 
-def _filter_bits(windows: DataFrame, filter_bits: int) -> np.ndarray:
-    """Bits of all benchmark fingerprints: 2**filter_bits at most, in 64-bit words."""
-    slot = F.col("fingerprint").bitwiseAND(F.lit((1 << filter_bits) - 1))
+def _extended(anchors: DataFrame, key: str) -> DataFrame:
+    """The windows around each kept k-gram: ``key``, position and the hashes of their words."""
+    windows = "transform(sequence(0, size(run) - len), i -> struct(start + i as pos, slice(run, i + 1, len) as words))"
+    return anchors.select(key, F.inline(F.expr(windows)))
+
+
+def _filter_bits(anchors: DataFrame, filter_bits: int) -> np.ndarray:
+    """Bits of all benchmark k-grams: 2**filter_bits at most, in 64-bit words."""
+    slot = F.col("gram").bitwiseAND(F.lit((1 << filter_bits) - 1))
     rows = (
-        windows.select(slot.alias("slot"))
+        anchors.select(slot.alias("slot"))
         .groupBy(F.shiftright("slot", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
         .toPandas()
@@ -132,6 +144,23 @@ def _covered(spans: str) -> str:
     return f"aggregate(array_sort({spans}), {start}, (acc, s) -> {step}, acc -> acc.words)"
 
 
+def _item_sets(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Benchmark windows with the key of the set of items that hold them, and the items of each set.
+
+    Neighbouring windows of a passage mostly stand in the same items, so
+    documents meet each set once, not each item at each window.
+    """
+    held = written(_extended(known, "item_id").select("item_id", "words").distinct(), "benchmark-windows")
+    key = F.struct(
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("item_id")).alias("a"),
+        F.bit_xor(F.xxhash64(F.lit(1), "item_id")).alias("b"),
+    )
+    windows = written(held.groupBy("words").agg(key.alias("item_set")), "benchmark-item-sets")
+    one_window = windows.groupBy("item_set").agg(F.min("words").alias("words"))
+    return windows, held.join(one_window, "words").select("item_set", "item_id")
+
+
 def text_key(text: str | Column) -> Column:
     """Hash that stands for a whole text."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
@@ -139,8 +168,8 @@ def text_key(text: str | Column) -> Column:
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window of words with the benchmark, rows unchanged."""
-    found = benchmark_hits(documents, benchmark).where("n_hit > 0").select(F.col("text_key").alias("_found")).distinct()
-    return documents.join(written(found, "contaminated-texts"), text_key(documents["text"]) == F.col("_found"), "left_anti")
+    found = written(benchmark_hits(documents, benchmark).where("n_hit > 0").select("text_key").distinct(), "contaminated-texts")
+    return documents.join(found, text_key(documents["text"]) == found["text_key"], "left_anti")
 
 
 def benchmark_hits(
@@ -160,31 +189,46 @@ def benchmark_hits(
     nothing.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
-    short = _with_windows(items, [window], window, kgram, None)
+    short = _with_anchors(items, [window], window, kgram, None)
     lengths = sorted({r[0] for r in short.where(f"n_words between 1 and {window - 1}").select("n_words").distinct().collect()})
     lengths = [int(n) for n in lengths] + [window]
     known = written(
-        _with_windows(items, lengths, window, kgram, None, whole_short=True).select("item_id", F.inline("windows")).drop("pos").distinct(),
-        "benchmark-windows",
+        _with_anchors(items, lengths, window, kgram, None, whole_short=True).select("item_id", F.inline("anchors")),
+        "benchmark-grams",
     )
+    windows, item_sets = _item_sets(known)
     rows = documents.select(
         "doc_id",
         F.monotonically_increasing_id().alias("row"),
         text_key("text").alias("text_key"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    scanned = written(_with_windows(rows, lengths, window, kgram, _filter_bits(known, filter_bits)), "document-windows")
-    hits = (
-        scanned.where(F.size("windows") > 0)
-        .select("row", F.inline("windows"))
-        .join(known, ["fingerprint", "len", "check_a", "check_b"])
+    scanned = written(_with_anchors(rows, lengths, window, kgram, _filter_bits(known, filter_bits)), "document-grams")
+    shared = (
+        scanned.where(F.size("anchors") > 0)
+        .select("row", F.inline("anchors"))
+        .join(known.select("len", "gram").distinct(), ["len", "gram"], "left_semi")
+    )
+    hits = written(
+        _extended(shared, "row")
+        .join(windows, "words")
         .groupBy("row")
         .agg(
-            F.collect_set(F.struct("pos", "len")).alias("spans"),
-            F.array_sort(F.collect_set("item_id")).alias("items"),
+            F.collect_set(F.struct("pos", F.size("words").alias("len"))).alias("spans"),
+            F.array_sort(F.collect_set("item_set")).alias("item_sets"),
         )
-        .select("row", F.expr(_covered("spans")).alias("n_hit"), "items")
+        .select("row", F.expr(_covered("spans")).alias("n_hit"), "item_sets"),
+        "document-hits",
+    )
+    named = (
+        hits.select("item_sets")
+        .distinct()
+        .select("item_sets", F.explode("item_sets").alias("item_set"))
+        .join(item_sets, "item_set")
+        .groupBy("item_sets")
+        .agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     )
+    hits = hits.join(named, "item_sets").drop("item_sets")
     return scanned.join(hits, "row", "left").select(
         "doc_id",
         "text_key",

@@ -1,8 +1,9 @@
 """Benchmark hits against a word-by-word search; all texts are made up for the test."""
 
+import random
 import re
 
-from chirpflow.llm.decontamination import benchmark_hits
+from chirpflow.llm.decontamination import benchmark_hits, without_benchmark
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -55,3 +56,23 @@ def test_full_filter_and_empty_tables(spark):
     assert benchmark_hits(docs, bench, filter_bits=6).first().n_hit == 200
     assert benchmark_hits(docs, bench.limit(0)).first().n_hit == 0
     assert benchmark_hits(docs.limit(0), bench).count() == 0
+
+
+def test_random_texts_of_few_words_equal_brute_force(spark):
+    rng = random.Random(5)
+    text = lambda n: " ".join(rng.choice("ab") for _ in range(n))
+    items = [(i, text(rng.randint(0, 30))) for i in range(40)]
+    docs = [(i, text(rng.randint(0, 60))) for i in range(150)]
+    got = benchmark_hits(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    ).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in got) == [(d, *expected(t, items)) for d, t in docs]
+
+
+def test_clean_documents_stay_with_all_their_columns(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame(
+        [(1, passage, "x", 0), (2, "clean", None, 1), (3, None, "y", 2)], "doc_id long, text string, text_key string, _found int"
+    )
+    bench = spark.createDataFrame([(1, passage, "z")], "item_id long, text string, text_key string")
+    assert sorted(without_benchmark(docs, bench).collect()) == [(2, "clean", None, 1), (3, None, "y", 2)]
