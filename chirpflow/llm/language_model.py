@@ -1,20 +1,22 @@
 """Score documents with a weighted backoff automaton learned from the corpus.
 
-The model has one state for each word that can precede another, and a root.
-A state has an arc for every word seen after it; any other word follows the
-failure arc to the root at the price of the state's backoff weight.  With
-``c`` for counts in the learning documents, N tokens and V distinct ones::
+The model has a state for every two words in a row, one for every word that
+can precede another, and a root.  A state has an arc for each word seen after
+it.  Its failure arc leads on to the state of its last word only, and from
+there to the root, and hands over a share of the probability that shrinks as
+the state is seen more often.  With ``c`` for counts in the learning
+documents, N tokens and V distinct ones::
 
-    root:     p(w)     = (c(w) + 1) / (N + V + 1)
-    state h:  p(w | h) = (1 - b) * c(h w) / c(h) + b * p(w)
+    root:       p(w)       = (c(w) + 1) / (N + V + 1)
+    state h:    p(w | h)   = (c(h w) + k1 * p(w)) / (c(h) + k1)
+    state g h:  p(w | g h) = (c(g h w) + k2 * p(w | h)) / (c(g h) + k2)
 
-which sums to one for any backoff weight ``b``.  States that were left about
-equally often share a weight: the one under which the learning documents,
-each occurrence left out of its own counts, are likeliest.
+Each sums to one for any ``k1`` and ``k2``.  Used are those under which the
+learning documents, each occurrence left out of its own counts, are likeliest.
 
 The counts of a large corpus fit neither the driver nor a task.  Documents
 are therefore packed into blocks of a few megabytes.  Each block sends the
-hashes of its distinct words and word pairs to hash ranges, which add up all
+hashes of its distinct words, pairs and triples to hash ranges, which add up all
 blocks' counts and answer with the totals, so a block holds just the part of
 the automaton that its own documents can visit.
 """
@@ -36,12 +38,11 @@ from chirpflow.llm.word_hashes import SPACE_WORDS, hash_words, mix
 from chirpflow.session import read_table, ship_package
 
 BLOCK_BYTES = 8 << 20
-BACKOFF_WEIGHTS = (0.1, 0.3, 0.5, 0.7, 0.85, 0.95, 1.0)
-#: States left fewer times than a bound share a backoff weight.
-STATE_BOUNDS = (2, 8, 64, 1024, 32768)
+#: Candidates for how many sightings the failure arc of a state counts as.
+FAILURE_COUNTS = (0.5, 4.0, 32.0, 512.0, 1e5)
 
 _END = np.uint64(0x5851F42D4C957F2D)
-_WORDS, _PAIRS = 0, 1
+_WORDS, _PAIRS, _TRIPLES = _KINDS = 0, 1, 2
 
 
 def _shrink(values: np.ndarray) -> bytes:
@@ -68,16 +69,21 @@ class _Block:
         self.n_tokens = np.concatenate(counts)
         self.starts = np.cumsum(self.n_tokens) - self.n_tokens
         self.learns = np.repeat(learns, self.n_tokens)
-        self.follows = np.ones(len(self.tokens), dtype=bool)
-        self.follows[self.starts] = False
-        self.known = {}
-        previous = np.roll(self.tokens, 1)
-        for kind, values, learns in (
-            (_WORDS, self.tokens, self.learns),
-            (_PAIRS, mix(previous * np.uint64(0x9E3779B97F4A7C15) + self.tokens)[self.follows], self.learns[self.follows]),
-        ):
-            distinct, place = np.unique(values, return_inverse=True)
-            self.known[kind] = distinct, place, np.bincount(place[learns], minlength=len(distinct)).astype(np.uint32)
+        position = np.arange(len(self.tokens)) - np.repeat(self.starts, self.n_tokens)
+        self.known, self.inside, grams = {}, {}, self.tokens
+        for kind in _KINDS:
+            if kind:
+                grams = mix(np.roll(grams, 1) * np.uint64(0x9E3779B97F4A7C15) + self.tokens)
+            inside = self.inside[kind] = position >= kind
+            distinct, place = np.unique(grams[inside], return_inverse=True)
+            counts = np.bincount(place[self.learns[inside]], minlength=len(distinct)).astype(np.uint32)
+            self.known[kind] = distinct, place, counts
+
+    def spread(self, kind: int, totals: np.ndarray) -> np.ndarray:
+        """The total of the gram that ends at each token, zero where a document is too young for one."""
+        out = np.zeros(len(self.tokens))
+        out[self.inside[kind]] = totals[self.known[kind][1]]
+        return out
 
 
 def _pack(df: DataFrame, block_bytes: int) -> DataFrame:
@@ -156,36 +162,28 @@ def _answer(asked: pa.Table) -> pa.Table:
 def _traverse(block: _Block, totals: dict[int, np.ndarray], n: int, v: int) -> dict[str, np.ndarray]:
     """Visit the states of each document and add up what its arcs cost.
 
-    The backoff weights are not known yet, so the sums are kept apart by
-    group of states and by candidate weight.
+    The failure counts are not chosen yet, so there is a sum for each pair of candidates.
     """
-    count = totals[_WORDS][block.known[_WORDS][1]].astype(float)
-    root = np.log10((count + 1) / (n + v + 1))
-    state = np.where(block.follows, np.roll(count, 1), 0)
-    pair = np.zeros(len(count))
-    pair[block.follows] = totals[_PAIRS][block.known[_PAIRS][1]]
-    group = np.searchsorted(STATE_BOUNDS, state, side="right")
-    sums = np.zeros((len(block.starts), len(STATE_BOUNDS) + 1, len(BACKOFF_WEIGHTS)))
-    left_out = np.zeros(sums.shape[1:])
-    document = np.repeat(np.arange(len(block.starts)), block.n_tokens)
-    cell = document * sums.shape[1] + group
-    inside = state > 0
-    learned = block.learns & inside & (state > 1)
-    arc = np.divide(pair, state, out=np.zeros(len(count)), where=inside)
-    own_arc, own_root = (pair[learned] - 1) / (state[learned] - 1), count[learned] / (n + v)
-    plain = 10**root
-    for i, weight in enumerate(BACKOFF_WEIGHTS):
-        logs = np.where(inside, np.log10((1 - weight) * arc + weight * plain), root)
-        sums[:, :, i] = np.bincount(cell, weights=logs, minlength=sums[:, :, 0].size).reshape(sums.shape[:2])
-        left_out[:, i] = np.bincount(
-            group[learned], weights=np.log10((1 - weight) * own_arc + weight * own_root), minlength=len(left_out)
-        )
+    word, pair, triple = (block.spread(kind, totals[kind]) for kind in _KINDS)
+    one_word = np.where(block.inside[_PAIRS], np.roll(word, 1), 0)
+    two_words = np.where(block.inside[_TRIPLES], np.roll(pair, 1), 0)
+    root = (word + 1) / (n + v + 1)
+
+    learned = block.learns
+    others = [np.maximum(c[learned] - 1, 0) for c in (pair, one_word, triple, two_words)]
+
+    def costs(root, pair, one_word, triple, two_words) -> Iterator[np.ndarray]:
+        for k1 in FAILURE_COUNTS:
+            after_one = (pair + k1 * root) / (one_word + k1)
+            for k2 in FAILURE_COUNTS:
+                yield np.log10((triple + k2 * after_one) / (two_words + k2))
+
     return {
         "n_tokens": block.n_tokens,
-        "n_known": np.add.reduceat((count > 0).astype(np.int64), block.starts),
-        "base_score": np.add.reduceat(root, block.starts),
-        "sums": sums.reshape(len(sums), -1),
-        "left_out": left_out.reshape(1, -1),
+        "n_known": np.add.reduceat((word > 0).astype(np.int64), block.starts),
+        "base_score": np.add.reduceat(np.log10(root), block.starts),
+        "sums": np.stack([np.add.reduceat(c, block.starts) for c in costs(root, pair, one_word, triple, two_words)], 1),
+        "left_out": np.array([[c.sum() for c in costs(word[learned] / (n + v), *others)]]),
     }
 
 
@@ -222,7 +220,7 @@ def score_documents(documents: DataFrame, learns: Column, block_bytes: int = BLO
                         [np.zeros(0, np.uint64)]
                         + [_restore(p["totals"], np.uint64) for p in sorted(parts, key=lambda p: p["part"]) if p["kind"] == kind]
                     )
-                    for kind in (_WORDS, _PAIRS)
+                    for kind in _KINDS
                 }
                 found = _traverse(_Block(docs.values), totals, n, v)
                 lists = [*found.pop("sums")], [*found.pop("left_out")] + [None] * (len(docs.values) - 1)
@@ -250,13 +248,9 @@ def score_documents(documents: DataFrame, learns: Column, block_bytes: int = BLO
         .agg(F.sum("log").alias("log"))
         .collect()
     )
-    logs = np.zeros((len(STATE_BOUNDS) + 1, len(BACKOFF_WEIGHTS)))
-    for r in likeliest:
-        logs.flat[r["cell"]] = r["log"]
-    chosen = [g * len(BACKOFF_WEIGHTS) + len(BACKOFF_WEIGHTS) - 1 - int(np.argmax(x[::-1])) for g, x in enumerate(logs)]
-    score_sum = sum((F.col("sums")[c] for c in chosen[1:]), F.col("sums")[chosen[0]])
+    chosen = max(likeliest, key=lambda r: (r["log"], r["cell"]), default={"cell": 0})["cell"]
     return visited.select(
-        "doc_id", "learns", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", score_sum.alias("score")
+        "doc_id", "learns", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", F.col("sums")[chosen].alias("score")
     )
 
 

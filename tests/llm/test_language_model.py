@@ -1,5 +1,6 @@
 """Backoff automaton against counts made with plain dictionaries; texts are made up for the test."""
 
+import itertools
 import math
 import os
 from collections import Counter
@@ -7,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from chirpflow.llm.language_model import BACKOFF_WEIGHTS, STATE_BOUNDS, held_out_scores, score_documents
+from chirpflow.llm.language_model import FAILURE_COUNTS, held_out_scores, score_documents
 
 DOCS = [
     (1, "The cat sat on the mat"),
@@ -34,6 +35,7 @@ def test_scores_equal_dictionary_model(spark, block_bytes):
     train = [tokens(t) for d, t in DOCS if d is not None and d < 8]
     words = Counter(w for t in train for w in t)
     pairs = Counter(p for t in train for p in zip(t, t[1:]))
+    triples = Counter(p for t in train for p in zip(t, t[1:], t[2:]))
     n, v = sum(words.values()), len(words)
     root = lambda w: (words[w] + 1) / (n + v + 1)
     assert len(got) == len(DOCS)
@@ -43,24 +45,22 @@ def test_scores_equal_dictionary_model(spark, block_bytes):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(w in words for w in t), n)
         assert r.base_score == pytest.approx(sum(math.log10(root(w)) for w in t))
 
-    group = lambda h: sum(words[h] >= b for b in STATE_BOUNDS)
+    def log_sum(t, k1, k2, own):
+        """log10 probability of tokens; ``own`` is 1 to leave each occurrence out of the counts."""
+        total = 0
+        for i, w in enumerate(t):
+            p = (words[w] + 1 - own) / (n + v + 1 - own)
+            if i > 0 and t[i - 1] in words:
+                p = (pairs[t[i - 1], w] - own + k1 * p) / (words[t[i - 1]] - own + k1)
+            if i > 1 and (t[i - 2], t[i - 1]) in pairs:
+                p = (triples[t[i - 2], t[i - 1], w] - own + k2 * p) / (pairs[t[i - 2], t[i - 1]] - own + k2)
+            total += math.log10(p)
+        return total
 
-    def left_out(g, b):
-        return sum(
-            math.log10((1 - b) * (pairs[h, w] - 1) / (words[h] - 1) + b * words[w] / (n + v))
-            for t in train
-            for h, w in zip(t, t[1:])
-            if words[h] > 1 and group(h) == g
-        )
-
-    weight = {g: max(reversed(BACKOFF_WEIGHTS), key=lambda b: left_out(g, b)) for g in range(len(STATE_BOUNDS) + 1)}
+    candidates = itertools.product(FAILURE_COUNTS, FAILURE_COUNTS)
+    k1, k2 = max(candidates, key=lambda k: sum(log_sum(t, *k, own=1) for t in train))
     for doc_id, text in DOCS:
-        total, state = 0, None
-        for w in tokens(text):
-            b = weight[group(state)] if state in words and state is not None else 1
-            total += math.log10((1 - b) * (pairs[state, w] / words[state] if b < 1 else 0) + b * root(w))
-            state = w
-        assert by_id[doc_id].score == pytest.approx(total)
+        assert by_id[doc_id].score == pytest.approx(log_sum(tokens(text), k1, k2, own=0))
 
 
 def test_nothing_to_learn_and_empty_table(spark):
