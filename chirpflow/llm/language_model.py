@@ -16,9 +16,12 @@ learning documents, each occurrence left out of its own counts, are likeliest.
 
 The counts of a large corpus fit neither the driver nor a task.  Documents
 are therefore packed into blocks of a few megabytes.  Each block sends the
-hashes of its distinct words, pairs and triples to hash ranges, which add up all
-blocks' counts and answer with the totals, so a block holds just the part of
-the automaton that its own documents can visit.
+hashes of its distinct words, pairs and triples to hash ranges, which add up
+the blocks' counts and answer with the totals, so a block holds just the part
+of the automaton that its own documents can visit.  A task adds up a bounded
+number of blocks: more blocks are added up in stages, team by team, each with
+finer hash ranges.  What is sent thus grows with the corpus times the number
+of stages, and tasks stay about as large as a block.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ from chirpflow.llm.word_hashes import SPACE_WORDS, hash_words, mix
 from chirpflow.session import read_table, ship_package
 
 BLOCK_BYTES = 8 << 20
+#: Blocks that one stage adds up, about, and most ranges that it cuts the hashes into.
+FAN_OUT = 256
 #: Candidates for how many sightings the failure arc of a state counts as.
 FAILURE_COUNTS = (0.5, 4.0, 32.0, 512.0, 1e5)
 
@@ -76,7 +81,7 @@ class _Block:
                 grams = mix(np.roll(grams, 1) * np.uint64(0x9E3779B97F4A7C15) + self.tokens)
             inside = self.inside[kind] = position >= kind
             distinct, place = np.unique(grams[inside], return_inverse=True)
-            counts = np.bincount(place[self.learns[inside]], minlength=len(distinct)).astype(np.uint32)
+            counts = np.bincount(place[self.learns[inside]], minlength=len(distinct)).astype(np.uint64)
             self.known[kind] = distinct, place, counts
 
     def spread(self, kind: int, totals: np.ndarray) -> np.ndarray:
@@ -117,48 +122,98 @@ def _pack(df: DataFrame, block_bytes: int) -> DataFrame:
     return df.mapInArrow(gather, f"block long, bytes long, docs array<struct<{fields}>>")
 
 
+_ASKED_TYPE = "block long, kind int, part long, hashes binary, counts binary"
+_TOTALS_TYPE = "block long, kind int, part long, totals binary"
+
+
+def _cut(block: int, kind: int, distinct: np.ndarray, counts: np.ndarray, ranges: int) -> list[tuple]:
+    """Rows of ``_ASKED_TYPE`` with sorted hashes and their counts, one for each hash range."""
+    part = (distinct >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    edges = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
+    return [
+        (block, kind, int(part[a]), _shrink(np.diff(distinct[a:b], prepend=np.uint64(0))), _shrink(counts[a:b]))
+        for a, b in zip(edges, [*edges[1:], len(distinct)])
+    ]
+
+
+def _asked(rows: list[tuple]) -> dict[str, pa.Array]:
+    types = {"block": pa.int64(), "kind": pa.int32(), "part": pa.int64(), "hashes": pa.binary(), "counts": pa.binary()}
+    return {name: pa.array([r[i] for r in rows], t) for i, (name, t) in enumerate(types.items())}
+
+
 def _ask(blocks: DataFrame, ranges: int) -> DataFrame:
     """Every block's distinct hashes and learning counts, cut into hash ranges."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, docs in zip(batch.column("block").to_pylist(), batch.column("docs")):
-                rows = []
-                for kind, (distinct, _, counts) in _Block(docs.values).known.items():
-                    part = (distinct >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-                    edges = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
-                    for a, b in zip(edges, [*edges[1:], len(distinct)]):
-                        steps = np.diff(distinct[a:b], prepend=np.uint64(0))
-                        rows.append((number, kind, int(part[a]), _shrink(steps), _shrink(counts[a:b])))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
-                    names=["block", "kind", "part", "hashes", "counts"],
-                )
+                known = _Block(docs.values).known
+                rows = [r for kind, (distinct, _, counts) in known.items() for r in _cut(number, kind, distinct, counts, ranges)]
+                yield pa.RecordBatch.from_pydict(_asked(rows))
 
-    return blocks.mapInArrow(ask, "block long, kind int, part long, hashes binary, counts binary")
+    return blocks.mapInArrow(ask, _ASKED_TYPE)
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """Add up one hash range over all blocks; give each block its totals in its order."""
+def _merge(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct hashes of all rows, their summed counts, and where each row's hashes stand among them."""
     hashes = [np.cumsum(_restore(h, np.uint64), dtype=np.uint64) for h in asked.column("hashes").to_pylist()]
-    counts = np.concatenate([_restore(c, np.uint32) for c in asked.column("counts").to_pylist()])
+    counts = np.concatenate([_restore(c, np.uint64) for c in asked.column("counts").to_pylist()])
     distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
-    totals = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.uint64)
-    ends = np.cumsum([len(h) for h in hashes])
-    answers = [_shrink(totals[p]) for p in np.split(place, ends[:-1])]
-    first = np.arange(len(answers)) == 0
-    return pa.table(
-        {
-            "block": asked.column("block"),
-            "kind": asked.column("kind"),
-            "part": asked.column("part"),
-            "totals": pa.array(answers, pa.binary()),
-            "distinct": pa.array(first * np.count_nonzero(totals)),
-            "occurrences": pa.array(first * int(totals.sum())),
-        }
+    sums = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.uint64)
+    return distinct, sums, np.split(place, np.cumsum([len(h) for h in hashes])[:-1])
+
+
+def _reply(asked: pa.Table, totals: np.ndarray, places: list[np.ndarray]) -> pa.Table:
+    """Each row's totals, in the order of its hashes."""
+    return asked.select(["block", "kind", "part"]).append_column(
+        "totals", pa.array([_shrink(totals[p]) for p in places], pa.binary())
     )
 
 
+def _answer(asked: pa.Table) -> pa.Table:
+    """Add up one hash range over all blocks; the first reply also carries the range's own size."""
+    _, totals, places = _merge(asked)
+    first = np.arange(len(places)) == 0
+    return (
+        _reply(asked, totals, places)
+        .append_column("distinct", pa.array(first * np.count_nonzero(totals)))
+        .append_column("occurrences", pa.array(first * int(totals.sum())))
+    )
+
+
+def _answer_sender(asked: pa.Table, totals: pa.Table) -> pa.Table:
+    """Hand the totals that a team received for a hash range on to its members."""
+    received = [_restore(t, np.uint64) for t in totals.sort_by("slice").column("totals").to_pylist()]
+    return _reply(asked, np.concatenate(received), _merge(asked)[2])
+
+
+def _total_counts(asked: DataFrame, blocks: int, ranges: int, fan_out: int) -> tuple[DataFrame, int, int]:
+    """Totals for all that the blocks ask about, the number of tokens and that of distinct ones."""
+    if blocks <= fan_out:
+        answers = written(
+            asked.groupBy("kind", "part").applyInArrow(_answer, f"{_TOTALS_TYPE}, distinct long, occurrences long"),
+            "gram-totals",
+        )
+        words = answers.where(F.col("kind") == _WORDS).agg(F.sum("occurrences"), F.sum("distinct")).first()
+        return answers.drop("distinct", "occurrences"), words[0] or 0, words[1] or 0
+
+    teams = math.ceil(blocks / fan_out)
+    slices = min(teams, fan_out)
+
+    def add(members: pa.Table) -> pa.Table:
+        distinct, sums, _ = _merge(members)
+        team, kind = members.column("team")[0].as_py(), members.column("kind")[0].as_py()
+        return pa.table(_asked(_cut(team, kind, distinct, sums, ranges * slices)))
+
+    asked = written(asked.withColumn("team", F.pmod(F.xxhash64("block"), F.lit(teams))), "gram-counts")
+    members = asked.groupBy("team", "kind", "part")
+    totals, n, v = _total_counts(members.applyInArrow(add, _ASKED_TYPE), teams, ranges * slices, fan_out)
+    received = totals.select(
+        F.col("block").alias("team"), "kind", F.expr(f"part div {slices}").alias("part"), F.col("part").alias("slice"), "totals"
+    ).groupBy("team", "kind", "part")
+    return written(members.cogroup(received).applyInArrow(_answer_sender, _TOTALS_TYPE), "gram-totals"), n, v
+
+
 def _traverse(block: _Block, totals: dict[int, np.ndarray], n: int, v: int) -> dict[str, np.ndarray]:
     """Visit the states of each document and add up what its arcs cost.
 
@@ -187,7 +242,9 @@ def _traverse(block: _Block, totals: dict[int, np.ndarray], n: int, v: int) -> d
     }
 
 
-def score_documents(documents: DataFrame, learns: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(
+    documents: DataFrame, learns: Column, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """log10 probability of every document under the model of those where ``learns`` holds.
 
     Takes ``doc_id, text``; other columns are ignored.  Returns doc_id,
@@ -202,15 +259,9 @@ def score_documents(documents: DataFrame, learns: Column, block_bytes: int = BLO
         "doc_id", F.coalesce(learns, F.lit(False)).alias("learns"), F.coalesce("text", F.lit("")).alias("text")
     )
     blocks = written(_pack(rows, block_bytes), "text-blocks")
-    size = blocks.agg(F.sum("bytes")).first()[0] or 0
-    answers = written(
-        _ask(blocks, math.ceil((size + 1) / block_bytes))
-        .groupBy("kind", "part")
-        .applyInArrow(_answer, "block long, kind int, part long, totals binary, distinct long, occurrences long"),
-        "gram-totals",
-    )
-    words = answers.where(F.col("kind") == _WORDS).agg(F.sum("occurrences"), F.sum("distinct")).first()
-    n, v = words[0] or 0, words[1] or 0
+    count, size = blocks.agg(F.count("*"), F.sum("bytes")).first()
+    ranges = min(math.ceil(((size or 0) + 1) / block_bytes), fan_out)
+    answers, n, v = _total_counts(_ask(blocks, ranges), count, ranges, fan_out)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,7 +301,13 @@ def score_documents(documents: DataFrame, learns: Column, block_bytes: int = BLO
     )
     chosen = max(likeliest, key=lambda r: (r["log"], r["cell"]), default={"cell": 0})["cell"]
     return visited.select(
-        "doc_id", "learns", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", F.col("sums")[chosen].alias("score")
+        "doc_id",
+        "learns",
+        "n_tokens",
+        "n_known",
+        F.lit(n).cast("long").alias("train_tokens"),
+        "base_score",
+        F.col("sums")[chosen].alias("score"),
     )
 
 

@@ -28,10 +28,10 @@ def tokens(text):
     return lower.encode().split() + [None]
 
 
-@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
-def test_scores_equal_dictionary_model(spark, block_bytes):
+@pytest.mark.parametrize("block_bytes, fan_out", [(1, 256), (1, 3), (1 << 20, 256)])
+def test_scores_equal_dictionary_model(spark, block_bytes, fan_out):
     docs = spark.createDataFrame([(*d, "x") for d in DOCS], "doc_id long, text string, learns string")
-    got = score_documents(docs, F.col("doc_id") < 8, block_bytes).collect()
+    got = score_documents(docs, F.col("doc_id") < 8, block_bytes, fan_out).collect()
     train = [tokens(t) for d, t in DOCS if d is not None and d < 8]
     words = Counter(w for t in train for w in t)
     pairs = Counter(p for t in train for p in zip(t, t[1:]))
