@@ -47,7 +47,9 @@ FAN_OUT = 256
 FAILURE_COUNTS = (0.5, 4.0, 32.0, 512.0, 1e5)
 
 _END = np.uint64(0x5851F42D4C957F2D)
-_WORDS, _PAIRS, _TRIPLES = _KINDS = 0, 1, 2
+#: Runs of one, two and three tokens, by the number of tokens before the last.
+_WORDS = 0
+_KINDS = (0, 1, 2)
 
 
 def _shrink(values: np.ndarray) -> bytes:
@@ -74,20 +76,30 @@ class _Block:
         self.n_tokens = np.concatenate(counts)
         self.starts = np.cumsum(self.n_tokens) - self.n_tokens
         self.learns = np.repeat(learns, self.n_tokens)
-        position = np.arange(len(self.tokens)) - np.repeat(self.starts, self.n_tokens)
-        self.known, self.inside, grams = {}, {}, self.tokens
-        for kind in _KINDS:
-            if kind:
-                grams = mix(np.roll(grams, 1) * np.uint64(0x9E3779B97F4A7C15) + self.tokens)
-            inside = self.inside[kind] = position >= kind
-            distinct, place = np.unique(grams[inside], return_inverse=True)
-            counts = np.bincount(place[self.learns[inside]], minlength=len(distinct)).astype(np.uint64)
-            self.known[kind] = distinct, place, counts
+        self.position = np.arange(len(self.tokens)) - np.repeat(self.starts, self.n_tokens)
+
+    def _grams(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the runs of ``kind + 1`` tokens, and which tokens end one."""
+        grams = self.tokens
+        for _ in range(kind):
+            grams = mix(np.roll(grams, 1) * np.uint64(0x9E3779B97F4A7C15) + self.tokens)
+        inside = self.position >= kind
+        return grams[inside], inside
+
+    def counts(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct grams in order, and how often the learning documents hold each."""
+        grams, inside = self._grams(kind)
+        learned = self.learns[inside]
+        learned = learned[order := np.argsort(grams)]
+        grams = grams[order]
+        first = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
+        return grams[first], np.add.reduceat(learned, first, dtype=np.uint64) if len(first) else first.astype(np.uint64)
 
     def spread(self, kind: int, totals: np.ndarray) -> np.ndarray:
         """The total of the gram that ends at each token, zero where a document is too young for one."""
+        grams, inside = self._grams(kind)
         out = np.zeros(len(self.tokens))
-        out[self.inside[kind]] = totals[self.known[kind][1]]
+        out[inside] = totals[np.unique(grams, return_inverse=True)[1]]
         return out
 
 
@@ -147,9 +159,9 @@ def _ask(blocks: DataFrame, ranges: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, docs in zip(batch.column("block").to_pylist(), batch.column("docs")):
-                known = _Block(docs.values).known
-                rows = [r for kind, (distinct, _, counts) in known.items() for r in _cut(number, kind, distinct, counts, ranges)]
-                yield pa.RecordBatch.from_pydict(_asked(rows))
+                held = _Block(docs.values)
+                for kind in _KINDS:
+                    yield pa.RecordBatch.from_pydict(_asked(_cut(number, kind, *held.counts(kind), ranges)))
 
     return blocks.mapInArrow(ask, _ASKED_TYPE)
 
@@ -220,8 +232,8 @@ def _traverse(block: _Block, totals: dict[int, np.ndarray], n: int, v: int) -> d
     The failure counts are not chosen yet, so there is a sum for each pair of candidates.
     """
     word, pair, triple = (block.spread(kind, totals[kind]) for kind in _KINDS)
-    one_word = np.where(block.inside[_PAIRS], np.roll(word, 1), 0)
-    two_words = np.where(block.inside[_TRIPLES], np.roll(pair, 1), 0)
+    one_word = np.where(block.position >= 1, np.roll(word, 1), 0)
+    two_words = np.where(block.position >= 2, np.roll(pair, 1), 0)
     root = (word + 1) / (n + v + 1)
 
     learned = block.learns
