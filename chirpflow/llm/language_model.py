@@ -46,6 +46,9 @@ FAN_OUT = 256
 #: Candidates for how many sightings the failure arc of a state counts as.
 FAILURE_COUNTS = (0.5, 4.0, 32.0, 512.0, 1e5)
 
+#: Pairs and triples keep 56 bits of their hashes, which shortens what blocks send.  Among 10**13 distinct
+#: ones, about one in 7,000 then shares its count with another.
+_GRAM_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 _END = np.uint64(0x5851F42D4C957F2D)
 #: Runs of one, two and three tokens, by the number of tokens before the last.
 _WORDS = 0
@@ -65,9 +68,10 @@ def _restore(data: bytes, dtype: type) -> np.ndarray:
 class _Block:
     """The tokens of a block's documents: their words, each document closed by an end."""
 
-    def __init__(self, docs: pa.StructArray) -> None:
+    def __init__(self, docs: pa.StructArray, texts: bytes) -> None:
         learns = docs.field("learns").to_numpy(zero_copy_only=False).astype(bool)
-        texts = docs.field("text").cast(pa.binary()).to_pylist()
+        joined, ends = zstandard.ZstdDecompressor().decompress(texts), np.cumsum(docs.field("bytes").to_numpy()).tolist()
+        texts = [joined[a:b] for a, b in zip([0, *ends], ends)]
         parts, counts = [], []
         for words in hash_words(texts, SPACE_WORDS):
             parts.append(np.insert(words.hashes, words.bounds[1:], _END))
@@ -83,6 +87,8 @@ class _Block:
         grams = self.tokens
         for _ in range(kind):
             grams = mix(np.roll(grams, 1) * np.uint64(0x9E3779B97F4A7C15) + self.tokens)
+        if kind:
+            grams = grams & _GRAM_BITS
         inside = self.position >= kind
         return grams[inside], inside
 
@@ -113,8 +119,16 @@ def _pack(df: DataFrame, block_bytes: int) -> DataFrame:
             rows = pa.Table.from_batches(held).combine_chunks().to_struct_array().combine_chunks()
             if isinstance(rows, pa.ChunkedArray):
                 rows = rows.chunk(0)
+            texts = rows.field("text").cast(pa.binary()).to_pylist()
+            rows = pa.StructArray.from_arrays(
+                [rows.field("doc_id"), rows.field("learns"), pa.array([len(t) for t in texts], pa.int64())],
+                names=["doc_id", "learns", "bytes"],
+            )
             docs = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
-            return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([size]), docs], names=["block", "bytes", "docs"])
+            packed = pa.array([zstandard.ZstdCompressor(level=3).compress(b"".join(texts))])
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.array([size]), docs, packed], names=["block", "bytes", "docs", "texts"]
+            )
 
         for batch in batches:
             lengths = np.diff(np.frombuffer(batch.column("text").cast(pa.large_binary()).buffers()[1], np.int64)[: len(batch) + 1])
@@ -130,8 +144,9 @@ def _pack(df: DataFrame, block_bytes: int) -> DataFrame:
         if held:
             yield block()
 
-    fields = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in df.schema)
-    return df.mapInArrow(gather, f"block long, bytes long, docs array<struct<{fields}>>")
+    id_type = df.schema["doc_id"].dataType.simpleString()
+    docs = f"array<struct<doc_id: {id_type}, learns: boolean, bytes: long>>"
+    return df.mapInArrow(gather, f"block long, bytes long, docs {docs}, texts binary")
 
 
 _ASKED_TYPE = "block long, kind int, part long, hashes binary, counts binary"
@@ -158,10 +173,10 @@ def _ask(blocks: DataFrame, ranges: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, docs in zip(batch.column("block").to_pylist(), batch.column("docs")):
-                held = _Block(docs.values)
+            for number, docs, texts in zip(*(batch.column(c) for c in ("block", "docs", "texts"))):
+                held = _Block(docs.values, texts.as_py())
                 for kind in _KINDS:
-                    yield pa.RecordBatch.from_pydict(_asked(_cut(number, kind, *held.counts(kind), ranges)))
+                    yield pa.RecordBatch.from_pydict(_asked(_cut(number.as_py(), kind, *held.counts(kind), ranges)))
 
     return blocks.mapInArrow(ask, _ASKED_TYPE)
 
@@ -277,7 +292,8 @@ def score_documents(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for docs, parts in zip(batch.column("docs"), batch.column("parts").to_pylist()):
+            for docs, texts, parts in zip(*(batch.column(c) for c in ("docs", "texts", "parts"))):
+                parts = parts.as_py()
                 totals = {
                     kind: np.concatenate(
                         [np.zeros(0, np.uint64)]
@@ -285,7 +301,7 @@ def score_documents(
                     )
                     for kind in _KINDS
                 }
-                found = _traverse(_Block(docs.values), totals, n, v)
+                found = _traverse(_Block(docs.values, texts.as_py()), totals, n, v)
                 lists = [*found.pop("sums")], [*found.pop("left_out")] + [None] * (len(docs.values) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [docs.values.field("doc_id"), docs.values.field("learns")]
@@ -297,7 +313,7 @@ def score_documents(
     parts = answers.groupBy("block").agg(F.collect_list(F.struct("kind", "part", "totals")).alias("parts"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     visited = written(
-        blocks.join(parts, "block").select("docs", "parts").mapInArrow(
+        blocks.join(parts, "block").select("docs", "texts", "parts").mapInArrow(
             score,
             f"doc_id {id_type}, learns boolean, n_tokens long, n_known long, base_score double, "
             "sums array<double>, left_out array<double>",
