@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpflow.functions import text as T
@@ -336,6 +336,47 @@ def handle_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_POST_TIME = (
+    "^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
+    r"((?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d\d \d\d:\d\d:\d\d) PDT (\d{4})$"
+)
+
+
+def post_day(created: str) -> Column:
+    """UTC date of a post time like ``Mon Apr 06 22:19:45 PDT 2009``; null for anything else."""
+    local = F.concat_ws(" ", F.regexp_extract(created, _POST_TIME, 1), F.regexp_extract(created, _POST_TIME, 2), F.lit("-07:00"))
+    seconds = F.unix_seconds(F.try_to_timestamp(local, F.lit("MMM dd HH:mm:ss yyyy XXX")))
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+
+
+def topic_sentiment(tweets: DataFrame) -> DataFrame:
+    """Tweets, labels and positive share of every hashtag on every day (UTC) it was used.
+
+    Takes ``tweet, created_raw, sentiment``.  Hashtags are those of the
+    tokenizer, without their marks and in lower case.  A row counts once for
+    each of its topics; repeated rows count each.  Rows without a text or a
+    valid post time are left out.
+    """
+    marked = tweets.where(F.contains("tweet", F.lit("#"))).select("sentiment", post_day("created_raw").alias("day"), "tweet")
+    tags = F.filter(T.tokenize("tweet"), lambda t: t.startswith("#") & (F.length(t) > 1))
+    topics = F.array_distinct(F.transform(tags, lambda t: T.lowercase(F.regexp_replace(t, "^#+", ""))))
+    s = F.col("sentiment")
+    counts = (
+        marked.where(F.col("day").isNotNull())
+        .select("sentiment", "day", F.explode_outer(topics).alias("topic"))
+        .where(F.col("topic").isNotNull())
+        .groupBy("topic", "day")
+        .agg(F.count(F.lit(1)).alias("tweets"), F.count_if(s == 4).alias("positive"), F.count_if(s == 0).alias("negative"))
+    )
+    polar = F.col("positive") + F.col("negative")
+    return counts.withColumn("positive_share", F.when(polar > 0, F.col("positive") / polar))
+
+
+def topic_sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opinion on each hashtag over time."""
+    return topic_sentiment(text_corpus(spark, data_dir))
+
+
 def label_balance(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     s = F.col("sentiment")
     counts = split_rows(spark, data_dir, seed).groupBy("split").agg(
