@@ -75,3 +75,10 @@ def test_padded_records_spread_over_tasks(spark):
     shuffled = positions.where("token_id != 0").repartition(8, "token_id").groupBy(F.spark_partition_id()).count()
     sizes = sorted(r["count"] for r in shuffled.collect())
     assert sizes[-1] <= 2 * sizes[len(sizes) // 2]
+
+
+def test_vector_lines_are_split_once(spark):
+    lines = spark.createDataFrame([(0, "a 1 2")], "line_no long, line string")
+    accepted, _ = load_word_vectors(lines, 2)
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(regexp_replace(line") == 1
