@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from chirpflow.operators.batches import assign_batches, epoch_order, split_counts
 from chirpflow.operators.metrics import error_summary, log_loss_and_accuracy
 from chirpflow.operators.scoring import label_of
-from chirpflow.operators.vectors import common_ids, embed_features, index_word_vectors, vector_stats
+from chirpflow.operators.vectors import common_ids, embed_features, id_vectors, index_word_vectors, vector_stats
 from chirpflow.sources.lines import load_word_vectors
 
 
@@ -17,6 +17,21 @@ def test_index_keeps_first_position_and_last_vector(spark):
     assert got == {"a": (0, [3.0]), "b": (1, [2.0])}
 
 
+def test_vector_file_is_parsed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    lines = spark.createDataFrame([(0, "a 1"), (1, "b 2"), (2, "a 3")], "line_no long, line string")
+    words = spark.createDataFrame([(0, "b"), (1, "a "), (2, "c")], "line_no long, line string")
+    got = id_vectors(words, lines.select("line_no", counted("line").alias("line")), dim=1)
+    assert {(r.token_id, r.token, *r.vector) for r in got.collect()} == {(0, "b", 2.0), (1, "a", 3.0), (2, "c", 0.0)}
+    assert read.value == 3
+
+
 def test_vector_lines_rejected_with_reason(spark):
     lines = spark.createDataFrame(
         [(0, "the 1 2"), (1, "x 1"), (2, "y 1 zz"), (3, " z  nan   inf "), (4, "w 1.5f 2")],
