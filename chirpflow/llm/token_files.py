@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -31,6 +32,7 @@ from chirpflow.session import new_output_dir, read_table, ship_package
 
 END_ID = 2
 FILE_BYTES = 128 << 20
+_TEXTS_PER_STEP = 1_000
 
 _NAME_MAGIC, _TABLE_MAGIC, _FOOT_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 #: Seek table entry: stored size, size in memory, low half of the content's XXH64.
@@ -79,39 +81,68 @@ class WordEncoder:
             data, edges = ids.tobytes(), (np.flatnonzero(self._opens[ids]) * ids.itemsize).tolist()
             self._known.update(zip(group, [data[a:b] for a, b in zip(edges, [*edges[1:], len(data)])]))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text, as unsigned little-endian numbers of ``dtype``."""
+    def _goes_whole(self, text: str) -> bool:
+        return (
+            not text
+            or text[0] == " "
+            or text[-1] == " "
+            or "  " in text
+            or " \n" in text
+            or "\n " in text
+            or any(token in text for token in self._added)
+            or _RARE_SPACE.search(text) is not None
+        )
+
+    def _ids_of_words(self, words: list[str], first: list[str]) -> list[bytes]:
+        """Ids of distinct words after a space, then of first words."""
         if len(self._known) > self._REMEMBERED:
             self._known.clear()
             self._heads.clear()
-        known, cut = self._known, {}
-        for number, text in enumerate(texts):
-            parts = text.split(" ")
-            if (
-                "" in parts
-                or " \n" in text
-                or "\n " in text
-                or any(token in text for token in self._added)
-                or _RARE_SPACE.search(text)
-            ):
-                cut[number] = None
-            else:
-                cut[number] = parts
-        new = set().union(*(parts[1:] for parts in cut.values() if parts)).difference(known)
+        known = self._known
+        found = [*map(known.get, words)]
+        missing = [n for n, ids in enumerate(found) if ids is None]
+        new = {words[n] for n in missing}
         # Marks after a letter or digit are always tokens of their own.
         marked = [(p, core) for p in new if (core := p.rstrip(string.punctuation)) != p and core[-1:].isalnum()]
         new.difference_update(p for p, _ in marked)
         self._learn([*new.union(core for _, core in marked if core not in known)])
-        heads = {parts[0] for parts in cut.values() if parts}.union(p[len(core) :] for p, core in marked)
-        heads = list(heads.difference(self._heads))
+        heads = list({*first, *(p[len(core) :] for p, core in marked)}.difference(self._heads))
         self._heads.update(zip(heads, [ids.tobytes() for ids in self._ids(heads)]))
         known.update((p, known[core] + self._heads[p[len(core) :]]) for p, core in marked)
-        whole = [number for number, parts in cut.items() if parts is None]
-        out = dict(zip(whole, [ids.tobytes() for ids in self._ids([texts[n] for n in whole])]))
-        return [
-            out[number] if parts is None else self._heads[parts[0]] + b"".join(map(known.__getitem__, parts[1:]))
-            for number, parts in cut.items()
-        ]
+        for n in missing:
+            found[n] = known[words[n]]
+        return found + [self._heads[word] for word in first]
+
+    def _encode_cut(self, texts: list[str]) -> list[bytes]:
+        """Token ids of texts that may be cut at spaces; each distinct word is looked up once."""
+        parts = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        edges = parts.offsets.to_numpy()
+        distinct = parts.values.dictionary_encode()
+        codes, words = distinct.indices.to_numpy().astype(np.int64), distinct.dictionary.to_numpy(zero_copy_only=False)
+        first = words[codes[edges[:-1]]].tolist()
+        # First words follow no space, so they have ids of their own behind those of the others.
+        codes[edges[:-1]] = len(words) + np.arange(len(first))
+        used = np.flatnonzero(np.bincount(codes)[: len(words)])
+        found = self._ids_of_words(words[used].tolist(), first)
+        lengths = np.zeros(len(words) + len(first), np.int64)
+        lengths[np.append(used, np.arange(len(words), len(lengths)))] = np.fromiter(map(len, found), np.int64, len(found))
+        lengths //= np.dtype(self.dtype).itemsize
+        starts = np.cumsum(lengths) - lengths
+        counts = lengths[codes]
+        ends = np.cumsum(counts)
+        places = np.repeat(starts[codes] - ends + counts, counts)
+        places += np.arange(len(places))
+        ids = np.frombuffer(b"".join(found), self.dtype)[places]
+        cuts = [0, *ends[edges[1:] - 1].tolist()]
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, as unsigned little-endian numbers of ``dtype``."""
+        whole = [self._goes_whole(text) for text in texts]
+        as_they_are = iter(self._ids([text for text, w in zip(texts, whole) if w]))
+        cut = [text for text, w in zip(texts, whole) if not w]
+        from_words = iter(self._encode_cut(cut) if cut else ())
+        return [next(as_they_are).tobytes() if w else next(from_words) for w in whole]
 
 
 class FrameWriter:
@@ -202,8 +233,9 @@ def write_token_files(
 
         for batch in batches:
             ids, texts = batch.column("name").to_pylist(), batch.column("text").to_pylist()
-            for start in range(0, len(texts), 500):
-                for doc_id, data in zip(ids[start : start + 500], encoder.encode(texts[start : start + 500])):
+            for start in range(0, len(texts), _TEXTS_PER_STEP):
+                step = slice(start, start + _TEXTS_PER_STEP)
+                for doc_id, data in zip(ids[step], encoder.encode(texts[step])):
                     if writer is None:
                         name, count, tokens = f"{part:08d}-{number:04d}-{uuid.uuid4().hex}.zst", 0, 0
                         writer = FrameWriter(fs.open_output_stream(f"{folder}/{name}", compression=None))

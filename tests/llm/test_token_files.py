@@ -29,6 +29,26 @@ def test_encoder_equals_tokenizer(spark, small_dir, tokenizer):
             assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_repeated_words_are_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+        def get(self, word, default=None):
+            self.lookups += 1
+            return super().get(word, default)
+
+    encoder = WordEncoder(open(FILE, encoding="utf-8").read())
+    encoder._known = known = Counted()
+    once = encoder.encode(["one two three"])[0]
+    known.lookups = 0
+    assert encoder.encode(["one two three"] * 500) == [once] * 500
+    assert known.lookups <= 4
+
+
 def test_frames_are_independent_and_checked():
     out = io.BytesIO()
     close, out.close = out.close, lambda: None
