@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from chirpflow.operators.scoring import score_records
 from chirpflow.training import layers as L
 from chirpflow.training import networks as N
-from chirpflow.training.trainer import TrainConfig, dealt, evaluate, fit, load_model, save_model
+from chirpflow.training import tuning
+from chirpflow.training.trainer import TrainConfig, deal_records, dealt, evaluate, fit, load_model, save_model
 from chirpflow.training.tuning import Trial, best_trial, search
 
 WIDTHS = {"filters": 6, "hidden": 5, "dense": (7, 6, 5, 4), "deep": (3, 4, 5, 6), "deep_hidden": 7, "rnn": 3}
@@ -102,6 +103,29 @@ def _separable(spark, n, seed):
     return spark.createDataFrame(rows, "shard string, line_no long, features array<int>, label double")
 
 
+def test_each_batch_is_one_row(spark):
+    config = TrainConfig(batch_size=30, max_workers=3, min_local_steps=2)
+    records = deal_records(_separable(spark, 200, 0), _separable(spark, 10, 1), config)
+    assert (records.rows, records.n_batches, records.workers) == (180, 6, 3)
+    given = {r.line_no: r.features for r in _separable(spark, 200, 0).collect()}
+    for row in records.batches.collect():
+        lines = range(30 * row.batch_id, 30 * row.batch_id + 30)
+        assert row.worker == row.batch_id % 3
+        assert row.labels == [i % 2 for i in lines]
+        assert row.features == [x for i in lines for x in given[i]]
+    assert records.batches.count() == 6
+
+
+def test_searched_fits_share_their_records(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(tuning, "deal_records", lambda *a: calls.append(a) or deal_records(*a))
+    config = TrainConfig(epochs=1, batch_size=32, length=20, widths={"filters": 4, "hidden": 4})
+    table = np.ones((18, 4), np.float32)
+    configs = [dataclasses.replace(config, learning_rate=r) for r in (0.01, 0.02, 0.03)]
+    search(spark, _separable(spark, 64, 0), _separable(spark, 10, 1), table, configs)
+    assert len(calls) == 1
+
+
 def test_fit_lowers_loss_and_saved_model_scores_the_same(spark, tmp_path):
     train = _separable(spark, 640, 0)
     dev = _separable(spark, 64, 1)
